@@ -99,10 +99,14 @@ def product_map(spark: SparkSession, folder: str) -> DataFrame:
     return M.product_map(t.product_inputs, t.products, t.price_sources)
 
 
-def _statuses(t: Tables) -> DataFrame:
-    quotes = page_quotes(t.price_pages, landed_only=True)
+def _statuses(t: Tables, pages: DataFrame | None = None, stored_raw: DataFrame | None = None) -> DataFrame:
+    """Quote statuses of ``pages`` (default: the stored landing table) against ``stored_raw``."""
+    quotes = page_quotes(t.price_pages if pages is None else pages, landed_only=True)
     return M.quote_statuses(
-        quotes, M.source_keys(t.price_sources), M.product_map(t.product_inputs, t.products, t.price_sources), t.raw_prices
+        quotes,
+        M.source_keys(t.price_sources),
+        M.product_map(t.product_inputs, t.products, t.price_sources),
+        t.raw_prices if stored_raw is None else stored_raw,
     )
 
 
@@ -255,13 +259,13 @@ def base_unit_ids(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def standard_candidates(spark: SparkSession, t: Tables) -> DataFrame:
+def standard_candidates(spark: SparkSession, t: Tables, raw: DataFrame | None = None) -> DataFrame:
     """One standardized candidate per raw row with a config, with its skip reason (null when usable)."""
     cfg = t.product_inputs.select(
         F.col("input_id").alias("product_config_id"), "product_id", "location_id", "input_quantity",
         F.col("input_currency_id").alias("currency_id"), "input_unit_id",
     )
-    raw = t.raw_prices.select("raw_id", "source_id", "product_config_id", "price_date", "price_value")
+    raw = (t.raw_prices if raw is None else raw).select("raw_id", "source_id", "product_config_id", "price_date", "price_value")
     j = raw.join(cfg, "product_config_id")
     j = j.join(t.measure_units.select(F.col("unit_id").alias("input_unit_id"), F.col("code").alias("_unit_code")),
                "input_unit_id", "left")
