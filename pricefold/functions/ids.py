@@ -28,7 +28,9 @@ def assign_ids(df: DataFrame, id_col: str, order_cols: list[str], start: int, bu
     numbered = hashed.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*[c.asc_nulls_first() for c in cols]))
     )
-    sizes = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # Sizes come from the numbered rows, which are already partitioned by bucket:
+    # the input is shuffled once and that shuffle is reused by both branches.
+    sizes = numbered.groupBy("_bucket").agg(F.max("_rank").alias("_n"))
     # At most `n` rows: one per bucket, so this window and the broadcast stay small.
     offsets = sizes.withColumn(
         "_offset",

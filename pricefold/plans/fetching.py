@@ -47,7 +47,7 @@ def latest_page_per_day(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Landed pages per source and outcome: failed, no_table or loaded."""
     t = Tables(spark, folder)
-    return PL.fetch_outcome_counts(t.price_pages, page_quotes(t.price_pages).select("page_id"))
+    return PL.fetch_outcome_counts(t.price_pages, page_quotes(t.price_pages, dedupe=False).select("page_id"))
 
 
 def fx_fetch_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,15 +29,26 @@ class WorkbookLoad:
     statuses: DataFrame     # one status per distinct sheet row
 
 
-def plan_workbook_load(spark: SparkSession, t: Tables) -> WorkbookLoad:
-    """The whole workbook load as lazy DataFrames (nothing written)."""
+def plan_workbook_load(spark: SparkSession, t: Tables, stage: str | None = None) -> WorkbookLoad:
+    """The whole workbook load as DataFrames.
+
+    Without ``stage`` nothing is written. With it, the cleaned rows, the new
+    dimension rows and the resolved rows are written there once and read back,
+    so the several outputs of a load do not each recompute them.
+    """
+
+    def staged(df: DataFrame, name: str) -> DataFrame:
+        return write_new(df, f"{stage}/{name}") if stage else df
+
     stamp = F.lit(as_of(spark)).cast("timestamp_ntz")
-    cleaned = WB.clean_rows(t.sheet_rows)
+    cleaned = staged(WB.clean_rows(t.sheet_rows), "cleaned_rows")
     rows = cleaned.dropDuplicates(WB.ROW_KEY)
     ok = rows.where(F.col("status") == "ok")
     missing = WB.missing_dimensions(ok, t.products, t.price_sources)
     new_products = assign_ids(missing.where(F.col("kind") == "product"), "new_id", ["name"], next_id(t.products, "product_id"))
     new_sources = assign_ids(missing.where(F.col("kind") == "source"), "new_id", ["name"], next_id(t.price_sources, "source_id"))
+    new_products = staged(new_products, "new_products")
+    new_sources = staged(new_sources, "new_sources")
     products = t.products.unionByName(
         new_products.select(F.col("new_id").alias("product_id"), "name", stamp.alias("last_update"))
     )
@@ -45,9 +56,10 @@ def plan_workbook_load(spark: SparkSession, t: Tables) -> WorkbookLoad:
         new_sources.select(F.col("new_id").alias("source_id"), "name", stamp.alias("last_update")),
         allowMissingColumns=True,
     )
-    resolved = WB.resolve_rows(ok, products, sources, t.locations, t.currencies, t.measure_units)
+    resolved = staged(WB.resolve_rows(ok, products, sources, t.locations, t.currencies, t.measure_units), "resolved_rows")
     configs = assign_ids(WB.new_configs(resolved, t.product_inputs), "input_id", WB.CONFIG_KEY,
                          next_id(t.product_inputs, "input_id"))
+    configs = staged(configs, "new_configs")
     chosen = configs.select(*WB.ROW_KEY, F.lit(True).alias("_new"))
     statuses = (
         rows.select(*WB.ROW_KEY, "status")
@@ -69,8 +81,7 @@ def workbook_counts(load: WorkbookLoad) -> DataFrame:
     """Status counts over every sheet row: repeated uploads of a row after the first are duplicates."""
     copies = load.cleaned.groupBy(*WB.ROW_KEY).agg(F.count(F.lit(1)).alias("_n"))
     s = load.statuses.join(copies, WB.ROW_KEY)
-    first = s.select("status", F.lit(1).alias("_k"), "_n")
-    parts = first.select(
+    parts = s.select(
         F.explode(
             F.when(
                 F.col("status") == "inserted",
@@ -94,7 +105,7 @@ def get_or_create_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_dimension_resolve(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of each clean workbook row's product, source, location, currency and unit, or the unknown one."""
-    load = plan_workbook_load(spark, Tables(spark, folder))
+    load = plan_workbook_load(spark, Tables(spark, folder), stage=new_table_path(spark, "workbook_plan"))
     return load.resolved.select(
         "file_name", "row_num", "product_id", "source_id", "location_id", "currency_id", "unit_id", "reason"
     )
@@ -111,7 +122,7 @@ def workbook_product_inputs(spark: SparkSession, folder: str, target: str | None
     """
     t = Tables(spark, folder)
     target = target or new_table_path(spark, "workbook_load")
-    load = plan_workbook_load(spark, t)
+    load = plan_workbook_load(spark, t, stage=f"{target}/_stage")
     stamp = F.lit(as_of(spark)).cast("timestamp_ntz")
     write_new(load.new_dimensions.where(F.col("kind") == "product")
               .select(F.col("new_id").alias("product_id"), "name", stamp.alias("last_update")), f"{target}/products_appended")
@@ -121,14 +132,14 @@ def workbook_product_inputs(spark: SparkSession, folder: str, target: str | None
         load.configs.select(*CONFIG_COLS, F.lit(None).cast("string").alias("source_url"), stamp.alias("last_update")),
         f"{target}/product_inputs_appended",
     )
-    write_new(load.statuses, f"{target}/row_status")
+    load.statuses = write_new(load.statuses, f"{target}/row_status")
     write_new(workbook_counts(load), f"{target}/outcome_counts")
     return configs.select(*CONFIG_COLS)
 
 
 def config_audit_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Configs appended by the workbook load with their defaulted flag and audit time."""
-    load = plan_workbook_load(spark, Tables(spark, folder))
+    load = plan_workbook_load(spark, Tables(spark, folder), stage=new_table_path(spark, "workbook_plan"))
     return load.configs.select(
         "input_id", "source_id", "product_id", "input_unit_id", "location_id",
         F.coalesce("upload_on_pr", F.lit(False)).alias("upload_on_pr"),
@@ -140,7 +151,7 @@ def load_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts per load (raw prices, workbook) and status, with whether the load inserted anything."""
     t = Tables(spark, folder)
     raw = _statuses(t).groupBy("status").agg(F.count(F.lit(1)).alias("rows")).select(F.lit("raw").alias("load"), "status", "rows")
-    wb = workbook_counts(plan_workbook_load(spark, t)).select(F.lit("workbook").alias("load"), "status", "rows")
+    wb = workbook_counts(plan_workbook_load(spark, t, stage=new_table_path(spark, "workbook_plan"))).select(F.lit("workbook").alias("load"), "status", "rows")
     both = raw.unionByName(wb)
     inserted = both.groupBy("load").agg(
         F.max(F.when(F.col("status") == "inserted", F.col("rows") > 0).otherwise(False)).alias("succeeded")

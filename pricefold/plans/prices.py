@@ -39,11 +39,15 @@ def parsed_pages(price_pages: DataFrame, landed_only: bool = False) -> DataFrame
     return page_tables(pages, keep=PAGE_COLS)
 
 
-def page_quotes(price_pages: DataFrame, landed_only: bool = False) -> DataFrame:
-    """Target-day quotes of every page, one row per (page_id, table_idx, row_idx)."""
+def page_quotes(price_pages: DataFrame, landed_only: bool = False, dedupe: bool = True) -> DataFrame:
+    """Target-day quotes of every page, one row per (page_id, table_idx, row_idx).
+
+    With ``dedupe=False`` copies of a landed page repeat their quotes, for callers
+    whose own keyed step collapses them without another shuffle.
+    """
     qt = Q.quote_tables(parsed_pages(price_pages, landed_only))
     quotes = Q.target_quotes(qt, keep=["page_id", "source", "fetched_at"])
-    return quotes.dropDuplicates(["page_id", "table_idx", "row_idx"])
+    return quotes.dropDuplicates(["page_id", "table_idx", "row_idx"]) if dedupe else quotes
 
 
 def html_table_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +105,7 @@ def product_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def _statuses(t: Tables, pages: DataFrame | None = None, stored_raw: DataFrame | None = None) -> DataFrame:
     """Quote statuses of ``pages`` (default: the stored landing table) against ``stored_raw``."""
-    quotes = page_quotes(t.price_pages if pages is None else pages, landed_only=True)
+    quotes = page_quotes(t.price_pages if pages is None else pages, landed_only=True, dedupe=False)
     return M.quote_statuses(
         quotes,
         M.source_keys(t.price_sources),
@@ -195,7 +199,7 @@ def source_raw_prices(spark: SparkSession, folder: str, source_name: str = "  Me
 def commodity_base_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
     """What each configured commodity costs per base unit, per day, straight from the landed pages."""
     t = Tables(spark, folder)
-    quotes = page_quotes(t.price_pages, landed_only=True)
+    quotes = page_quotes(t.price_pages, landed_only=True, dedupe=False)
     sources = M.source_keys(t.price_sources)
     pmap = M.product_map(t.product_inputs, t.products, t.price_sources)
     q = quotes.join(sources, key(quotes["source"]) == sources["source_key"])
