@@ -71,9 +71,8 @@ def daily_requests(price_sources: DataFrame, windows: DataFrame) -> DataFrame:
 def page_outcomes(price_pages: DataFrame) -> DataFrame:
     """Landed pages once per page_id with their source key and success flag."""
     p = price_pages.select("page_id", "source", "page_date", "status", "attempts", "html_present")
-    return p.dropDuplicates(["page_id"]).withColumns(
-        {"source_key": key("source"), "ok": (F.col("status") == 200) & F.col("html_present")}
-    )
+    ok = F.coalesce((F.col("status") == 200) & F.col("html_present"), F.lit(False))
+    return p.dropDuplicates(["page_id"]).withColumns({"source_key": key("source"), "ok": ok})
 
 
 def with_html_flag(price_pages: DataFrame) -> DataFrame:

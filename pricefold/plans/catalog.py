@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefold.operators import quality as QC
+from pricefold.plans.sql_text import key_sql
 from pricefold.sources.tables import Tables
 
 
@@ -107,3 +108,69 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 def normalized_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Names that become the same join key after trimming and lower-casing."""
     return QC.name_collisions(Tables(spark, folder))
+
+
+# --- reference SQL (DuckDB, tables as views) -------------------------------------------
+
+INPUT_LISTING_SQL = """
+SELECT i.input_id, s.name AS source, p.name AS product, i.input_quantity, c.code AS currency,
+       u.code AS unit, l.name AS location, i.last_update
+FROM product_inputs i
+LEFT JOIN price_sources s ON s.source_id = i.source_id
+LEFT JOIN products p ON p.product_id = i.product_id
+LEFT JOIN currencies c ON c.currency_id = i.input_currency_id
+LEFT JOIN measure_units u ON u.unit_id = i.input_unit_id
+LEFT JOIN locations l ON l.location_id = i.location_id
+"""
+
+RAW_LISTING_SQL = """
+SELECT r.raw_id, s.name AS source, r.price_date, p.name AS product, l.name AS location,
+       r.price_value, r.product_category, r.last_update
+FROM raw_prices r
+LEFT JOIN price_sources s ON s.source_id = r.source_id
+LEFT JOIN product_inputs i ON i.input_id = r.product_config_id
+LEFT JOIN products p ON p.product_id = i.product_id
+LEFT JOIN locations l ON l.location_id = i.location_id
+"""
+
+STANDARD_LISTING_SQL = """
+SELECT d.std_id, s.name AS source, p.name AS product, l.name AS location, u.code AS unit,
+       d.price_usd, d.source_date, d.last_update
+FROM standard_prices d
+LEFT JOIN price_sources s ON s.source_id = d.source_id
+LEFT JOIN products p ON p.product_id = d.product_id
+LEFT JOIN locations l ON l.location_id = d.location_id
+LEFT JOIN measure_units u ON u.unit_id = d.unit_id
+"""
+
+SOURCE_CONFIG_LISTING_SQL = """
+SELECT source_id, name, base_url, start_date, end_date,
+       (start_date IS NOT NULL OR end_date IS NOT NULL) AS has_override, last_update
+FROM price_sources
+"""
+
+METADATA_LISTINGS_SQL = """
+SELECT 'source' AS kind, source_id AS id, name, NULL::VARCHAR AS detail, last_update FROM price_sources
+UNION ALL SELECT 'product', product_id, name, NULL, last_update FROM products
+UNION ALL SELECT 'location', location_id, name, region, last_update FROM locations
+UNION ALL SELECT 'unit', unit_id, code, description, last_update FROM measure_units
+UNION ALL SELECT 'currency', currency_id, code, name, last_update FROM currencies
+"""
+
+STANDARDIZE_BACKLOG_SQL = """
+SELECT source_id, date_trunc('month', price_date)::DATE AS month, count(*) AS pending,
+       min(price_date) AS first_date, max(price_date) AS last_date
+FROM raw_prices r
+WHERE NOT EXISTS (SELECT 1 FROM standard_prices d WHERE d.raw_data_id = r.raw_id)
+GROUP BY ALL
+"""
+
+NORMALIZED_NAME_COLLISIONS_SQL = f"""
+WITH names AS (
+  SELECT 'product' AS kind, {key_sql('name')} AS key, product_id AS id FROM products
+  UNION ALL SELECT 'source', {key_sql('name')}, source_id FROM price_sources
+  UNION ALL SELECT 'unit', {key_sql('code')}, unit_id FROM measure_units
+)
+SELECT kind, key, count(*) AS names, list_sort(list(id)) AS ids
+FROM names GROUP BY kind, key HAVING count(*) >= 2
+"""
