@@ -16,6 +16,8 @@ quotes.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -177,29 +179,96 @@ class _Walker(HTMLParser):
             self.options.append((self._option[0], self._option[1]))
             self._option = None
 
-    def finish(self):
-        self.close()
+    def end_of_input(self):
         if self._select_state == 1:
             self._end_option()
 
-
-def parse_tables(html: str | None) -> list[list[list[str]]]:
-    """All tables of one page: rows of cell texts (text nodes stripped, joined by one space)."""
+    def finish(self):
+        self.close()
+        self.end_of_input()
+
+
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"                      # comment
+    r"|<![^>]*>|<\?[^>]*>"                    # doctype, processing instruction
+    r"|<(/?)([a-zA-Z][^\s/>]*)"               # tag name
+    r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"     # attributes, quoted values may hold '>'
+    r"|([^<]+|<)",                            # text
+    re.S,
+)
+_ATTR = re.compile(r"([^\s=/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+_RAW_TEXT = {"script", "style"}
+
+
+def _attrs(text: str) -> list[tuple[str, str | None]]:
+    """Attribute (name, value) pairs; a bare attribute has value None."""
+    out = []
+    for name, raw in _ATTR.findall(text):
+        if raw == "":
+            value = None
+        elif raw[:1] in ("'", '"'):
+            value = unescape(raw[1:-1])
+        else:
+            value = unescape(raw)
+        out.append((name.lower(), value))
+    return out
+
+
+def _walk(w: _Walker, html: str) -> None:
+    """Drive the walker with a regular-expression tokenizer (much faster than ``HTMLParser.feed``)."""
+    pos, n = 0, len(html)
+    match = _TOKEN.match
+    while pos < n:
+        m = match(html, pos)
+        pos = m.end()
+        closing, name, attrs, text = m.groups()
+        if text is not None:
+            if "&" in text:
+                text = unescape(text)
+            w.handle_data(text)
+        elif name is not None:
+            tag = name.lower()
+            if closing:
+                w.handle_endtag(tag)
+                continue
+            w.handle_starttag(tag, _attrs(attrs) if attrs.strip(" /") else [])
+            if attrs.rstrip().endswith("/"):
+                w.handle_endtag(tag)
+            elif tag in _RAW_TEXT:
+                # Script and style bodies are raw text: skip to the closing tag.
+                close = re.compile(rf"</{tag}\s*>", re.I).search(html, pos)
+                pos = close.end() if close else n
+                w.handle_endtag(tag)
+    w.end_of_input()
+
+
+def _run(w: _Walker, html: str, tokenizer: str) -> None:
+    if tokenizer == "stdlib":
+        w.feed(html)
+        w.finish()
+    else:
+        _walk(w, html)
+
+
+def parse_tables(html: str | None, tokenizer: str = "regex") -> list[list[list[str]]]:
+    """All tables of one page: rows of cell texts (text nodes stripped, joined by one space).
+
+    ``tokenizer="stdlib"`` drives the same walker with ``html.parser`` instead of
+    the regular-expression tokenizer; both give the same tables.
+    """
     if not html:
         return []
     w = _Walker()
-    w.feed(html)
-    w.finish()
+    _run(w, html, tokenizer)
     return [[[" ".join(cell) for cell in row] for row in table] for table in w.tables]
 
 
-def parse_select_options(html: str | None, select_name: str) -> list[tuple[str | None, str]]:
+def parse_select_options(html: str | None, select_name: str, tokenizer: str = "regex") -> list[tuple[str | None, str]]:
     """(value, stripped text) of each option of the first select with that name."""
     if not html:
         return []
     w = _Walker(want_tables=False, select_name=select_name)
-    w.feed(html)
-    w.finish()
+    _run(w, html, tokenizer)
     return [(value, "".join(parts).strip()) for value, parts in w.options]
 
 

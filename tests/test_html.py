@@ -67,3 +67,26 @@ def test_first_select_named_c1_only():
         '<select name="C1"><option value="JPY">second select</option></select>'
     )
     assert parse_select_options(html, "C1") == [("", "choose"), ("EUR", "EUR - Euro"), ("GBP", "GBP"), ("EUR", "EUR again")]
+
+
+def test_regex_tokenizer_agrees_with_html_parser_on_every_page(root):
+    import pyarrow.parquet as pq
+
+    for scale in ("sf0.01", "odd"):
+        for table in ("price_pages", "fx_pages"):
+            pages = pq.read_table(f"{root}/{scale}/{table}.parquet", columns=["html"]).column("html").to_pylist()
+            for html in pages:
+                assert parse_tables(html) == parse_tables(html, tokenizer="stdlib")
+                assert parse_select_options(html, "C1") == parse_select_options(html, "C1", tokenizer="stdlib")
+
+
+def test_tokenizers_agree_on_malformed_markup():
+    docs = [
+        "<table><tr><td>a<td>b<tr><td>c</table>",
+        "<TABLE><TR><TH>Date<TH>Min</TABLE>",
+        "<table><tr><td title='x>y'>q &amp; r</td></tr></table>",
+        "<table><tr><td>1 &lt; 2</td><td><br/>x</td></tr></table><script>document.write('<table>')</script>",
+        "<table><tr><td>open",
+    ]
+    for html in docs:
+        assert parse_tables(html) == parse_tables(html, tokenizer="stdlib"), html
