@@ -65,8 +65,10 @@ def resolve_rows(ok_rows: DataFrame, products: DataFrame, price_sources: DataFra
         .join(cur.withColumnRenamed("code", "currency"), "currency", "left")
         .join(unit.withColumnRenamed("code", "unit"), "unit", "left")
     )
+    # A blank source cell names no source to create, so the row cannot load.
     reason = (
-        F.when(F.col("location_id").isNull(), "unknown_location")
+        F.when(F.col("source_id").isNull(), "unknown_source")
+        .when(F.col("location_id").isNull(), "unknown_location")
         .when(F.col("currency_id").isNull(), "unknown_currency")
         .when(F.col("unit_id").isNull(), "unknown_unit")
     )
