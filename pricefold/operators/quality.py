@@ -31,79 +31,78 @@ def duplicate_keys(df: DataFrame, table: str, id_col: str, keys: list[str], rule
     return _emit(df.join(dups, cond, "left_semi"), table, id_col, rule)
 
 
-def primary_key(df: DataFrame, table: str, id_col: str) -> DataFrame:
-    nulls = _emit(df.where(F.col(id_col).isNull()), table, id_col, "primary_key:not_null")
-    return nulls.unionByName(duplicate_keys(df.where(F.col(id_col).isNotNull()), table, id_col, [id_col], "primary_key:unique"))
-
-
-def foreign_key(child: DataFrame, table: str, id_col: str, fk: str, parent: DataFrame, parent_id: str) -> DataFrame:
-    """Rows whose non-null reference is missing from the parent."""
-    p = parent.select(F.col(parent_id).alias("_pid")).where(F.col("_pid").isNotNull())
-    c = child.where(F.col(fk).isNotNull())
-    return _emit(c.join(p, c[fk] == p["_pid"], "left_anti"), table, id_col, f"foreign_key:{fk}")
-
-
-def not_null(df: DataFrame, table: str, id_col: str, cols: list[str]) -> DataFrame:
-    parts = [_emit(df.where(F.col(c).isNull()), table, id_col, f"not_null:{c}") for c in cols]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def max_length(df: DataFrame, table: str, id_col: str, limits: dict[str, int]) -> DataFrame:
-    parts = [_emit(df.where(F.char_length(c) > n), table, id_col, f"length:{c}") for c, n in limits.items()]
-    return reduce(DataFrame.unionByName, parts)
+# Per table: id column, unique keys (nulls equal), references (column -> parent table and id),
+# required columns and maximum text lengths, as declared for the stored tables.
+TABLE_RULES = {
+    "price_sources": dict(id="source_id", unique={"source_name": ["name"]}, refs={},
+                          required=["name", "last_update"], lengths={"name": 255}),
+    "products": dict(id="product_id", unique={"product_name": ["name"]}, refs={},
+                     required=["name", "last_update"], lengths={"name": 255}),
+    "locations": dict(id="location_id", unique={"location_name": ["name"]}, refs={},
+                      required=["name", "last_update"], lengths={"name": 100, "region": 100}),
+    "measure_units": dict(id="unit_id", unique={"unit_code": ["code"]}, refs={},
+                          required=["code", "last_update"], lengths={"code": 50, "description": 255}),
+    "currencies": dict(id="currency_id", unique={"currency_code": ["code"]}, refs={},
+                       required=["code", "name", "last_update"], lengths={"code": 10, "name": 100}),
+    "product_inputs": dict(
+        id="input_id",
+        unique={"config": ["source_id", "product_id", "input_unit_id", "location_id"]},
+        refs={"source_id": ("price_sources", "source_id"), "product_id": ("products", "product_id"),
+              "input_currency_id": ("currencies", "currency_id"), "input_unit_id": ("measure_units", "unit_id"),
+              "expected_unit_id": ("measure_units", "unit_id"), "location_id": ("locations", "location_id")},
+        required=["source_id", "product_id", "input_currency_id", "input_unit_id", "expected_unit_id",
+                  "input_quantity", "last_update"],
+        lengths={},
+    ),
+    "raw_prices": dict(
+        id="raw_id",
+        unique={"raw": ["source_id", "price_date", "product_config_id"]},
+        refs={"source_id": ("price_sources", "source_id"), "product_config_id": ("product_inputs", "input_id")},
+        required=["source_id", "product_config_id", "price_date", "price_value", "last_update"],
+        lengths={"product_category": 100},
+    ),
+    "standard_prices": dict(
+        id="std_id",
+        unique={"standardized": ["source_id", "product_id", "location_id", "source_date"]},
+        refs={"source_id": ("price_sources", "source_id"), "product_id": ("products", "product_id"),
+              "location_id": ("locations", "location_id"), "unit_id": ("measure_units", "unit_id"),
+              "raw_data_id": ("raw_prices", "raw_id")},
+        required=["source_id", "product_id", "source_date", "last_update"],
+        lengths={},
+    ),
+}
+
+
+def row_rules(t, table: str, spec: dict) -> DataFrame:
+    """Row-local checks in one pass: null id, missing references, required columns, lengths.
+
+    Each reference is a left join to the parent's distinct ids (AQE broadcasts
+    small parents), so the table is read once for all of them.
+    """
+    df = t[table]
+    checks = [F.when(F.col(spec["id"]).isNull(), F.lit("primary_key:not_null"))]
+    for i, (col, (parent, pid)) in enumerate(spec["refs"].items()):
+        ids = t[parent].select(F.col(pid).alias(f"_ref{i}")).where(F.col(f"_ref{i}").isNotNull()).distinct()
+        df = df.join(ids, df[col] == ids[f"_ref{i}"], "left")
+        checks.append(F.when(F.col(col).isNotNull() & F.col(f"_ref{i}").isNull(), F.lit(f"foreign_key:{col}")))
+    checks += [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec["required"]]
+    checks += [F.when(F.char_length(c) > n, F.lit(f"length:{c}")) for c, n in spec["lengths"].items()]
+    broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return df.select(
+        F.lit(table).alias("table_name"), F.col(spec["id"]).cast("bigint").alias("row_id"), F.explode(broken).alias("rule")
+    )
 
 
 def violations(t) -> DataFrame:
     """All rule violations of the stored dimension, configuration and price tables."""
-    src, prod, loc, unit, cur = t.price_sources, t.products, t.locations, t.measure_units, t.currencies
-    inp, raw, std = t.product_inputs, t.raw_prices, t.standard_prices
-    parts = [
-        primary_key(src, "price_sources", "source_id"),
-        primary_key(prod, "products", "product_id"),
-        primary_key(loc, "locations", "location_id"),
-        primary_key(unit, "measure_units", "unit_id"),
-        primary_key(cur, "currencies", "currency_id"),
-        primary_key(inp, "product_inputs", "input_id"),
-        primary_key(raw, "raw_prices", "raw_id"),
-        primary_key(std, "standard_prices", "std_id"),
-        duplicate_keys(src, "price_sources", "source_id", ["name"], "unique:source_name"),
-        duplicate_keys(prod, "products", "product_id", ["name"], "unique:product_name"),
-        duplicate_keys(loc, "locations", "location_id", ["name"], "unique:location_name"),
-        duplicate_keys(unit, "measure_units", "unit_id", ["code"], "unique:unit_code"),
-        duplicate_keys(cur, "currencies", "currency_id", ["code"], "unique:currency_code"),
-        duplicate_keys(inp, "product_inputs", "input_id", ["source_id", "product_id", "input_unit_id", "location_id"], "unique:config"),
-        duplicate_keys(raw, "raw_prices", "raw_id", ["source_id", "price_date", "product_config_id"], "unique:raw"),
-        duplicate_keys(std, "standard_prices", "std_id", ["source_id", "product_id", "location_id", "source_date"], "unique:standardized"),
-        foreign_key(inp, "product_inputs", "input_id", "source_id", src, "source_id"),
-        foreign_key(inp, "product_inputs", "input_id", "product_id", prod, "product_id"),
-        foreign_key(inp, "product_inputs", "input_id", "input_currency_id", cur, "currency_id"),
-        foreign_key(inp, "product_inputs", "input_id", "input_unit_id", unit, "unit_id"),
-        foreign_key(inp, "product_inputs", "input_id", "expected_unit_id", unit, "unit_id"),
-        foreign_key(inp, "product_inputs", "input_id", "location_id", loc, "location_id"),
-        foreign_key(raw, "raw_prices", "raw_id", "source_id", src, "source_id"),
-        foreign_key(raw, "raw_prices", "raw_id", "product_config_id", inp, "input_id"),
-        foreign_key(std, "standard_prices", "std_id", "source_id", src, "source_id"),
-        foreign_key(std, "standard_prices", "std_id", "product_id", prod, "product_id"),
-        foreign_key(std, "standard_prices", "std_id", "location_id", loc, "location_id"),
-        foreign_key(std, "standard_prices", "std_id", "unit_id", unit, "unit_id"),
-        foreign_key(std, "standard_prices", "std_id", "raw_data_id", raw, "raw_id"),
-        not_null(src, "price_sources", "source_id", ["name", "last_update"]),
-        not_null(prod, "products", "product_id", ["name", "last_update"]),
-        not_null(loc, "locations", "location_id", ["name", "last_update"]),
-        not_null(unit, "measure_units", "unit_id", ["code", "last_update"]),
-        not_null(cur, "currencies", "currency_id", ["code", "name", "last_update"]),
-        not_null(inp, "product_inputs", "input_id", [
-            "source_id", "product_id", "input_currency_id", "input_unit_id", "expected_unit_id", "input_quantity", "last_update",
-        ]),
-        not_null(raw, "raw_prices", "raw_id", ["source_id", "product_config_id", "price_date", "price_value", "last_update"]),
-        not_null(std, "standard_prices", "std_id", ["source_id", "product_id", "source_date", "last_update"]),
-        max_length(src, "price_sources", "source_id", {"name": 255}),
-        max_length(prod, "products", "product_id", {"name": 255}),
-        max_length(loc, "locations", "location_id", {"name": 100, "region": 100}),
-        max_length(unit, "measure_units", "unit_id", {"code": 50, "description": 255}),
-        max_length(cur, "currencies", "currency_id", {"code": 10, "name": 100}),
-        max_length(raw, "raw_prices", "raw_id", {"product_category": 100}),
-    ]
+    parts = []
+    for table, spec in TABLE_RULES.items():
+        df = t[table]
+        parts.append(row_rules(t, table, spec))
+        parts.append(duplicate_keys(df.where(F.col(spec["id"]).isNotNull()), table, spec["id"], [spec["id"]],
+                                    "primary_key:unique"))
+        for name, cols in spec["unique"].items():
+            parts.append(duplicate_keys(df, table, spec["id"], cols, f"unique:{name}"))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

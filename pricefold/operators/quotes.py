@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricefold.functions.text import key, parse_price, ustrip
+from pricefold.functions.text import parse_price, ustrip
 
 # Headers that identify a daily quote table, as configured for the price source.
 REQUIRED_HEADERS = ("Commodity", "Sectors")
@@ -65,9 +65,13 @@ def quote_tables(
     data rows), and, when ``date_col`` is given, ``day_cols`` (recognised day
     headers) and ``target_col`` (leftmost day column equal to the page's day).
     Tables without a header or without a kept data row are dropped.
+
+    Cell texts are expected trimmed, as :func:`pricefold.sources.html.page_tables`
+    emits them, so matching a header needs only lower-casing and a blank cell is
+    the empty string; this keeps regular expressions out of the per-cell lambdas.
     """
     req = _lower_list(required)
-    is_header = F.transform("rows", lambda r: F.exists(r, lambda c: F.array_contains(req, key(c))))
+    is_header = F.transform("rows", lambda r: F.exists(r, lambda c: F.array_contains(req, F.lower(c))))
     # The one-row generator materialises header_row once per table; without it the
     # optimizer inlines the header search into the per-row lambdas below.
     header_row = (F.array_position(is_header, True).cast("int") - 1).alias("header_row")
@@ -78,7 +82,7 @@ def quote_tables(
         cells = x["cells"]
         cond = (x["row_idx"] > F.col("header_row")) & (F.size(cells) > 0) & (F.size(cells) <= F.size("headers"))
         if not consider_empty_rows:
-            cond = cond & F.exists(cells, lambda c: ustrip(c) != "")
+            cond = cond & F.exists(cells, lambda c: c != "")
         return cond
 
     indexed = F.transform("rows", lambda r, i: F.struct(i.alias("row_idx"), r.alias("cells")))
@@ -101,7 +105,7 @@ def quote_tables(
 
 def header_index(name: str) -> Column:
     """0-based position of the first header equal to ``name`` case-insensitively; -1 when absent."""
-    return F.array_position(F.transform("headers", lambda h: key(h)), name.lower()).cast("int") - 1
+    return F.array_position(F.transform("headers", lambda h: F.lower(h)), name.lower()).cast("int") - 1
 
 
 def table_rows(qt: DataFrame, keep=("page_id",)) -> DataFrame:
