@@ -49,6 +49,14 @@ class DailyRun:
         self.state_dir = state_dir.rstrip("/")
         self.raw_dir = f"{self.state_dir}/raw_appended"
         self.std_dir = f"{self.state_dir}/standard_appended"
+        self._base_next: dict[str, int] = {}
+
+    def next_id(self, base: DataFrame, appended_dir: str, id_col: str) -> int:
+        """Next free id: the stored table's maximum is read once per run, then only this run's appends."""
+        if id_col not in self._base_next:
+            self._base_next[id_col] = next_id(base, id_col)
+        extra = _read_or_none(self.spark, appended_dir)
+        return max(self._base_next[id_col], next_id(extra, id_col) if extra is not None else 1)
 
     def _current(self, base: DataFrame, appended_dir: str, cols: list[str]) -> DataFrame:
         extra = _read_or_none(self.spark, appended_dir)
@@ -67,8 +75,15 @@ class DailyRun:
         raw_out = f"{self.raw_dir}/epoch={epoch_id}"
         if not _committed(self.spark, raw_out):
             stored = self.raw_table()
-            statuses = _statuses(self.t, pages=pages, stored_raw=stored)
-            new = assign_ids(M.raw_candidates(statuses), "raw_id", M.RAW_KEY, next_id(stored, "raw_id"))
+            # A quote's price date is its page's date, so only stored keys inside the
+            # batch's page dates can collide: the stored side is bounded by a filter
+            # that Parquet statistics (or a date partitioning) can prune on, instead
+            # of shuffling the whole history every batch.
+            lo, hi = _date_range(pages, "page_date")
+            bounded = stored.where(F.col("price_date").between(F.lit(lo), F.lit(hi)))
+            statuses = _statuses(self.t, pages=pages, stored_raw=bounded)
+            start = self.next_id(self.t.raw_prices, self.raw_dir, "raw_id")
+            new = assign_ids(M.raw_candidates(statuses), "raw_id", M.RAW_KEY, start)
             new.select(
                 "raw_id", *M.RAW_KEY, "price_value", "product_category",
                 F.lit(as_of(self.spark)).cast("timestamp_ntz").alias("last_update"),
@@ -77,12 +92,21 @@ class DailyRun:
         if not _committed(self.spark, std_out):
             batch_raw = self.spark.read.parquet(raw_out)
             stored = self.standard_table()
+            lo, hi = _date_range(batch_raw, "price_date")
+            bounded = stored.where(F.col("source_date").between(F.lit(lo), F.lit(hi)))
             cands = standard_candidates(self.spark, self.t, raw=batch_raw)
-            appended = standardize(cands, stored, next_id(stored, "std_id"))
+            appended = standardize(cands, bounded, self.next_id(self.t.standard_prices, self.std_dir, "std_id"))
             appended.withColumn("last_update", F.lit(as_of(self.spark)).cast("timestamp_ntz")).write.mode(
                 "errorifexists"
             ).parquet(std_out)
 
+
+def _date_range(df: DataFrame, col: str):
+    """(min, max) of a date column as one scalar aggregate; an empty input gives an empty range."""
+    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    return (lo, hi) if lo is not None else ("9999-12-31", "0001-01-01")
+
+
 def run_daily_stream(spark: SparkSession, folder: str, state_dir: str, landing: str | None = None,
                      file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DailyRun:
     """Consume every landed page file not yet processed, then stop (``availableNow``).
