@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from pricefold.functions.text import ustrip
 from pricefold.session import ship_code_with_tasks
+from pricefold.sources.arrow import arrow_schema
 
 ship_code_with_tasks()
 
@@ -96,9 +97,7 @@ def call_model(prompts: DataFrame, model: Model, partitions: int | None = None)
     """``reply`` (or ``error``) for every prompt row, one model call per row."""
     src = prompts.repartition(partitions) if partitions else prompts
     schema = T.StructType(list(src.schema.fields) + [T.StructField("reply", T.StringType()), T.StructField("error", T.StringType())])
-    from pricefold.sources.html import _to_arrow
-
-    arrow_schema = pa.schema([pa.field(f.name, _to_arrow(f.dataType)) for f in schema.fields])
+    out_schema = arrow_schema(schema)
 
     def run(batches):
         for batch in batches:
@@ -112,7 +111,7 @@ def call_model(prompts: DataFrame, model: Model, partitions: int | None = None)
                 except Exception as e:  # one failed call must not fail the batch
                     out["reply"].append(None)
                     out["error"].append(f"{type(e).__name__}: {e}")
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+            yield pa.RecordBatch.from_pydict(out, schema=out_schema)
 
     return src.mapInArrow(run, schema)
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from pricefold.session import ship_code_with_tasks
+from pricefold.sources.arrow import arrow_schema
 
 ship_code_with_tasks()
 
@@ -79,14 +80,12 @@ def fetch_pages(requests: DataFrame, transport: Transport, partitions: int | Non
     keep = list(requests.columns)
     src = requests.repartition(partitions) if partitions else requests
     schema = T.StructType(list(src.schema.fields) + LANDING_FIELDS)
-    from pricefold.sources.html import _to_arrow
-
-    arrow_schema = pa.schema([pa.field(f.name, _to_arrow(f.dataType)) for f in schema.fields])
+    out_schema = arrow_schema(schema)
 
     def run(batches):
         for batch in batches:
             cols = {n: batch.column(n).to_pylist() for n in batch.schema.names}
-            out = {n: [] for n in arrow_schema.names}
+            out = {n: [] for n in out_schema.names}
             for i, url in enumerate(cols[url_col]):
                 if url is None:
                     status, attempts, error, html = None, 0, "no url", None
@@ -99,6 +98,6 @@ def fetch_pages(requests: DataFrame, transport: Transport, partitions: int | Non
                 out["error"].append(error)
                 out["html"].append(html)
                 out["fetched_at"].append(datetime.now(timezone.utc).replace(tzinfo=None))
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+            yield pa.RecordBatch.from_pydict(out, schema=out_schema)
 
     return src.mapInArrow(run, schema)

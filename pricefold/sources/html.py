@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricefold.session import ship_code_with_tasks
+from pricefold.sources.arrow import arrow_type
 
 ship_code_with_tasks()
 
@@ -302,7 +303,7 @@ def page_tables(pages: DataFrame, html_col: str = "html", keep: list[str] | None
         + [T.StructField("table_idx", T.IntegerType()), T.StructField("rows", TABLE_ROWS)]
     )
     arrow_schema = pa.schema(
-        [pa.field(f.name, _to_arrow(f.dataType)) for f in schema.fields]
+        [pa.field(f.name, arrow_type(f.dataType)) for f in schema.fields]
     )
 
     def run(batches):
@@ -333,7 +334,7 @@ def select_options(pages: DataFrame, select_name: str, html_col: str = "html", k
             T.StructField("text", T.StringType()),
         ]
     )
-    arrow_schema = pa.schema([pa.field(f.name, _to_arrow(f.dataType)) for f in schema.fields])
+    arrow_schema = pa.schema([pa.field(f.name, arrow_type(f.dataType)) for f in schema.fields])
 
     def run(batches):
         for batch in batches:
@@ -352,30 +353,6 @@ def select_options(pages: DataFrame, select_name: str, html_col: str = "html", k
     return src.mapInArrow(run, schema)
 
 
-def _to_arrow(dt: T.DataType) -> pa.DataType:
-    if isinstance(dt, T.LongType):
-        return pa.int64()
-    if isinstance(dt, T.IntegerType):
-        return pa.int32()
-    if isinstance(dt, T.StringType):
-        return pa.string()
-    if isinstance(dt, T.DateType):
-        return pa.date32()
-    if isinstance(dt, T.TimestampNTZType):
-        return pa.timestamp("us")
-    if isinstance(dt, T.TimestampType):
-        return pa.timestamp("us", tz="UTC")
-    if isinstance(dt, T.BooleanType):
-        return pa.bool_()
-    if isinstance(dt, T.DoubleType):
-        return pa.float64()
-    if isinstance(dt, T.DecimalType):
-        return pa.decimal128(dt.precision, dt.scale)
-    if isinstance(dt, T.ArrayType):
-        return pa.list_(_to_arrow(dt.elementType))
-    raise TypeError(f"no Arrow mapping for {dt}")
-
-
 def table_cells(tables: DataFrame) -> DataFrame:
     """Long form of ``page_tables``: one row per (table, row) with its ``cells``."""
     keep = [c for c in tables.columns if c != "rows"]
