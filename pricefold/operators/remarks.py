@@ -133,7 +133,11 @@ def _is_pair(v: Column) -> Column:
 
 def validate_replies(df: DataFrame, reply_col: str = "reply") -> DataFrame:
     """Adds ``valid``, ``error`` (first problem) and the parsed ``parsed`` reply struct (null when invalid)."""
-    v = F.try_parse_json(F.col(reply_col))
+    # The JSON reader stops after the first value, so text after the object would
+    # pass unnoticed; inside an array any extra content is a syntax error.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(reply_col), F.lit("]")))
+    single = F.coalesce(F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
+    v = F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
     d = F.try_variant_get(v, "$.default", "variant")
     c = F.try_variant_get(v, "$.commodities", "variant")
     entries = F.try_variant_get(v, "$.commodities", "map<string,variant>")

@@ -69,14 +69,16 @@ def test_reply_validation_and_default_fallback(spark):
             '"Urea": {"weight": "", "price": ""}}, "note": 1}')
     rows = [(1, good), (2, None), (3, "{broken"), (4, '{"commodities": {}}'), (5, '{"default": {"weight": "t", "price": "X"}}'),
             (6, '{"default": {"weight": 5, "price": "X"}, "commodities": {}}'), (7, "```json\n" + good + "\n```"),
-            (8, '{"default": {"weight": "t", "price": "X"}, "commodities": {"A": {"weight": "kg"}}}')]
+            (8, '{"default": {"weight": "t", "price": "X"}, "commodities": {"A": {"weight": "kg"}}}'),
+            (9, good + " trailing"), (10, good + good), (11, "[" + good + "]"), (12, good + "\n")]
     df = spark.createDataFrame(rows, "remark_id bigint, reply string")
     v = {r.remark_id: r for r in R.validate_replies(df).collect()}
     assert v[1].valid and v[1].error is None
-    assert [v[i].error for i in range(2, 9)] == ["null_reply", "bad_json", "no_default", "no_commodities", "bad_type",
-                                                 "bad_json", "bad_type"]
+    assert [v[i].error for i in range(2, 13)] == ["null_reply", "bad_json", "no_default", "no_commodities", "bad_type",
+                                                  "bad_json", "bad_type", "bad_json", "bad_json", "bad_json", None]
     units = {(r.remark_id, r.commodity): (r.weight, r.price) for r in R.commodity_units(R.validate_replies(df)).collect()}
-    assert units == {(1, "Gold"): ("g", "RMB"), (1, "Urea"): ("ton", "RMB")}
+    assert units == {(1, "Gold"): ("g", "RMB"), (1, "Urea"): ("ton", "RMB"),
+                     (12, "Gold"): ("g", "RMB"), (12, "Urea"): ("ton", "RMB")}
 
 
 def test_prompt_rendering(spark):
