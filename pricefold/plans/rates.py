@@ -112,6 +112,45 @@ def fx_rate_upsert(spark: SparkSession, folder: str, target: str | None = None,
     return write_new(merged, target or new_table_path(spark, "exchange_rates"))
 
 
+# Order of the query parameters in a historical-rate request URL.
+FX_PARAM_ORDER = ("C1", "C2", "DD1", "MM1", "YYYY1", "DD2", "MM2", "YYYY2", "A", "B", "I", "P")
+
+
+def rate_request_urls(requests: DataFrame, base_url: str) -> DataFrame:
+    """Adds ``url``: the base URL with the request's parameters as a query string, in a fixed order."""
+    pairs = [F.concat(F.lit(f"{k}="), F.url_encode(F.col("params")[k])) for k in FX_PARAM_ORDER]
+    return requests.withColumn("url", F.concat(F.lit(base_url + "?"), F.array_join(F.array(*pairs), "&")))
+
+
+def fetch_rate_pages(spark: SparkSession, folder: str, transport, base_url: str, target: str | None = None,
+                     partitions: int | None = None, min_wait: float = 4.0, max_wait: float = 10.0) -> DataFrame:
+    """Fetch every planned historical-rate page once and write the landing table of rate pages.
+
+    Rows follow the stored rate-page layout (page id derived from the pair and
+    period, so a rerun gives the same ids) plus the fetch status, attempts and error.
+    """
+    from pricefold.operators.planning import fx_requests
+    from pricefold.sources.fetch import fetch_pages
+
+    t = Tables(spark, folder)
+    reqs = rate_request_urls(fx_requests(t.currencies, as_of(spark)), base_url).drop("params")
+    fetched = fetch_pages(reqs, transport, partitions=partitions, min_wait=min_wait, max_wait=max_wait)
+    landing = fetched.select(
+        F.xxhash64("from_code", "to_code", "year", "from_month").alias("page_id"),
+        "from_code",
+        "to_code",
+        F.make_date("year", "from_month", F.lit(1)).alias("period_start"),
+        F.last_day(F.make_date("year", "to_month", F.lit(1))).alias("period_end"),
+        "url",
+        "fetched_at",
+        "html",
+        "status",
+        "attempts",
+        "error",
+    )
+    return write_new(landing, target or new_table_path(spark, "fx_pages"))
+
+
 def _usd_daily(spark: SparkSession, t: Tables) -> DataFrame:
     rates, _ = rates_from_pages(t.fx_pages, t.currencies)
     usd = t.currencies.where(F.col("code") == "USD").select(F.col("currency_id").alias("from_currency_id"))

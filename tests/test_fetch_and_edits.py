@@ -62,3 +62,22 @@ def test_keyed_edits_create_edit_delete_latest_wins(spark):
     )
     got = {r.location_id: (r.name, r.region) for r in apply_keyed_edits(table, edits, ["location_id"], "seq").collect()}
     assert got == {1: ("India", "South Asia"), 3: ("Peru", "South America")}
+
+
+def test_rate_pages_are_fetched_with_ordered_parameters(spark, root, scratch):
+    from pricefold.plans.rates import fetch_rate_pages
+
+    seen = []
+
+    def get(url):
+        seen.append(url)
+        return 200, "<table><tr><th>Date</th><th>Average</th></tr></table>"
+
+    folder = f"{root}/sf0.001"
+    pages = fetch_rate_pages(spark, folder, get, "https://rates.example/historic", target=scratch,
+                             min_wait=0.0, max_wait=0.0).collect()
+    eur = next(p for p in pages if p.to_code == "EUR" and p.period_start.year == 2019 and p.period_start.month == 5)
+    assert eur.url == ("https://rates.example/historic?C1=USD&C2=EUR&DD1=01&MM1=05&YYYY1=2019&DD2=31&MM2=08"
+                       "&YYYY2=2019&A=1&B=1&I=1&P=-2")
+    assert str(eur.period_end) == "2019-08-31" and eur.status == 200
+    assert len({p.page_id for p in pages}) == len(pages) == 18 * 7 * 3
