@@ -13,7 +13,7 @@ from pricefold.plans.prices import standard_candidates, standardize
 from pricefold.session import as_of, new_table_path
 from pricefold.sources.html import page_tables, select_options
 from pricefold.sources.store import write_new
-from pricefold.sources.tables import Tables
+from pricefold.sources.tables import SCHEMAS, Tables
 
 FX_PAGE_COLS = ["page_id", "from_code", "to_code", "fetched_at"]
 # Stored rates are those fetched before this time; later pages form the upsert batch.
@@ -122,9 +122,9 @@ def rate_request_urls(requests: DataFrame, base_url: str) -> DataFrame:
     return requests.withColumn("url", F.concat(F.lit(base_url + "?"), F.array_join(F.array(*pairs), "&")))
 
 
-def fetch_rate_pages(spark: SparkSession, folder: str, transport, base_url: str, target: str | None = None,
-                     partitions: int | None = None, min_wait: float = 4.0, max_wait: float = 10.0) -> DataFrame:
-    """Fetch every planned historical-rate page once and write the landing table of rate pages.
+def rate_pages(spark: SparkSession, currencies: DataFrame, transport, base_url: str, target: str,
+               partitions: int | None = None, min_wait: float = 4.0, max_wait: float = 10.0) -> DataFrame:
+    """Fetch the historical-rate pages planned from ``currencies`` and write them to ``target``.
 
     Rows follow the stored rate-page layout (page id derived from the pair and
     period, so a rerun gives the same ids) plus the fetch status, attempts and error.
@@ -132,8 +132,7 @@ def fetch_rate_pages(spark: SparkSession, folder: str, transport, base_url: str,
     from pricefold.operators.planning import fx_requests
     from pricefold.sources.fetch import fetch_pages
 
-    t = Tables(spark, folder)
-    reqs = rate_request_urls(fx_requests(t.currencies, as_of(spark)), base_url).drop("params")
+    reqs = rate_request_urls(fx_requests(currencies, as_of(spark)), base_url).drop("params")
     fetched = fetch_pages(reqs, transport, partitions=partitions, min_wait=min_wait, max_wait=max_wait)
     landing = fetched.select(
         F.xxhash64("from_code", "to_code", "year", "from_month").alias("page_id"),
@@ -148,7 +147,43 @@ def fetch_rate_pages(spark: SparkSession, folder: str, transport, base_url: str,
         "attempts",
         "error",
     )
-    return write_new(landing, target or new_table_path(spark, "fx_pages"))
+    return write_new(landing, target)
+
+
+def fetch_rate_pages(spark: SparkSession, folder: str, transport, base_url: str, target: str | None = None,
+                     partitions: int | None = None, min_wait: float = 4.0, max_wait: float = 10.0) -> DataFrame:
+    """Fetch every planned historical-rate page once and write the landing table of rate pages."""
+    return rate_pages(spark, Tables(spark, folder).currencies, transport, base_url,
+                      target or new_table_path(spark, "fx_pages"), partitions, min_wait, max_wait)
+
+
+def load_exchange_rates(spark: SparkSession, folder: str, transport, base_url: str, options_url: str,
+                        stored_rates: DataFrame | None = None, target: str | None = None,
+                        min_wait: float = 4.0, max_wait: float = 10.0) -> DataFrame:
+    """The whole rate load: bootstrap currencies if empty, fetch every rate page, parse, upsert.
+
+    Writes under ``target``: the currency table (bootstrapped or as stored), the
+    landing table of rate pages, per-page outcome counts and the merged rate
+    table, which is returned. ``stored_rates`` is the rate table to merge into
+    (empty when not given).
+    """
+    from pricefold.sources.fetch import fetch_pages
+
+    target = target or new_table_path(spark, "fx_load")
+    currencies = Tables(spark, folder).currencies
+    if FX.has_rows(currencies).first().bootstrap:
+        page = spark.createDataFrame([(0, options_url)], "page_id bigint, url string")
+        fetched = write_new(fetch_pages(page, transport, min_wait=min_wait, max_wait=max_wait), f"{target}/options_page")
+        options = FX.currency_options(select_options(fetched, "C1"))
+        currencies = FX.merge_currencies(currencies, options, 1).drop("added", "changed").withColumn(
+            "last_update", F.lit(as_of(spark)).cast("timestamp_ntz")
+        )
+    currencies = write_new(currencies, f"{target}/currencies")
+    pages = rate_pages(spark, currencies, transport, base_url, f"{target}/fx_pages", min_wait=min_wait, max_wait=max_wait)
+    batch, outcomes = rates_from_pages(pages, currencies)
+    write_new(outcomes, f"{target}/outcome_counts")
+    stored = stored_rates if stored_rates is not None else spark.createDataFrame([], SCHEMAS["exchange_rates"])
+    return write_new(FX.upsert_rates(stored, batch), f"{target}/exchange_rates")
 
 
 def _usd_daily(spark: SparkSession, t: Tables) -> DataFrame:

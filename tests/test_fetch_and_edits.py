@@ -81,3 +81,32 @@ def test_rate_pages_are_fetched_with_ordered_parameters(spark, root, scratch):
                        "&YYYY2=2019&A=1&B=1&I=1&P=-2")
     assert str(eur.period_end) == "2019-08-31" and eur.status == 200
     assert len({p.page_id for p in pages}) == len(pages) == 18 * 7 * 3
+
+
+def test_rate_load_bootstraps_currencies_and_merges_rates(spark, scratch):
+    from pricefold.plans.rates import load_exchange_rates
+    from pricefold.sources.tables import SCHEMAS
+
+    # Made-up option and rate pages for the test.
+    options = ('<select name="C1"><option value="">pick</option><option value="USD">US dollar</option>'
+               '<option value="EUR">Euro</option><option value="PLN">Zloty</option></select>')
+
+    def get(url):
+        if url.endswith("/options"):
+            return 200, options
+        month = int(url.split("MM1=")[1][:2])
+        year = url.split("YYYY1=")[1][:4]
+        day = {1: "January", 5: "May", 9: "September"}[month]
+        return 200, ("<table><tr><th>Date</th><th>Min</th><th>Average</th><th>Max</th></tr>"
+                     f"<tr><td>Monday 2 {day} {year}</td><td>0.9</td><td>0.95</td><td>1.0</td></tr></table>")
+
+    folder = f"{scratch}/tables"
+    spark.createDataFrame([], SCHEMAS["currencies"]).write.parquet(f"{folder}/currencies.parquet")
+    rates = load_exchange_rates(spark, folder, get, "https://rates.example/historic", "https://rates.example/options",
+                                target=f"{scratch}/load", min_wait=0.0, max_wait=0.0)
+    currencies = {r.code: r for r in spark.read.parquet(f"{scratch}/load/currencies").collect()}
+    assert set(currencies) == {"USD", "EUR", "PLN"}
+    rows = rates.collect()
+    assert {r.action for r in rows} == {"inserted"}
+    assert len(rows) == 7 * 3 and {r.to_currency_id for r in rows} == {currencies["EUR"].currency_id}
+    assert all(r.average_rate == 0.95 for r in rows)
