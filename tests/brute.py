@@ -246,8 +246,11 @@ def daily_rates(folder: str) -> dict:
     return {k: v for k, (_, v) in best.items()}
 
 
-def standardized(folder: str) -> dict:
-    """Appended standardized rows: (source, product, location, day) -> (raw_id, unit_id, price, ppbu)."""
+def standardized(folder: str, raw_rows: list[dict] | None = None) -> dict:
+    """Appended standardized rows: (source, product, location, day) -> (raw_id, unit_id, price, ppbu).
+
+    ``raw_rows`` defaults to the stored raw table.
+    """
     configs = {c["input_id"]: c for c in read(folder, "product_inputs")}
     units = read(folder, "measure_units")
     code_of = {u["unit_id"]: u["code"] for u in units}
@@ -260,7 +263,7 @@ def standardized(folder: str) -> dict:
         catalog[unit.lower()] = (base, factor)
     stored = {(r["source_id"], r["product_id"], r["location_id"], r["source_date"]) for r in read(folder, "standard_prices")}
     out: dict = {}
-    for r in sorted(read(folder, "raw_prices"), key=lambda r: r["raw_id"]):
+    for r in sorted(read(folder, "raw_prices") if raw_rows is None else raw_rows, key=lambda r: r["raw_id"]):
         c = configs.get(r["product_config_id"])
         if c is None:
             continue

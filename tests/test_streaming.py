@@ -8,6 +8,7 @@ import time
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+import brute
 from pricefold.plans import prices
 from pricefold.streaming.daily import run_daily_stream
 
@@ -45,6 +46,12 @@ def test_two_batches_equal_one_and_replays_add_nothing(spark, root, scratch):
     assert {tuple(r) for r in streamed.select(*cols).collect()} == {tuple(r) for r in raw_new.select(*cols).collect()}
     assert streamed.count() == raw_new.count()
 
+    # The standardized rows are those a row-by-row standardizer makes from the appended raw rows.
+    appended_raw = [r.asDict() for r in streamed.collect()]
+    want = brute.standardized(folder, appended_raw)
+    got = {tuple(r[k] for k in KEY): (r.raw_data_id, r.unit_id, r.price) for r in one.collect()}
+    assert got == {k: v[:3] for k, v in want.items()}
+
     # Restarting from the checkpoint with no new files adds nothing.
     before = two.count()
     run_daily_stream(spark, folder, f"{scratch}/two", landing=landing, max_files_per_trigger=1)
