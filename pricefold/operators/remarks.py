@@ -93,6 +93,30 @@ def distinct_prompts(remarks: DataFrame, template: str = PROMPT_TEMPLATE, schema
 Model = Callable[[str], str]
 
 
+def chat_completion_model(endpoint: str, model: str, headers: dict | None = None, timeout: float = 60.0) -> Model:
+    """A model callable for a chat-completions HTTP endpoint: the prompt as the system message,
+    JSON mode and temperature 0, returning the first choice's message text.
+
+    Credentials go in ``headers`` (read them from your secret store); none are kept here.
+    """
+    import urllib.request
+
+    def call(prompt: str) -> str:
+        body = json.dumps({
+            "model": model,
+            "temperature": 0,
+            "stream": False,
+            "response_format": {"type": "json_object"},
+            "messages": [{"role": "system", "content": prompt}],
+        }).encode()
+        req = urllib.request.Request(endpoint, data=body, method="POST",
+                                     headers={"Content-Type": "application/json", **(headers or {})})
+        with urllib.request.urlopen(req, timeout=timeout) as resp:
+            return json.loads(resp.read())["choices"][0]["message"]["content"]
+
+    return call
+
+
 def call_model(prompts: DataFrame, model: Model, partitions: int | None = None) -> DataFrame:
     """``reply`` (or ``error``) for every prompt row, one model call per row."""
     src = prompts.repartition(partitions) if partitions else prompts

@@ -114,3 +114,30 @@ def test_ids_are_dense_unique_and_independent_of_partitioning(spark):
     b = {r.k: r.rid for r in assign_ids(df.repartition(13), "rid", ["k"], 501, buckets=7).collect()}
     assert a == b
     assert sorted(a.values()) == list(range(501, 1501))
+
+
+def test_chat_completion_model_sends_json_mode_at_temperature_zero(monkeypatch):
+    import io
+    import json as _json
+    import urllib.request
+
+    sent = {}
+
+    class Reply(io.BytesIO):
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *a):
+            return False
+
+    def fake_urlopen(req, timeout):
+        sent["body"] = _json.loads(req.data)
+        sent["url"] = req.full_url
+        # Made-up model reply for the test.
+        return Reply(_json.dumps({"choices": [{"message": {"content": '{"default": {}}'}}]}).encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    model = R.chat_completion_model("https://model.example/v1/chat/completions", "units-model")
+    assert model("PROMPT") == '{"default": {}}'
+    assert sent["body"]["temperature"] == 0 and sent["body"]["response_format"] == {"type": "json_object"}
+    assert sent["body"]["messages"] == [{"role": "system", "content": "PROMPT"}]
