@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricefold.functions.text import key
+
 # Category, base unit and (unit, factor) pairs, factor = units per one base unit,
 # in lookup order: the first category holding a code wins.
 CATALOG = [
@@ -85,9 +87,7 @@ def lookup_units(df: DataFrame, code_col: str, catalog: DataFrame, prefix: str =
     Adds ``{prefix}category``, ``{prefix}base_unit`` (the code itself for counted
     units) and ``{prefix}factor``; nulls when the code is not in the catalog.
     """
-    from pricefold.functions.text import key
-
-    cat = F.broadcast(
+    cat =F.broadcast(
         catalog.select(
             F.lower("unit").alias("_ukey"),
             F.col("category").alias("_cat"),

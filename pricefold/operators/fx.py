@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricefold.functions.ids import assign_ids
 from pricefold.functions.text import ustrip
 from pricefold.operators import quotes as Q
 from pricefold.operators.merge import first_per_key, upsert
@@ -90,8 +91,10 @@ def upsert_rates(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert(stored, batch, RATE_KEY, RATE_VALUES)
 
 
-def daily_rates(rates: DataFrame, base_currency_id_col: str, end: date) -> DataFrame:
-    """Gap-free daily rate per quoted currency, carrying the last known rate forward to ``end``.
+def daily_rates(rates: DataFrame, end: date) -> DataFrame:
+    """Gap-free daily rate per quoted currency (``to_currency_id``), carrying the last known rate forward to ``end``.
+
+    ``rates`` should hold one base currency's pairs.
 
     Each stored rate covers the days up to the next stored rate of its currency
     (``lead`` over that currency's rates, a partition bounded by the calendar).
@@ -111,9 +114,7 @@ def daily_rates(rates: DataFrame, base_currency_id_col: str, end: date) -> DataF
 
 def merge_currencies(stored: DataFrame, batch: DataFrame, start_id: int) -> DataFrame:
     """Currency options merged into the currency table: names updated, new codes added, none deleted."""
-    from pricefold.functions.ids import assign_ids
-
-    s = stored.select("currency_id", "code", F.col("name").alias("_old"), "need_to_scrape", F.lit(True).alias("_s"))
+    s =stored.select("currency_id", "code", F.col("name").alias("_old"), "need_to_scrape", F.lit(True).alias("_s"))
     b = batch.select("code", F.col("name").alias("_new"), F.lit(True).alias("_b"))
     j = s.join(b, "code", "full_outer")
     known = j.where(F.col("_s").isNotNull()).select(

@@ -28,7 +28,7 @@ class EditedTables:
         }
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._edited.get(name, self._base[name]) if name in self._edited else self._base[name]
+        return self._edited[name] if name in self._edited else self._base[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

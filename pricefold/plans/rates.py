@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from pricefold.functions.ids import next_id
 from pricefold.operators import fx as FX
+from pricefold.operators.planning import fx_requests
 from pricefold.plans.prices import standard_candidates, standardize
 from pricefold.session import as_of, new_table_path
+from pricefold.sources.fetch import fetch_pages
 from pricefold.sources.html import page_tables, select_options
 from pricefold.sources.store import write_new
 from pricefold.sources.tables import SCHEMAS, Tables
@@ -129,9 +131,6 @@ def rate_pages(spark: SparkSession, currencies: DataFrame, transport, base_url:
     Rows follow the stored rate-page layout (page id derived from the pair and
     period, so a rerun gives the same ids) plus the fetch status, attempts and error.
     """
-    from pricefold.operators.planning import fx_requests
-    from pricefold.sources.fetch import fetch_pages
-
     reqs = rate_request_urls(fx_requests(currencies, as_of(spark)), base_url).drop("params")
     fetched = fetch_pages(reqs, transport, partitions=partitions, min_wait=min_wait, max_wait=max_wait)
     landing = fetched.select(
@@ -167,9 +166,7 @@ def load_exchange_rates(spark: SparkSession, folder: str, transport, base_url: s
     table, which is returned. ``stored_rates`` is the rate table to merge into
     (empty when not given).
     """
-    from pricefold.sources.fetch import fetch_pages
-
-    target = target or new_table_path(spark, "fx_load")
+    target =target or new_table_path(spark, "fx_load")
     currencies = Tables(spark, folder).currencies
     if FX.has_rows(currencies).first().bootstrap:
         page = spark.createDataFrame([(0, options_url)], "page_id bigint, url string")
@@ -190,7 +187,7 @@ def _usd_daily(spark: SparkSession, t: Tables) -> DataFrame:
     rates, _ = rates_from_pages(t.fx_pages, t.currencies)
     usd = t.currencies.where(F.col("code") == "USD").select(F.col("currency_id").alias("from_currency_id"))
     from_usd = rates.join(usd, "from_currency_id", "left_semi")
-    return FX.daily_rates(from_usd, "from_currency_id", as_of(spark) - timedelta(days=1))
+    return FX.daily_rates(from_usd, as_of(spark) - timedelta(days=1))
 
 
 def daily_usd_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,7 +57,7 @@ def test_latest_fetch_wins_and_nulls_overwrite(spark):
 def test_daily_rates_carry_forward(spark):
     rates = spark.createDataFrame([(1, 2, date(2025, 6, 27), 1.5), (1, 2, date(2025, 6, 30), 1.7)],
                                   "from_currency_id bigint, to_currency_id bigint, rate_date date, average_rate double")
-    got = {r.day: (r.rate, r.rate_date_used, r.carried) for r in FX.daily_rates(rates, "from_currency_id", date(2025, 6, 30)).collect()}
+    got = {r.day: (r.rate, r.rate_date_used, r.carried) for r in FX.daily_rates(rates, date(2025, 6, 30)).collect()}
     assert got[date(2025, 6, 28)] == (1.5, date(2025, 6, 27), True)
     assert got[date(2025, 6, 30)] == (1.7, date(2025, 6, 30), False)
     assert len(got) == 4
