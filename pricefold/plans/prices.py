@@ -134,8 +134,12 @@ def load_raw_prices(spark: SparkSession, t: Tables, target: str) -> RawLoad:
     Writes ``quote_status`` (one row per quote), ``raw_appended`` (the rows the
     raw table gains, ids above its current maximum) and ``outcome_counts``.
     """
+    # Quotes carry their page's date, so only stored rows inside the landed days can
+    # collide; the bound prunes the stored side when the landing table is recent.
+    lo, hi = t.price_pages.agg(F.min("page_date"), F.max("page_date")).first()
+    stored = t.raw_prices.where(F.col("price_date").between(F.lit(lo), F.lit(hi))) if lo is not None else t.raw_prices
     statuses = write_new(
-        _statuses(t).select(
+        _statuses(t, stored_raw=stored).select(
             "page_id", "table_idx", "row_idx", "source_id", "product_config_id", "price_date",
             "price_value", "product_category", "status",
         ),
