@@ -16,6 +16,8 @@ late pages for old days are still loaded, as a backfill should be.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +83,15 @@ class DailyRun:
             # of shuffling the whole history every batch.
             lo, hi = _date_range(pages, "page_date")
             bounded = stored.where(F.col("price_date").between(F.lit(lo), F.lit(hi)))
-            statuses = _statuses(self.t, pages=pages, stored_raw=bounded)
+            # The statuses are written once per batch (a record of every quote's
+            # outcome) and read back, so the parse is not repeated by the id step.
+            # Each attempt writes its own folder; a failed attempt's files are left alone.
+            status_out = f"{self.state_dir}/quote_status/epoch={epoch_id}/attempt={uuid.uuid4().hex}"
+            statuses = _statuses(self.t, pages=pages, stored_raw=bounded).select(
+                "page_id", "table_idx", "row_idx", *M.RAW_KEY, "price_value", "product_category", "status"
+            )
+            statuses.write.mode("errorifexists").parquet(status_out)
+            statuses = self.spark.read.parquet(status_out)
             start = self.next_id(self.t.raw_prices, self.raw_dir, "raw_id")
             new = assign_ids(M.raw_candidates(statuses), "raw_id", M.RAW_KEY, start)
             new.select(
