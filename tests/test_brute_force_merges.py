@@ -117,6 +117,34 @@ def test_usd_prices(spark, root, scale):
             assert math.isclose(r.usd_per_base_unit, ppbu / rate), k
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_expected_unit_prices(spark, root, scale):
+    from pricefold.functions.units import catalog_rows
+
+    folder = f"{root}/{scale}"
+    catalog = {}
+    for category, unit, base, factor, prio in sorted(catalog_rows(), key=lambda r: r[4], reverse=True):
+        catalog[unit.lower()] = (category, factor)
+    codes = {u["unit_id"]: u["code"] for u in brute.read(folder, "measure_units")}
+    configs = {c["input_id"]: c for c in brute.read(folder, "product_inputs")}
+    raw = {r["raw_id"]: r for r in brute.read(folder, "raw_prices")}
+    got = {r.raw_data_id: r for r in prices.expected_unit_prices(spark, folder).collect()}
+    new = brute.standardized(folder)
+    assert set(got) == {v[0] for v in new.values()}
+    for raw_id, _, price, _ in new.values():
+        c = configs[raw[raw_id]["product_config_id"]]
+        cin = catalog.get(brute.key(codes.get(c["input_unit_id"])))
+        cex = catalog.get(brute.key(codes.get(c["expected_unit_id"])))
+        g = got[raw_id]
+        assert g.expected_unit_id == c["expected_unit_id"]
+        if cin and cex and cin[0] == cex[0]:
+            qty = float(c["input_quantity"]) / cin[1] * cex[1]
+            assert g.convertible and math.isclose(g.expected_quantity, qty)
+            assert math.isclose(g.price_per_expected_unit, float(price) / qty)
+        else:
+            assert (g.convertible, g.expected_quantity, g.price_per_expected_unit) == (False, None, None)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_load_outcome_counts_add_up(spark, root, scale):
     folder = f"{root}/{scale}"
