@@ -13,6 +13,7 @@ from pricefold.plans.prices import _statuses
 from pricefold.session import as_of, new_table_path
 from pricefold.sources.store import write_new
 from pricefold.sources.tables import Tables
+from pricefold.sources.workbook import read_workbooks
 
 # Renaming rules for workbook columns, applied in order: (case-insensitive substring, new name).
 COLUMN_RULES = [("current_q", "quantity"), ("current_u", "unit_code"), ("current_c", "currency_code"), ("upload", "upload_flag")]
@@ -29,9 +30,12 @@ class WorkbookLoad:
     statuses: DataFrame     # one status per distinct sheet row
 
 
-def plan_workbook_load(spark: SparkSession, t: Tables, stage: str | None = None) -> WorkbookLoad:
+def plan_workbook_load(spark: SparkSession, t: Tables, stage: str | None = None,
+                       sheet_rows: DataFrame | None = None) -> WorkbookLoad:
     """The whole workbook load as DataFrames.
 
+    ``sheet_rows`` defaults to the stored sheet-row table; pass rows read from
+    workbook files (:func:`pricefold.sources.workbook.read_workbooks`) to load those.
     Without ``stage`` nothing is written. With it, the cleaned rows, the new
     dimension rows and the resolved rows are written there once and read back,
     so the several outputs of a load do not each recompute them.
@@ -41,7 +45,7 @@ def plan_workbook_load(spark: SparkSession, t: Tables, stage: str | None = None)
         return write_new(df, f"{stage}/{name}") if stage else df
 
     stamp = F.lit(as_of(spark)).cast("timestamp_ntz")
-    cleaned = staged(WB.clean_rows(t.sheet_rows), "cleaned_rows")
+    cleaned = staged(WB.clean_rows(t.sheet_rows if sheet_rows is None else sheet_rows), "cleaned_rows")
     rows = cleaned.dropDuplicates(WB.ROW_KEY)
     ok = rows.where(F.col("status") == "ok")
     missing = WB.missing_dimensions(ok, t.products, t.price_sources)
@@ -120,9 +124,17 @@ def workbook_product_inputs(spark: SparkSession, folder: str, target: str | None
 
     Returns the appended configs.
     """
-    t = Tables(spark, folder)
-    target = target or new_table_path(spark, "workbook_load")
-    load = plan_workbook_load(spark, t, stage=f"{target}/_stage")
+    return _load_workbooks(spark, Tables(spark, folder), target or new_table_path(spark, "workbook_load"))
+
+
+def load_workbook_files(spark: SparkSession, folder: str, path: str, target: str | None = None) -> DataFrame:
+    """Read every ``.xlsx`` workbook under ``path`` and load it as :func:`workbook_product_inputs` does."""
+    rows = read_workbooks(spark, path)
+    return _load_workbooks(spark, Tables(spark, folder), target or new_table_path(spark, "workbook_load"), rows)
+
+
+def _load_workbooks(spark: SparkSession, t: Tables, target: str, sheet_rows: DataFrame | None = None) -> DataFrame:
+    load = plan_workbook_load(spark, t, stage=f"{target}/_stage", sheet_rows=sheet_rows)
     stamp = F.lit(as_of(spark)).cast("timestamp_ntz")
     write_new(load.new_dimensions.where(F.col("kind") == "product")
               .select(F.col("new_id").alias("product_id"), "name", stamp.alias("last_update")), f"{target}/products_appended")

@@ -58,3 +58,13 @@ def test_sheet_rows_round_trip(spark, root, scratch):
         for r in read_workbooks(spark, local).collect()
     }
     assert got == {k: tuple(v[f] for f in FIELDS) for k, v in distinct.items()}
+
+    # Loading the files gives the configs that loading the stored rows gives.
+    from pricefold.plans.inputs import load_workbook_files, workbook_product_inputs
+
+    key = ("source_id", "product_id", "input_unit_id", "location_id", "input_currency_id", "input_quantity")
+    from_files = {tuple(r[k] for k in key) for r in load_workbook_files(spark, f"{root}/sf0.01", local,
+                                                                        target=f"{scratch}/a").collect()}
+    from_rows = {tuple(r[k] for k in key) for r in workbook_product_inputs(spark, f"{root}/sf0.01",
+                                                                           target=f"{scratch}/b").collect()}
+    assert from_files == from_rows and from_rows
