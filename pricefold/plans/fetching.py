@@ -55,20 +55,21 @@ def fx_fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
     return PL.fx_requests(Tables(spark, folder).currencies, as_of(spark))
 
 
-def fetch_daily_pages(spark: SparkSession, folder: str, transport: Transport, target: str | None = None,
-                      partitions: int | None = None, min_wait: float = 4.0, max_wait: float = 10.0) -> DataFrame:
-    """Fetch every planned daily request once and write the landing table of pages.
+def plan_and_fetch(spark: SparkSession, folder: str, transport: Transport, partitions: int | None = None,
+                   min_wait: float = 4.0, max_wait: float = 10.0) -> DataFrame:
+    """The planned daily requests, fetched, as rows of the page landing table (not yet written).
 
-    The landing table has the columns of the stored page table; page ids are
-    derived from (source, day) so a rerun of the same plan gives the same ids.
+    A page id is derived from (source, day, fetch time), so a refetch of a day is a
+    page of its own while copies of one fetch share their id. Write the result
+    once before reusing it: each evaluation fetches again.
     """
     t = Tables(spark, folder)
     reqs = PL.daily_requests(t.price_sources, _windows(spark, t)).join(
         t.price_sources.select("source_id", F.col("name").alias("source")), "source_id"
     )
     fetched = fetch_pages(reqs, transport, partitions=partitions, min_wait=min_wait, max_wait=max_wait)
-    landing = fetched.select(
-        F.xxhash64("source_id", "request_date").alias("page_id"),
+    return fetched.select(
+        F.xxhash64("source_id", "request_date", "fetched_at").alias("page_id"),
         "source",
         F.col("request_date").alias("page_date"),
         "url",
@@ -78,4 +79,10 @@ def fetch_daily_pages(spark: SparkSession, folder: str, transport: Transport, ta
         "error",
         "html",
     )
+
+
+def fetch_daily_pages(spark: SparkSession, folder: str, transport: Transport, target: str | None = None,
+                      partitions: int | None = None, min_wait: float = 4.0, max_wait: float = 10.0) -> DataFrame:
+    """Fetch every planned daily request once and write the landing table of pages."""
+    landing = plan_and_fetch(spark, folder, transport, partitions=partitions, min_wait=min_wait, max_wait=max_wait)
     return write_new(landing, target or new_table_path(spark, "price_pages"))

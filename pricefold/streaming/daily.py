@@ -143,11 +143,30 @@ def run_daily_stream(spark: SparkSession, folder: str, state_dir: str, landing:
     return run
 
 
-def daily_price_stream(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
-    """Run the daily incremental load over the landing table; return the standardized rows it appended."""
-    run = run_daily_stream(spark, folder, state_dir or new_table_path(spark, "daily_stream"))
+def daily_run(spark: SparkSession, folder: str, transport, landing: str, state_dir: str,
+              partitions: int | None = None, min_wait: float = 4.0, max_wait: float = 10.0) -> DataFrame:
+    """One scheduled run: fetch the planned days, append them to ``landing``, load what landed.
+
+    Fetched pages are appended to the landing folder (a refetch of a day lands as
+    another page of it). The stream then consumes every landed file it has not
+    seen, from its checkpoint under ``state_dir``, so the run can be repeated
+    or resumed after a stop. Returns the standardized rows appended so far.
+    """
+    from pricefold.plans.fetching import plan_and_fetch
+
+    plan_and_fetch(spark, folder, transport, partitions=partitions, min_wait=min_wait, max_wait=max_wait) \
+        .write.mode("append").parquet(landing)
+    return _appended(spark, run_daily_stream(spark, folder, state_dir, landing=landing))
+
+
+def _appended(spark: SparkSession, run: DailyRun) -> DataFrame:
     got = _read_or_none(spark, run.std_dir)
     if got is None:
         return spark.createDataFrame([], "source_id bigint, product_id bigint, location_id bigint, source_date date, "
                                          "unit_id bigint, price decimal(18,4), price_per_base_unit double, raw_data_id bigint")
     return got.select(*STREAM_COLS)
+
+
+def daily_price_stream(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Run the daily incremental load over the landing table; return the standardized rows it appended."""
+    return _appended(spark, run_daily_stream(spark, folder, state_dir or new_table_path(spark, "daily_stream")))
