@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricefold.functions.ids import next_id
 from pricefold.operators import fx as FX
 from pricefold.operators.planning import fx_requests
-from pricefold.plans.prices import standard_candidates, standardize
+from pricefold.plans.prices import commodity_base_unit_prices, standard_candidates, standardize
 from pricefold.session import as_of, new_table_path
 from pricefold.sources.fetch import fetch_pages
 from pricefold.sources.html import page_tables, select_options
@@ -195,6 +195,25 @@ def daily_usd_rates(spark: SparkSession, folder: str) -> DataFrame:
     return _usd_daily(spark, Tables(spark, folder))
 
 
+def usd_base_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-base-unit prices of the landed pages in US dollars, at the day's carried-forward rate.
+
+    USD quotes use rate 1; a currency with no rate on or before the day gives nulls.
+    """
+    t = Tables(spark, folder)
+    quotes = commodity_base_unit_prices(spark, folder)
+    codes = t.currencies.groupBy(F.col("code").alias("currency")).agg(F.min("currency_id").alias("currency_id"))
+    rates = _usd_daily(spark, t).select("currency_id", F.col("day").alias("price_date"), F.col("rate").alias("_rate"))
+    j = quotes.join(codes, "currency", "left").join(rates, ["currency_id", "price_date"], "left")
+    rate = F.when(F.col("currency") == "USD", F.lit(1.0)).otherwise(F.col("_rate"))
+    return j.select(
+        "source_id", "product_config_id", "product", "price_date", "currency", "final_unit_code",
+        rate.alias("rate"),
+        F.try_divide(F.col("price").cast("double"), rate).alias("price_usd"),
+        F.try_divide(F.col("price_per_base_unit"), rate).alias("usd_per_base_unit"),
+    )
+
+
 def usd_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Standardized prices in US dollars at the day's USD rate of their input currency."""
     t = Tables(spark, folder)

@@ -117,6 +117,26 @@ def test_usd_prices(spark, root, scale):
             assert math.isclose(r.usd_per_base_unit, ppbu / rate), k
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_usd_base_unit_prices(spark, root, scale):
+    folder = f"{root}/{scale}"
+    ids = {}
+    for c in brute.read(folder, "currencies"):
+        ids[c["code"]] = min(ids.get(c["code"], c["currency_id"]), c["currency_id"])
+    daily = {(r.currency_id, r.day): r.rate for r in rates.daily_usd_rates(spark, folder).collect()}
+    want = brute.base_unit_prices(folder)
+    got = {(r.source_id, r.product_config_id, r.price_date): r for r in rates.usd_base_unit_prices(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for k, (_, price, currency, _, ppbu) in want.items():
+        rate = 1.0 if currency == "USD" else daily.get((ids.get(currency), k[2]))
+        g = got[k]
+        if rate is None:
+            assert (g.rate, g.price_usd, g.usd_per_base_unit) == (None, None, None), k
+            continue
+        assert math.isclose(g.price_usd, float(price) / rate), k
+        assert (ppbu is None and g.usd_per_base_unit is None) or math.isclose(g.usd_per_base_unit, ppbu / rate), k
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_expected_unit_prices(spark, root, scale):
     from pricefold.functions.units import catalog_rows
