@@ -122,6 +122,7 @@ def small_nodes(classes: DataFrame) -> DataFrame:
         rows = paths(classes, level)
         if crowded is not None:
             rows = rows.join(crowded.select(F.col("node").alias("above")), "above", "left_semi")
+            rows = write_new(rows, new_table_path(spark, "branched_nodes"))
         counts = rows.groupBy("node").agg(F.count("*").alias("held")).filter(F.col("held") > NODE_SIZE)
         crowded = write_new(counts, new_table_path(spark, "crowded_nodes"))
         done = crowded.isEmpty()
@@ -215,7 +216,8 @@ def confirmed(links: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     end = lambda side: F.struct(F.col(side).alias("set_id"), F.col(f"{side}_doc").alias("doc_id"))
     ends = links.select("node", F.explode(F.array(end("a"), end("b"))).alias("end"))
     wanted = ends.groupBy("end.doc_id", "end.set_id").agg(F.collect_set("node").alias("nodes"))
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.col("text").cast("string")).join(wanted, "doc_id")
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.col("text").cast("string"))
+    texts = texts.join(wanted.hint("merge"), "doc_id")  # grows with the corpus, so never broadcast
 
     def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in byte_slices(batches):
