@@ -112,25 +112,39 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
+def shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts as (text, bucket, share of the text's words or runs), computed slice by slice."""
+    out, done = [], 0
+    for part in byte_slices(iter([pa.record_batch([texts], names=["text"])])):
+        block = TextBlock(part.column("text"))
+        for buckets, first in features(block):
+            keys = (owners(first) << (BUCKET_BITS + 1)) | buckets[: first[-1]]
+            keys, counts = np.unique(keys, return_counts=True)
+            owner = keys >> (BUCKET_BITS + 1)
+            share = counts / np.diff(first)[owner]
+            out.append(((owner + done).astype(np.int32), (keys & ((2 << BUCKET_BITS) - 1)).astype(np.int32), share.astype(np.float32)))
+        done += len(block)
+    owner, bucket, share = (np.concatenate(x) for x in zip(*out))
+    return owner, bucket, share
+
+
 def fit(texts: pa.Array, good: np.ndarray, steps: int = 40, rate: float = 2.0) -> QualityModel:
     """Fit on four fifths of the rows by full-batch gradient steps, calibrate on the rest."""
     model = QualityModel(np.zeros(2 << BUCKET_BITS))
-    block = TextBlock(texts)
+    owner, bucket, share = shares(texts)
+    scores = lambda: np.bincount(owner, model.weights[bucket] * share, len(good))
     held_out = np.arange(len(good)) % 5 == 0 if len(good) >= 50 else np.zeros(len(good), bool)
-    parts = [(buckets, owners(first), 1 / np.maximum(np.diff(first), 1)) for buckets, first in features(block)]
     # Both classes weigh the same, so a rare one is learned too.
-    share = np.where(good, 1 / max(1, good.sum()), 1 / max(1, (~good).sum())) / 2 * ~held_out
+    weight = np.where(good, 1 / max(1, good.sum()), 1 / max(1, (~good).sum())) / 2 * ~held_out
     first_moment, second_moment = np.zeros_like(model.weights), np.zeros_like(model.weights)
     for step in range(1, steps + 1):
-        error = (sigmoid(model.scores(block)) - good) * share
-        gradient = np.zeros_like(model.weights)
-        for buckets, owner, scale in parts:
-            gradient += np.bincount(buckets[: len(owner)], (error * scale)[owner], len(gradient))
+        error = (sigmoid(scores()) - good) * weight
+        gradient = np.bincount(bucket, error[owner] * share, len(model.weights))
         first_moment = 0.9 * first_moment + 0.1 * gradient
         second_moment = 0.99 * second_moment + 0.01 * gradient**2
         model.weights += -rate * (first_moment / (1 - 0.9**step)) / (np.sqrt(second_moment / (1 - 0.99**step)) + 1e-7)
     seen = held_out if held_out.any() else np.ones(len(good), bool)
-    model.slope, model.shift = calibrated(model.scores(block)[seen], good[seen])
+    model.slope, model.shift = calibrated(scores()[seen], good[seen])
     return model
 
 
