@@ -16,6 +16,8 @@ _WS = r"[\s\x{1C}-\x{1F}]"
 _EDGE_WS = rf"(?U)^{_WS}+|{_WS}+$"
 _ANY_WS = rf"(?U){_WS}+"
 
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -48,12 +50,18 @@ def parse_price(c) -> Column:
     Rounds half up; unreadable text ('-', empty, NaN, overflow) gives null.
     """
     cleaned = F.regexp_replace(F.regexp_replace(_col(c), ",", ""), _ANY_WS, "")
-    return F.when(cleaned.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), cleaned).try_cast("decimal(18,4)")
+    return F.when(cleaned.rlike(_DECIMAL), cleaned).try_cast("decimal(18,4)")
 
 
 def parse_number(c) -> Column:
-    """Text read as a double; null when it cannot be read."""
-    return ustrip(c).try_cast("double")
+    """Decimal text read as a double; null for anything else, such as ``5d``, ``0x1p3`` or ``inf``."""
+    text = ustrip(c)
+    return F.when(text.rlike(_DECIMAL), text).try_cast("double")
+
+
+def split_words(c) -> Column:
+    """The words of a text, split at any Unicode white space."""
+    return F.split(ustrip(c), _ANY_WS)
 
 
 def parse_flag(c) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefold.functions.ids import assign_ids
-from pricefold.functions.text import ustrip
+from pricefold.functions.text import parse_number, split_words
 from pricefold.operators import quotes as Q
 from pricefold.operators.merge import first_per_key, upsert
 
@@ -30,7 +30,7 @@ def currency_options(options: DataFrame) -> DataFrame:
 
 def _number(cell):
     """(value, failed): a cell read as a double; absent cells are null and not failures."""
-    parsed = cell.try_cast("double")
+    parsed = parse_number(cell)
     return parsed, cell.isNotNull() & parsed.isNull()
 
 
@@ -41,7 +41,7 @@ def rate_rows(tables: DataFrame, keep=("page_id", "from_code", "to_code", "fetch
     r = qt.select(*keep, "table_idx", *idx.values(), F.explode("kept").alias("r"))
     cells = F.col("r.cells")
     date_text = F.get(cells, F.col("_i_date"))
-    words = F.split(ustrip(date_text), r"\s+")
+    words = split_words(date_text)
     rest = F.array_join(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), " ")
     rate_date = F.try_to_date(rest, "d MMMM yyyy")
     mn, mn_bad = _number(F.get(cells, F.col("_i_min")))

@@ -24,47 +24,20 @@ from pricefold.sources.arrow import arrow_schema
 
 ship_code_with_tasks()
 
-# The configured unit-extraction prompt; {{schema}} and {{input}} are replaced per remark.
-PROMPT_TEMPLATE = (
-    "You are a strict JSON API that extracts commodity pricing information from semi-structured remarks.\n"
-    "\n"
-    "Instructions:\n"
-    "1. Extract the default price/weight unit from the text if declared.\n"
-    "2. For each commodity:\n"
-    "   - Use its own unit if present.\n"
-    "   - Otherwise, fall back to the default.\n"
-    "3. Respond only with valid JSON using this format:\n"
-    "\n"
-    "{{schema}}\n"
-    "\n"
-    "Input:\n"
-    '"{{input}}"'
-)
+# The default prompt; {{schema}} and {{input}} are replaced per remark. Jobs take another one as an argument.
+PROMPT_TEMPLATE = """Read the price note at the end and say in which currency unit and per which weight unit prices are quoted.
+Put the units that hold for the whole note under "default", and under "commodities" one entry for each commodity the note names.
+Leave a unit empty where the note gives none. Answer with one JSON object of this shape and nothing else:
+{{schema}}
+
+Note: {{input}}"""
 
+_UNITS = {"type": "object", "properties": {"weight": {"type": "string"}, "price": {"type": "string"}}, "required": ["weight", "price"]}
 # JSON schema of the expected reply: a default unit pair and one pair per commodity.
 RESPONSE_SCHEMA = {
-    "$defs": {
-        "LLMCommodityInfo": {
-            "properties": {
-                "weight": {"title": "Weight", "type": "string"},
-                "price": {"title": "Price", "type": "string"},
-            },
-            "required": ["weight", "price"],
-            "title": "LLMCommodityInfo",
-            "type": "object",
-        }
-    },
-    "properties": {
-        "default": {"$ref": "#/$defs/LLMCommodityInfo"},
-        "commodities": {
-            "additionalProperties": {"$ref": "#/$defs/LLMCommodityInfo"},
-            "title": "Commodities",
-            "type": "object",
-        },
-    },
-    "required": ["default", "commodities"],
-    "title": "LLMExtractionOutput",
     "type": "object",
+    "properties": {"default": _UNITS, "commodities": {"type": "object", "additionalProperties": _UNITS}},
+    "required": ["default", "commodities"],
 }
 
 UNIT_PAIR = T.StructType([T.StructField("weight", T.StringType()), T.StructField("price", T.StringType())])
@@ -118,13 +91,16 @@ def chat_completion_model(endpoint: str, model: str, headers: dict | None = None
 
 
 def call_model(prompts: DataFrame, model: Model, partitions: int | None = None) -> DataFrame:
-    """``reply`` (or ``error``) for every prompt row, one model call per row."""
-    src = prompts.repartition(partitions) if partitions else prompts
+    """``reply`` (or ``error``) for every prompt row, one model call per row.
+
+    Prompts are dealt over ``partitions`` tasks, by default one for each task slot of the cluster.
+    """
+    src = prompts.repartition(partitions or prompts.sparkSession.sparkContext.defaultParallelism)
     schema = T.StructType(list(src.schema.fields) + [T.StructField("reply", T.StringType()), T.StructField("error", T.StringType())])
     out_schema = arrow_schema(schema)
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(i, 32) for b in batches for i in range(0, b.num_rows, 32)):
             cols = {n: batch.column(n).to_pylist() for n in batch.schema.names}
             out = {n: list(v) for n, v in cols.items()}
             out["reply"], out["error"] = [], []

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricefold.functions.text import clean_text, key, parse_flag, ustrip
+from pricefold.functions.text import clean_text, key, parse_flag, parse_number, ustrip
 from pricefold.operators.merge import absent_from, first_per_key
 
 ROW_KEY = ["file_name", "row_num"]
@@ -19,8 +19,9 @@ CONFIG_KEY = ["source_id", "product_id", "input_unit_id", "location_id"]
 
 def clean_rows(sheet_rows: DataFrame) -> DataFrame:
     """Trimmed names (case kept, empty as null), parsed quantity and flag, and a status per row."""
-    q = ustrip("current_quantity").try_cast("double")
-    quantity = F.when(~F.isnan(q), q)
+    # A quantity that the configuration table cannot hold is no quantity.
+    q = parse_number("current_quantity")
+    quantity = F.when(q.try_cast("decimal(18,4)").isNotNull(), q)
     product = clean_text("product")
     return sheet_rows.select(
         *ROW_KEY,
@@ -68,10 +69,10 @@ def resolve_rows(ok_rows: DataFrame, products: DataFrame, price_sources: DataFra
     )
     # A blank source cell names no source to create, so the row cannot load.
     reason = (
-        F.when(F.col("source_id").isNull(), "unknown_source")
-        .when(F.col("location_id").isNull(), "unknown_location")
+        F.when(F.col("location_id").isNull(), "unknown_location")
         .when(F.col("currency_id").isNull(), "unknown_currency")
         .when(F.col("unit_id").isNull(), "unknown_unit")
+        .when(F.col("source_id").isNull(), "unknown_source")
     )
     return j.drop("_skey").withColumn("reason", reason)
 
@@ -110,8 +111,7 @@ def substring_renames(columns: list[str], rules: list[tuple[str, str]]) -> list[
 
 def number_rule(c, decimal_places: int = 2):
     """(value, original): the text read as a number and rounded, or null with the original text kept."""
-    parsed = ustrip(c).try_cast("double")
-    value = F.when(~F.isnan(parsed), F.round(parsed, decimal_places))
+    value = F.round(parse_number(c), decimal_places)
     original = F.when(value.isNull() & F.col(c).isNotNull(), F.col(c))
     return value, original
 

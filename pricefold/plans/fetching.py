@@ -13,8 +13,11 @@ from pricefold.sources.store import write_new
 from pricefold.sources.tables import Tables
 
 
-def _windows(spark: SparkSession, t: Tables) -> DataFrame:
-    return PL.extraction_windows(t.price_sources, t.standard_prices, as_of(spark), default_start(spark))
+def _windows(spark: SparkSession, t: Tables, standard_prices: DataFrame | None = None, overrides: bool = True) -> DataFrame:
+    sources = t.price_sources
+    if not overrides:
+        sources = sources.withColumns({c: F.lit(None).cast("timestamp_ntz") for c in ("start_date", "end_date")})
+    return PL.extraction_windows(sources, t.standard_prices if standard_prices is None else standard_prices, as_of(spark), default_start(spark))
 
 
 def extraction_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,15 +59,19 @@ def fx_fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plan_and_fetch(spark: SparkSession, folder: str, transport: Transport, partitions: int | None = None,
-                   min_wait: float = 4.0, max_wait: float = 10.0) -> DataFrame:
+                   min_wait: float = 4.0, max_wait: float = 10.0,
+                   standard_prices: DataFrame | None = None, overrides: bool = True) -> DataFrame:
     """The planned daily requests, fetched, as rows of the page landing table (not yet written).
 
+    ``standard_prices`` replaces the stored table as the one that says which days are loaded;
+    without ``overrides`` the sources' own start and end dates are left aside.
+
     A page id is derived from (source, day, fetch time), so a refetch of a day is a
     page of its own while copies of one fetch share their id. Write the result
     once before reusing it: each evaluation fetches again.
     """
     t = Tables(spark, folder)
-    reqs = PL.daily_requests(t.price_sources, _windows(spark, t)).join(
+    reqs = PL.daily_requests(t.price_sources, _windows(spark, t, standard_prices, overrides)).join(
         t.price_sources.select("source_id", F.col("name").alias("source")), "source_id"
     )
     fetched = fetch_pages(reqs, transport, partitions=partitions, min_wait=min_wait, max_wait=max_wait)

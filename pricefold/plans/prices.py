@@ -103,13 +103,20 @@ def product_map(spark: SparkSession, folder: str) -> DataFrame:
     return M.product_map(t.product_inputs, t.products, t.price_sources)
 
 
+def _stored_map(t: Tables) -> DataFrame:
+    """The product map, written once: its true size is then known, so it is broadcast only when small
+    and the far larger quotes never are."""
+    pmap = M.product_map(t.product_inputs, t.products, t.price_sources)
+    return write_new(pmap, new_table_path(t.spark, "product_map"))
+
+
 def _statuses(t: Tables, pages: DataFrame | None = None, stored_raw: DataFrame | None = None) -> DataFrame:
     """Quote statuses of ``pages`` (default: the stored landing table) against ``stored_raw``."""
     quotes = page_quotes(t.price_pages if pages is None else pages, landed_only=True, dedupe=False)
     return M.quote_statuses(
         quotes,
         M.source_keys(t.price_sources),
-        M.product_map(t.product_inputs, t.products, t.price_sources),
+        _stored_map(t),
         t.raw_prices if stored_raw is None else stored_raw,
     )
 
@@ -168,27 +175,13 @@ def pages_to_raw_prices(spark: SparkSession, folder: str, target: str | None = N
 def raw_price_insert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Insert-if-absent merge of the valid quote batch into the raw table, written to a new location."""
     t = Tables(spark, folder)
-    statuses = _statuses(t)
-    batch = statuses.where(F.col("status").isin("inserted", "stored", "duplicate"))
-    batch = first_per_key(
-        batch.select(*M.RAW_KEY, *M.FETCH_ORDER, "price_value", "product_category"), M.RAW_KEY, M.FETCH_ORDER
-    )
-    merged = merge_raw(t.raw_prices, batch)
-    return write_new(merged, target or new_table_path(spark, "raw_prices"))
-
-
-def merge_raw(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored raw rows unchanged plus the first batch row of every absent key."""
-    new = absent_from(batch, stored, M.RAW_KEY)
-    new = new.select(
-        *M.RAW_KEY, "price_value",
-        F.when(F.col("product_category") == "", None).otherwise(F.col("product_category")).alias("product_category"),
-    )
-    new = assign_ids(new, "raw_id", M.RAW_KEY, next_id(stored, "raw_id"))
+    target = target or new_table_path(spark, "raw_prices")
+    appended = load_raw_prices(spark, t, f"{target}/load").appended
     cols = ["raw_id", *M.RAW_KEY, "price_value", "product_category"]
-    return stored.select(*cols, F.lit(False).alias("inserted")).unionByName(
-        new.select(*cols, F.lit(True).alias("inserted"))
+    merged = t.raw_prices.select(*cols, F.lit(False).alias("inserted")).unionByName(
+        appended.select(*cols, F.lit(True).alias("inserted"))
     )
+    return write_new(merged, f"{target}/merged")
 
 
 def source_raw_prices(spark: SparkSession, folder: str, source_name: str = "  Meridian Commodity Desk ") -> DataFrame:
@@ -205,7 +198,7 @@ def commodity_base_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     quotes = page_quotes(t.price_pages, landed_only=True, dedupe=False)
     sources = M.source_keys(t.price_sources)
-    pmap = M.product_map(t.product_inputs, t.products, t.price_sources)
+    pmap = _stored_map(t)
     q = quotes.join(sources, key(quotes["source"]) == sources["source_key"])
     q = q.join(
         pmap.select("source_id", "name_key", "product_config_id"),
@@ -217,7 +210,7 @@ def commodity_base_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
         F.col("input_id").alias("product_config_id"), "product_id", "input_currency_id", "input_unit_id", "input_quantity"
     )
     j = (
-        first.join(cfg, "product_config_id")
+        first.join(cfg, "product_config_id", "left")  # every quote has its config; a left join never broadcasts the quotes
         .join(t.products.select("product_id", F.col("name").alias("product")), "product_id", "left")
         .join(t.currencies.select(F.col("currency_id").alias("input_currency_id"), F.col("code").alias("currency")),
               "input_currency_id", "left")

@@ -83,9 +83,14 @@ def fx_load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return _outcomes(_rate_rows(t.fx_pages), pairs)
 
 
-def rates_from_pages(pages: DataFrame, currencies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(merged daily rates, per-page outcome counts) for a set of rate pages."""
+def rates_from_pages(pages: DataFrame, currencies: DataFrame, rows_target: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(merged daily rates, per-page outcome counts) for a set of rate pages.
+
+    With ``rows_target`` the typed rows are written there first, so both results share one parse.
+    """
     rows = _rate_rows(pages)
+    if rows_target:
+        rows = write_new(rows, rows_target)
     pairs = FX.resolve_pairs(pages.select("page_id", "from_code", "to_code"), currencies)
     return FX.latest_rates(FX.accepted_rates(rows, pairs)), _outcomes(rows, pairs)
 
@@ -97,7 +102,7 @@ def fx_pages_to_rates(spark: SparkSession, folder: str, target: str | None = Non
     """
     t = Tables(spark, folder)
     target = target or new_table_path(spark, "fx_load")
-    rates, outcomes = rates_from_pages(t.fx_pages, t.currencies)
+    rates, outcomes = rates_from_pages(t.fx_pages, t.currencies, f"{target}/rate_rows")
     written = write_new(rates, f"{target}/exchange_rates")
     write_new(outcomes, f"{target}/outcome_counts")
     return written
@@ -132,7 +137,8 @@ def rate_pages(spark: SparkSession, currencies: DataFrame, transport, base_url:
     period, so a rerun gives the same ids) plus the fetch status, attempts and error.
     """
     reqs = rate_request_urls(fx_requests(currencies, as_of(spark)), base_url).drop("params")
-    fetched = fetch_pages(reqs, transport, partitions=partitions, min_wait=min_wait, max_wait=max_wait)
+    # The same wait as between tries keeps a task from asking for page after page without a break.
+    fetched = fetch_pages(reqs, transport, partitions=partitions, min_wait=min_wait, max_wait=max_wait, pause=min_wait)
     landing = fetched.select(
         F.xxhash64("from_code", "to_code", "year", "from_month").alias("page_id"),
         "from_code",
@@ -177,7 +183,7 @@ def load_exchange_rates(spark: SparkSession, folder: str, transport, base_url: s
         )
     currencies = write_new(currencies, f"{target}/currencies")
     pages = rate_pages(spark, currencies, transport, base_url, f"{target}/fx_pages", min_wait=min_wait, max_wait=max_wait)
-    batch, outcomes = rates_from_pages(pages, currencies)
+    batch, outcomes = rates_from_pages(pages, currencies, f"{target}/rate_rows")
     write_new(outcomes, f"{target}/outcome_counts")
     stored = stored_rates if stored_rates is not None else spark.createDataFrame([], SCHEMAS["exchange_rates"])
     return write_new(FX.upsert_rates(stored, batch), f"{target}/exchange_rates")

@@ -11,9 +11,9 @@ from pricefold.sources.store import write_new
 from pricefold.sources.tables import Tables
 
 
-def remark_prompts(spark: SparkSession, folder: str) -> DataFrame:
+def remark_prompts(spark: SparkSession, folder: str, template: str = R.PROMPT_TEMPLATE, schema: dict = R.RESPONSE_SCHEMA) -> DataFrame:
     """The model prompt for each distinct remark text, with the number of rows carrying it."""
-    return R.distinct_prompts(Tables(spark, folder).remarks)
+    return R.distinct_prompts(Tables(spark, folder).remarks, template, schema)
 
 
 def _validated(t: Tables) -> DataFrame:

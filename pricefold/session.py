@@ -20,9 +20,12 @@ START_KEY = "pricefold.defaultStart"
 DEFAULT_START = "2025-01-01"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pricefold") -> SparkSession:
-    """A session tuned for these jobs: AQE with skew handling, UTC, Arrow transfer."""
-    return (
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pricefold", shared: str | None = None) -> SparkSession:
+    """A session tuned for these jobs: AQE with skew handling, UTC, Arrow transfer.
+
+    ``shared`` is the folder that the driver and all executors can reach; jobs write their tables there.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -32,8 +35,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    if shared:
+        builder = builder.config("spark.checkpoint.dir", shared)
+    return builder.getOrCreate()
 
 
 def as_of(spark: SparkSession) -> date:

@@ -27,6 +27,9 @@ ship_code_with_tasks()
 
 Transport = Callable[[str], tuple[int, str]]
 
+# Pages a task fetches before it hands them on.
+GROUP_ROWS = 32
+
 LANDING_FIELDS = [
     T.StructField("status", T.IntegerType()),
     T.StructField("attempts", T.IntegerType()),
@@ -71,19 +74,21 @@ def fetch_one(url: str, transport: Transport, max_attempts: int = 3, min_wait: f
 
 
 def fetch_pages(requests: DataFrame, transport: Transport, partitions: int | None = None, url_col: str = "url",
-                max_attempts: int = 3, min_wait: float = 4.0, max_wait: float = 10.0) -> DataFrame:
+                max_attempts: int = 3, min_wait: float = 4.0, max_wait: float = 10.0, pause: float = 0.0) -> DataFrame:
     """Fetch every request row once; adds status, attempts, error, html and fetched_at.
 
-    ``partitions`` bounds the number of concurrent tasks, which bounds the
-    request rate per host. Rows with a null URL are recorded as failed.
+    Requests are dealt over ``partitions`` tasks, by default one for each task slot of
+    the cluster; fewer tasks lower the request rate per host, as does ``pause``, the
+    seconds a task waits after each page that has a body. Rows with a null URL are
+    recorded as failed. A task holds a few pages at a time.
     """
     keep = list(requests.columns)
-    src = requests.repartition(partitions) if partitions else requests
+    src = requests.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism)
     schema = T.StructType(list(src.schema.fields) + LANDING_FIELDS)
     out_schema = arrow_schema(schema)
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(i, GROUP_ROWS) for b in batches for i in range(0, b.num_rows, GROUP_ROWS)):
             cols = {n: batch.column(n).to_pylist() for n in batch.schema.names}
             out = {n: [] for n in out_schema.names}
             for i, url in enumerate(cols[url_col]):
@@ -91,6 +96,8 @@ def fetch_pages(requests: DataFrame, transport: Transport, partitions: int | Non
                     status, attempts, error, html = None, 0, "no url", None
                 else:
                     status, attempts, error, html = fetch_one(url, transport, max_attempts, min_wait, max_wait)
+                    if html and pause:
+                        time.sleep(pause)
                 for n in keep:
                     out[n].append(cols[n][i])
                 out["status"].append(status)

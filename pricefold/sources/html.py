@@ -5,9 +5,9 @@ pages are parsed inside ``mapInArrow`` tasks. A small tree walker applies the
 HTML rules for tables that matter here: omitted ``</td>``, ``</th>`` and
 ``</tr>`` close as a browser closes them, cells outside a row open one, and a
 table inside a cell is nested while a table start outside a cell ends the open
-table. A regular-expression tokenizer feeds the walker; the standard library's
-``html.parser`` can feed it instead (``tokenizer="stdlib"``) and yields the
-same tables, at about 1.7 times the cost.
+table. The standard library's ``html.parser`` reads the markup. Pages are parsed
+where their file split is read; ``spark.sql.files.maxPartitionBytes`` sets how
+many tasks share the work.
 
 Each task emits one row per table element, with its rows as
 ``array<array<string>>``. Everything after that (header detection, binding
@@ -19,7 +19,6 @@ quotes.
 from __future__ import annotations
 
 import re
-from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -53,6 +52,7 @@ class _Walker(HTMLParser):
         self._select_state = 0  # 0 before the select, 1 inside it, 2 after it
         self._option: list | None = None
         self._skip = 0
+        self._text: list[str] = []  # pieces of the text node being read
 
     # --- table structure -------------------------------------------------
     def _innermost_table(self) -> int:
@@ -92,7 +92,15 @@ class _Walker(HTMLParser):
                 obj.append(cell)
         self.stack.append((tag, cell))
 
+    def handle_startendtag(self, tag, attrs):
+        # A closing slash means nothing on an element that can have content.
+        if tag in _SKIP_TEXT:
+            self._end_text()
+        else:
+            self.handle_starttag(tag, attrs)
+
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         if tag in _SKIP_TEXT:
             self._skip += 1
         if self.select_name is not None:
@@ -125,6 +133,7 @@ class _Walker(HTMLParser):
                 self._close_row()
 
     def handle_endtag(self, tag):
+        self._end_text()
         if tag in _SKIP_TEXT and self._skip:
             self._skip -= 1
         if self.select_name is not None:
@@ -145,8 +154,17 @@ class _Walker(HTMLParser):
                 self._close_cell()
                 self._close_row()
 
+    def handle_comment(self, data):
+        self._end_text()
+
     def handle_data(self, data):
-        if self._skip:
+        self._text.append(data)
+
+    def _end_text(self):
+        """Take the text node up to the markup that ends it; a stray ``<`` arrives in pieces of its own."""
+        data = "".join(self._text)
+        self._text.clear()
+        if self._skip or not data:
             return
         if self._option is not None:
             self._option[1].append(data)
@@ -182,114 +200,43 @@ class _Walker(HTMLParser):
             self.options.append((self._option[0], self._option[1]))
             self._option = None
 
-    def end_of_input(self):
+    def finish(self):
+        self.close()
+        self._end_text()
         if self._select_state == 1:
             self._end_option()
 
-    def finish(self):
-        self.close()
-        self.end_of_input()
-
-
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"                      # comment
-    r"|<![^>]*>|<\?[^>]*>"                    # doctype, processing instruction
-    r"|<(/?)([a-zA-Z][^\s/>]*)"               # tag name
-    r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"     # attributes, quoted values may hold '>'
-    r"|([^<]+|<)",                            # text
-    re.S,
-)
-_ATTR = re.compile(r"([^\s=/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
-_RAW_TEXT = {"script", "style"}
-
-
-def _attrs(text: str) -> list[tuple[str, str | None]]:
-    """Attribute (name, value) pairs; a bare attribute has value None."""
-    out = []
-    for name, raw in _ATTR.findall(text):
-        if raw == "":
-            value = None
-        elif raw[:1] in ("'", '"'):
-            value = unescape(raw[1:-1])
-        else:
-            value = unescape(raw)
-        out.append((name.lower(), value))
-    return out
+
+# An empty comment written short; a browser ends it at once, a parser may run on to the next "-->".
+_SHORT_COMMENT = re.compile(r"<!--+>")
 
 
 def _walk(w: _Walker, html: str) -> None:
-    """Drive the walker with a regular-expression tokenizer (much faster than ``HTMLParser.feed``)."""
-    pos, n = 0, len(html)
-    match = _TOKEN.match
-    while pos < n:
-        m = match(html, pos)
-        pos = m.end()
-        closing, name, attrs, text = m.groups()
-        if text is not None:
-            if "&" in text:
-                text = unescape(text)
-            w.handle_data(text)
-        elif name is not None:
-            tag = name.lower()
-            if closing:
-                w.handle_endtag(tag)
-                continue
-            w.handle_starttag(tag, _attrs(attrs) if attrs.strip(" /") else [])
-            if attrs.rstrip().endswith("/"):
-                w.handle_endtag(tag)
-            elif tag in _RAW_TEXT:
-                # Script and style bodies are raw text: skip to the closing tag.
-                close = re.compile(rf"</{tag}\s*>", re.I).search(html, pos)
-                pos = close.end() if close else n
-                w.handle_endtag(tag)
-    w.end_of_input()
-
-
-def _run(w: _Walker, html: str, tokenizer: str) -> None:
-    if tokenizer == "stdlib":
-        w.feed(html)
-        w.finish()
-    else:
-        _walk(w, html)
-
-
-def parse_tables(html: str | None, tokenizer: str = "regex") -> list[list[list[str]]]:
-    """All tables of one page: rows of cell texts (text nodes stripped, joined by one space).
-
-    ``tokenizer="stdlib"`` drives the same walker with ``html.parser`` instead of
-    the regular-expression tokenizer; both give the same tables.
-    """
+    w.feed(_SHORT_COMMENT.sub("<!---->", html))
+    w.finish()
+
+
+def parse_tables(html: str | None) -> list[list[list[str]]]:
+    """All tables of one page: rows of cell texts (text nodes stripped, joined by one space)."""
     if not html:
         return []
     w = _Walker()
-    _run(w, html, tokenizer)
+    _walk(w, html)
     return [[[" ".join(cell) for cell in row] for row in table] for table in w.tables]
 
 
-def parse_select_options(html: str | None, select_name: str, tokenizer: str = "regex") -> list[tuple[str | None, str]]:
+def parse_select_options(html: str | None, select_name: str) -> list[tuple[str | None, str]]:
     """(value, stripped text) of each option of the first select with that name."""
     if not html:
         return []
     w = _Walker(want_tables=False, select_name=select_name)
-    _run(w, html, tokenizer)
+    _walk(w, html)
     return [(value, "".join(parts).strip()) for value, parts in w.options]
 
 
 TABLE_ROWS = T.ArrayType(T.ArrayType(T.StringType()))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than task slots before Python parsing.
-
-    Large inputs already arrive in many file splits and are left as they are, so
-    no page html is shuffled at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def page_tables(pages: DataFrame, html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
     """One row per table element of each page: ``keep`` columns, ``table_idx`` and ``rows``.
 
@@ -297,7 +244,7 @@ def page_tables(pages: DataFrame, html_col: str = "html", keep: list[str] | None
     html column are sent to Python (select before the opaque step).
     """
     keep = list(keep or [c for c in pages.columns if c != html_col])
-    src = spread(pages.select(*keep, html_col))
+    src = pages.select(*keep, html_col)
     schema = T.StructType(
         [f for f in src.schema.fields if f.name != html_col]
         + [T.StructField("table_idx", T.IntegerType()), T.StructField("rows", TABLE_ROWS)]
@@ -325,7 +272,7 @@ def page_tables(pages: DataFrame, html_col: str = "html", keep: list[str] | None
 def select_options(pages: DataFrame, select_name: str, html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
     """One row per option of each page's first select named ``select_name``: ``pos``, ``value``, ``text``."""
     keep = list(keep or ["page_id"])
-    src = spread(pages.select(*keep, html_col))
+    src = pages.select(*keep, html_col)
     schema = T.StructType(
         [f for f in src.schema.fields if f.name != html_col]
         + [

@@ -8,17 +8,17 @@ Newly landed quote pages are read as a file stream. Each micro-batch:
 2. standardizes exactly the raw rows appended for that batch against the
    standardized table as it stands, and appends those.
 
-Each batch writes to its own ``epoch=<id>`` folder, and a step whose folder is
-already committed is not redone, so replaying a batch after a failure, or
-restarting from the checkpoint, adds nothing twice. There is no watermark:
-late pages for old days are still loaded, as a backfill should be.
+Every try of a step writes its own ``epoch=<id>/attempt=<id>`` folder, which counts
+once Spark has marked it complete. A complete step is not redone and what a
+failed try left behind is never read, so replaying a batch after a failure, or
+restarting from the checkpoint, loses nothing and adds nothing twice. There is no
+watermark: late pages for old days are still loaded, as a backfill should be.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +31,12 @@ from pricefold.sources.tables import SCHEMAS, Tables
 STREAM_COLS = ["source_id", "product_id", "location_id", "source_date", "unit_id", "price", "price_per_base_unit", "raw_data_id"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    return _read_or_none(spark, path) is not None
+def _complete(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The complete folder of every epoch under ``folder``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/epoch=*/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    paths = sorted(status.getPath().getParent().toString() for status in found or [])
+    return {int(path.rsplit("/epoch=", 1)[1].split("/")[0]): path for path in reversed(paths)}
 
 
 class DailyRun:
@@ -53,30 +50,36 @@ class DailyRun:
         self.std_dir = f"{self.state_dir}/standard_appended"
         self._base_next: dict[str, int] = {}
 
-    def next_id(self, base: DataFrame, appended_dir: str, id_col: str) -> int:
+    def appended(self, folder: str, before: int | None = None) -> DataFrame | None:
+        """Rows of all complete epochs, or of those before one epoch; None when there are none."""
+        paths = [path for epoch, path in sorted(_complete(self.spark, folder).items()) if before is None or epoch < before]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def next_id(self, base: DataFrame, appended: DataFrame | None, id_col: str) -> int:
         """Next free id: the stored table's maximum is read once per run, then only this run's appends."""
         if id_col not in self._base_next:
             self._base_next[id_col] = next_id(base, id_col)
-        extra = _read_or_none(self.spark, appended_dir)
-        return max(self._base_next[id_col], next_id(extra, id_col) if extra is not None else 1)
+        return max(self._base_next[id_col], next_id(appended, id_col) if appended is not None else 1)
 
-    def _current(self, base: DataFrame, appended_dir: str, cols: list[str]) -> DataFrame:
-        extra = _read_or_none(self.spark, appended_dir)
+    def _current(self, base: DataFrame, appended: DataFrame | None, cols: list[str]) -> DataFrame:
         base = base.select(*cols)
-        return base if extra is None else base.unionByName(extra.select(*cols))
+        return base if appended is None else base.unionByName(appended.select(*cols))
 
-    def raw_table(self) -> DataFrame:
-        return self._current(self.t.raw_prices, self.raw_dir, ["raw_id", *M.RAW_KEY, "price_value", "product_category"])
+    def raw_table(self, before: int | None = None) -> DataFrame:
+        """The raw table as it stands: stored rows and those appended so far (before one epoch)."""
+        return self._current(self.t.raw_prices, self.appended(self.raw_dir, before), ["raw_id", *M.RAW_KEY, "price_value", "product_category"])
 
-    def standard_table(self) -> DataFrame:
-        return self._current(
-            self.t.standard_prices, self.std_dir, ["std_id", "source_id", "product_id", "location_id", "source_date", "raw_data_id"]
-        )
+    def standard_table(self, before: int | None = None) -> DataFrame:
+        """The standardized table as it stands, likewise."""
+        cols = ["std_id", "source_id", "product_id", "location_id", "source_date", "raw_data_id"]
+        return self._current(self.t.standard_prices, self.appended(self.std_dir, before), cols)
 
     def process(self, pages: DataFrame, epoch_id: int) -> None:
-        raw_out = f"{self.raw_dir}/epoch={epoch_id}"
-        if not _committed(self.spark, raw_out):
-            stored = self.raw_table()
+        attempt = f"epoch={epoch_id}/attempt={uuid.uuid4().hex}"
+        raw_out = _complete(self.spark, self.raw_dir).get(epoch_id)
+        if raw_out is None:
+            raw_out = f"{self.raw_dir}/{attempt}"
+            stored = self.raw_table(before=epoch_id)
             # A quote's price date is its page's date, so only stored keys inside the
             # batch's page dates can collide: the stored side is bounded by a filter
             # that Parquet statistics (or a date partitioning) can prune on, instead
@@ -85,30 +88,29 @@ class DailyRun:
             bounded = stored.where(F.col("price_date").between(F.lit(lo), F.lit(hi)))
             # The statuses are written once per batch (a record of every quote's
             # outcome) and read back, so the parse is not repeated by the id step.
-            # Each attempt writes its own folder; a failed attempt's files are left alone.
-            status_out = f"{self.state_dir}/quote_status/epoch={epoch_id}/attempt={uuid.uuid4().hex}"
+            status_out = f"{self.state_dir}/quote_status/{attempt}"
             statuses = _statuses(self.t, pages=pages, stored_raw=bounded).select(
                 "page_id", "table_idx", "row_idx", *M.RAW_KEY, "price_value", "product_category", "status"
             )
             statuses.write.mode("errorifexists").parquet(status_out)
             statuses = self.spark.read.parquet(status_out)
-            start = self.next_id(self.t.raw_prices, self.raw_dir, "raw_id")
+            start = self.next_id(self.t.raw_prices, self.appended(self.raw_dir, epoch_id), "raw_id")
             new = assign_ids(M.raw_candidates(statuses), "raw_id", M.RAW_KEY, start)
             new.select(
                 "raw_id", *M.RAW_KEY, "price_value", "product_category",
                 F.lit(as_of(self.spark)).cast("timestamp_ntz").alias("last_update"),
             ).write.mode("errorifexists").parquet(raw_out)
-        std_out = f"{self.std_dir}/epoch={epoch_id}"
-        if not _committed(self.spark, std_out):
+        if epoch_id not in _complete(self.spark, self.std_dir):
             batch_raw = self.spark.read.parquet(raw_out)
-            stored = self.standard_table()
+            stored = self.standard_table(before=epoch_id)
             lo, hi = _date_range(batch_raw, "price_date")
             bounded = stored.where(F.col("source_date").between(F.lit(lo), F.lit(hi)))
             cands = standard_candidates(self.spark, self.t, raw=batch_raw)
-            appended = standardize(cands, bounded, self.next_id(self.t.standard_prices, self.std_dir, "std_id"))
+            first_id = self.next_id(self.t.standard_prices, self.appended(self.std_dir, epoch_id), "std_id")
+            appended = standardize(cands, bounded, first_id)
             appended.withColumn("last_update", F.lit(as_of(self.spark)).cast("timestamp_ntz")).write.mode(
                 "errorifexists"
-            ).parquet(std_out)
+            ).parquet(f"{self.std_dir}/{attempt}")
 
 
 def _date_range(df: DataFrame, col: str):
@@ -147,6 +149,10 @@ def daily_run(spark: SparkSession, folder: str, transport, landing: str, state_d
               partitions: int | None = None, min_wait: float = 4.0, max_wait: float = 10.0) -> DataFrame:
     """One scheduled run: fetch the planned days, append them to ``landing``, load what landed.
 
+    The days are planned from the standardized table as it stands, with what earlier runs with
+    this ``state_dir`` appended, so the next day's run starts from the last
+    loaded day. Override dates of a source hold for the first run only.
+
     Fetched pages are appended to the landing folder (a refetch of a day lands as
     another page of it). The stream then consumes every landed file it has not
     seen, from its checkpoint under ``state_dir``, so the run can be repeated
@@ -154,13 +160,16 @@ def daily_run(spark: SparkSession, folder: str, transport, landing: str, state_d
     """
     from pricefold.plans.fetching import plan_and_fetch
 
-    plan_and_fetch(spark, folder, transport, partitions=partitions, min_wait=min_wait, max_wait=max_wait) \
-        .write.mode("append").parquet(landing)
+    earlier = DailyRun(spark, folder, state_dir)
+    plan_and_fetch(
+        spark, folder, transport, partitions=partitions, min_wait=min_wait, max_wait=max_wait,
+        standard_prices=earlier.standard_table(), overrides=earlier.appended(earlier.std_dir) is None,
+    ).write.mode("append").parquet(landing)
     return _appended(spark, run_daily_stream(spark, folder, state_dir, landing=landing))
 
 
 def _appended(spark: SparkSession, run: DailyRun) -> DataFrame:
-    got = _read_or_none(spark, run.std_dir)
+    got = run.appended(run.std_dir)
     if got is None:
         return spark.createDataFrame([], "source_id bigint, product_id bigint, location_id bigint, source_date date, "
                                          "unit_id bigint, price decimal(18,4), price_per_base_unit double, raw_data_id bigint")

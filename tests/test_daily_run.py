@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 
 import brute
+from pyspark.sql import functions as F
+
 from pricefold.streaming.daily import daily_run
 
 
@@ -29,7 +31,12 @@ def test_daily_run_loads_fetched_days_once(spark, root, scratch):
     appended = {(r.source_id, r.product_config_id, r.price_date) for r in raw.collect()}
     assert appended and not appended & stored
 
-    # A second run refetches the same days; they land again, but nothing is appended twice.
+    # A second run starts from the last loaded day of each source, and appends nothing twice.
+    latest = {r.source_id: r.day for r in first.groupBy("source_id").agg(F.max("source_date").alias("day")).collect()}
+    pages = spark.read.parquet(landing).select("page_id").collect()
     second = daily_run(spark, folder, get, landing, state, min_wait=0.0, max_wait=0.0)
-    assert second.count() == n
-    assert spark.read.parquet(f"{state}/raw_appended").count() == len(appended)
+    names = {s["name"]: s["source_id"] for s in brute.read(folder, "price_sources")}
+    refetched = [r for r in spark.read.parquet(landing).collect() if r.page_id not in {p.page_id for p in pages}]
+    assert refetched and all(r.page_date >= latest[names[r.source]] for r in refetched)
+    keys = [tuple(r) for r in second.select("source_id", "product_id", "location_id", "source_date").collect()]
+    assert len(keys) == len(set(keys)) >= n

@@ -38,3 +38,22 @@ def test_listing_joins_dimensions_by_broadcast(spark, root):
     assert "MapInArrow" not in text
     assert len(re.findall(r"\) BroadcastHashJoin", text)) == 4
     assert "SortMergeJoin" not in text
+
+
+def broadcast_parts(text: str) -> str:
+    """All lines of a plan tree that lie below a broadcast."""
+    out, limit = [], None
+    for line in text.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-*()0123456789"))
+        if limit is not None and depth > limit:
+            out.append(line)
+            continue
+        limit = depth if "BroadcastExchange" in line else None
+    return "\n".join(out)
+
+
+def test_quotes_are_never_broadcast(spark, root):
+    for job in (prices.commodity_base_unit_prices, prices.quote_match_status):
+        text = job(spark, f"{root}/sf0.1")._jdf.queryExecution().executedPlan().toString()
+        assert "MapInArrow" in text and "BroadcastExchange" in text
+        assert "MapInArrow" not in broadcast_parts(text)

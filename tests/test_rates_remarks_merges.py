@@ -84,8 +84,8 @@ def test_reply_validation_and_default_fallback(spark):
 def test_prompt_rendering(spark):
     df = spark.createDataFrame([(1, "  Prices in RMB/ton.  "), (2, "  Prices in RMB/ton.  ")], "remark_id bigint, remarks string")
     (p,) = R.distinct_prompts(df).collect()
-    assert p.remarks == 2 and p.prompt.endswith('Input:\n"Prices in RMB/ton."')
-    assert '"title": "LLMExtractionOutput"' in p.prompt and "{{schema}}" not in p.prompt
+    assert p.remarks == 2 and p.prompt.endswith("Note: Prices in RMB/ton.")
+    assert '"additionalProperties"' in p.prompt and "{{schema}}" not in p.prompt
 
 
 def test_insert_if_absent_is_idempotent_and_first_wins(spark):

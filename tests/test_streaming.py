@@ -61,3 +61,16 @@ def test_two_batches_equal_one_and_replays_add_nothing(spark, root, scratch):
     split.process(spark.read.parquet(f"{landing}/batch-2.parquet"), 1)
     assert spark.read.parquet(split.std_dir).count() == before
     assert spark.read.parquet(split.raw_dir).count() == spark.read.parquet(single.raw_dir).count()
+
+
+def test_a_restart_ignores_what_a_failed_try_left(spark, root, scratch):
+    folder = f"{root}/sf0.001"
+    whole = run_daily_stream(spark, folder, f"{scratch}/whole")
+    # Leftovers of a failed try, made up from complete files: one folder half moved, one just begun.
+    state = f"{scratch}/restarted"
+    part = whole.appended(whole.raw_dir).limit(3)
+    part.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{state}/raw_appended/epoch=0/attempt=0")
+    os.makedirs(f"{state}/standard_appended/epoch=0/attempt=0/_temporary")
+    restarted = run_daily_stream(spark, folder, state)
+    assert rows(restarted.appended(restarted.std_dir)) == rows(whole.appended(whole.std_dir))
+    assert restarted.appended(restarted.raw_dir).count() == whole.appended(whole.raw_dir).count() > 3
