@@ -18,6 +18,8 @@ AS_OF_KEY = "pricefold.asOf"
 DEFAULT_AS_OF = "2025-07-01"
 START_KEY = "pricefold.defaultStart"
 DEFAULT_START = "2025-01-01"
+# Number of tasks that pages are dealt to before parsing; unset, a page is parsed where it is read.
+PARSE_TASKS_KEY = "pricefold.parseTasks"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pricefold", shared: str | None = None) -> SparkSession:

@@ -6,8 +6,10 @@ HTML rules for tables that matter here: omitted ``</td>``, ``</th>`` and
 ``</tr>`` close as a browser closes them, cells outside a row open one, and a
 table inside a cell is nested while a table start outside a cell ends the open
 table. The standard library's ``html.parser`` reads the markup. Pages are parsed
-where their file split is read; ``spark.sql.files.maxPartitionBytes`` sets how
-many tasks share the work.
+where their file split is read, so ``spark.sql.files.maxPartitionBytes`` sets how
+many tasks share the work. A file with a single row group cannot be split; for
+such small landing tables the session setting ``pricefold.parseTasks`` deals the
+pages to that many tasks first.
 
 Each task emits one row per table element, with its rows as
 ``array<array<string>>``. Everything after that (header detection, binding
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricefold.session import ship_code_with_tasks
+from pricefold.session import PARSE_TASKS_KEY, ship_code_with_tasks
 from pricefold.sources.arrow import arrow_type
 
 ship_code_with_tasks()
@@ -237,6 +239,11 @@ def parse_select_options(html: str | None, select_name: str) -> list[tuple[str |
 TABLE_ROWS = T.ArrayType(T.ArrayType(T.StringType()))
 
 
+def _dealt(pages: DataFrame) -> DataFrame:
+    tasks = pages.sparkSession.conf.get(PARSE_TASKS_KEY, None)
+    return pages.repartition(int(tasks)) if tasks else pages
+
+
 def page_tables(pages: DataFrame, html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
     """One row per table element of each page: ``keep`` columns, ``table_idx`` and ``rows``.
 
@@ -244,7 +251,7 @@ def page_tables(pages: DataFrame, html_col: str = "html", keep: list[str] | None
     html column are sent to Python (select before the opaque step).
     """
     keep = list(keep or [c for c in pages.columns if c != html_col])
-    src = pages.select(*keep, html_col)
+    src = _dealt(pages.select(*keep, html_col))
     schema = T.StructType(
         [f for f in src.schema.fields if f.name != html_col]
         + [T.StructField("table_idx", T.IntegerType()), T.StructField("rows", TABLE_ROWS)]
@@ -272,7 +279,7 @@ def page_tables(pages: DataFrame, html_col: str = "html", keep: list[str] | None
 def select_options(pages: DataFrame, select_name: str, html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
     """One row per option of each page's first select named ``select_name``: ``pos``, ``value``, ``text``."""
     keep = list(keep or ["page_id"])
-    src = pages.select(*keep, html_col)
+    src = _dealt(pages.select(*keep, html_col))
     schema = T.StructType(
         [f for f in src.schema.fields if f.name != html_col]
         + [
