@@ -106,7 +106,7 @@ def training_shards(docs: DataFrame, key: int = 1, window: int = WINDOW, shard_w
             yield shard()
 
     return (
-        windows.join(firsts, "task")
+        windows.join(F.broadcast(firsts), "task")  # one row per task that wrote windows
         .select(slot(F.col("first") + F.col("number")).alias("slot"), "ids")
         .withColumn("shard", F.floor(F.col("slot") / shard_windows))
         .repartitionByRange(F.col("shard"))
