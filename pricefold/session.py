@@ -8,6 +8,8 @@ caller passes in.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from datetime import date
 
@@ -54,9 +56,13 @@ def default_start(spark: SparkSession) -> date:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when the session names none."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    """The cluster's shared checkpoint folder; raises when a cluster's session names none.
+
+    A session that runs inside one process gets a temporary folder instead.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pricefold-"))
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass an explicit output path")
