@@ -44,13 +44,27 @@ def clean_text(c) -> Column:
     return blank_to_null(ustrip(c))
 
 
+def _number_text(c) -> Column:
+    """Scraped number text without commas and white space; null when it is no decimal number."""
+    cleaned = F.regexp_replace(F.regexp_replace(_col(c), ",", ""), _ANY_WS, "")
+    return F.when(cleaned.rlike(_DECIMAL), cleaned)
+
+
 def parse_price(c) -> Column:
     """Scraped price text to ``decimal(18,4)``: commas and all white space removed.
 
     Rounds half up; unreadable text ('-', empty, NaN, overflow) gives null.
     """
-    cleaned = F.regexp_replace(F.regexp_replace(_col(c), ",", ""), _ANY_WS, "")
-    return F.when(cleaned.rlike(_DECIMAL), cleaned).try_cast("decimal(18,4)")
+    return _number_text(c).try_cast("decimal(18,4)")
+
+
+def written_range(c) -> Column:
+    """``struct(low, high)``: the values within half a unit of the last digit of a scraped number."""
+    text = _number_text(c)
+    decimals = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    value, half = text.try_cast("double"), F.lit(0.5) * F.pow(F.lit(10.0), exponent - decimals)
+    return F.struct((value - half).alias("low"), (value + half).alias("high"))
 
 
 def parse_number(c) -> Column:

@@ -11,6 +11,7 @@ from pricefold.functions.ids import assign_ids
 from pricefold.functions.text import parse_number, split_words
 from pricefold.operators import quotes as Q
 from pricefold.operators.merge import first_per_key, upsert
+from pricefold.sources.html import parse_tables
 
 # Headers of a historical rate table.
 RATE_HEADERS = ("Date", "%", "Min", "Average", "Max", "First", "Last")
@@ -64,6 +65,16 @@ def rate_rows(tables: DataFrame, keep=("page_id", "from_code", "to_code", "fetch
     )
 
 
+def page_has_rates(html: str) -> bool:
+    """Whether :func:`rate_rows` finds a row in the page, rejected rows included; for use while fetching."""
+    wanted = {h.lower() for h in RATE_HEADERS}
+    for rows in parse_tables(html):
+        header = next((i for i, row in enumerate(rows) if any(cell.lower() in wanted for cell in row)), None)
+        if header is not None and any(0 < len(row) <= len(rows[header]) for row in rows[header + 1:]):
+            return True
+    return False
+
+
 def resolve_pairs(pages: DataFrame, currencies: DataFrame) -> DataFrame:
     """Currency ids of each page's codes by exact match; ``resolved`` when both exist."""
     ids = currencies.groupBy("code").agg(F.min("currency_id").alias("_id"))

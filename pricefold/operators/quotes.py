@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricefold.functions.text import parse_price, ustrip
+from pricefold.functions.text import parse_price, ustrip, written_range
 
 # Headers that identify a daily quote table, as configured for the price source.
 REQUIRED_HEADERS = ("Commodity", "Sectors")
@@ -181,3 +181,40 @@ def wide_rows(qt: DataFrame, headers=WIDE_HEADERS, keep=("page_id",)) -> DataFra
         F.col("r.row_idx").alias("row_idx"),
         *[F.get(F.col("r.cells"), F.col(f"_i{n}")).alias(h.lower()) for n, h in enumerate(headers)],
     )
+
+
+def change_checks(qt: DataFrame, keep=("page_id",)) -> DataFrame:
+    """The two day prices and the stated change of each data row, for tables with exactly two day columns.
+
+    Pages do not say from which day a change counts, so either direction may agree. A written
+    number stands for every value that rounds to it. ``status`` is agrees, differs, or
+    unchecked where a number is missing or a price is not above 0.
+    """
+    t = qt.where(F.size("day_cols") == 2).select(
+        *keep, "table_idx", "day_cols", header_index("change").alias("_change"), F.explode("kept").alias("r")
+    )
+    cells = F.col("r.cells")
+    rows = t.select(
+        *keep, "table_idx", F.col("r.row_idx").alias("row_idx"),
+        F.get(cells, F.col("day_cols")[0]["col_idx"]).alias("_left"),
+        F.get(cells, F.col("day_cols")[1]["col_idx"]).alias("_right"),
+        F.replace(F.get(cells, F.col("_change")), F.lit("%"), F.lit("")).alias("_stated"),
+    )
+    names = {"_left": "left_price", "_right": "right_price", "_stated": "stated_change"}
+    rows = rows.select("*", *[parse_price(c).alias(n) for c, n in names.items()], *[written_range(c).alias(f"{c}_range") for c in names])
+    left, right, stated = (F.col(f"{c}_range") for c in names)
+
+    def reaches(before: Column, after: Column) -> Column:
+        # after / before = 1 + change / 100, multiplied out; the factor forgives rounding of doubles only.
+        low, high = 100 * after["low"], 100 * after["high"]
+        return (low <= (100 + stated["high"]) * before["high"] * (1 + 1e-14)) & (
+            high * (1 + 1e-14) >= (100 + stated["low"]) * before["low"]
+        )
+
+    usable = (F.col("left_price") > 0) & (F.col("right_price") > 0) & F.col("stated_change").isNotNull()
+    status = (
+        F.when(~F.coalesce(usable, F.lit(False)), "unchecked")
+        .when(reaches(left, right) | reaches(right, left), "agrees")
+        .otherwise("differs")
+    )
+    return rows.select(*keep, "table_idx", "row_idx", *names.values(), status.alias("status"))

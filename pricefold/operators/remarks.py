@@ -132,7 +132,11 @@ def _is_pair(v: Column) -> Column:
 
 
 def validate_replies(df: DataFrame, reply_col: str = "reply") -> DataFrame:
-    """Adds ``valid``, ``error`` (first problem) and the parsed ``parsed`` reply struct (null when invalid)."""
+    """Adds ``valid``, ``error`` (first problem) and the parsed ``parsed`` reply struct (null when invalid).
+
+    Of a key that a reply repeats, the last value counts, as in most JSON readers; the session is set to that.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The JSON reader stops after the first value, so text after the object would
     # pass unnoticed; inside an array any extra content is a syntax error.
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(reply_col), F.lit("]")))
@@ -149,7 +153,7 @@ def validate_replies(df: DataFrame, reply_col: str = "reply") -> DataFrame:
         .when(c.isNull(), "no_commodities")
         .when(~_is_pair(d) | ~commodities_ok, "bad_type")
     )
-    parsed = F.when(error.isNull(), F.from_json(F.col(reply_col), REPLY_TYPE))
+    parsed = F.when(error.isNull(), F.try_variant_get(v, "$", REPLY_TYPE.simpleString()))
     return df.withColumn("error", error).withColumn("valid", F.col("error").isNull()).withColumn("parsed", parsed)
 
 

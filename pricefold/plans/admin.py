@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from pricefold.operators import quality as QC
 from pricefold.operators.merge import apply_keyed_edits
+from pricefold.session import new_table_path
+from pricefold.sources.store import write_new
 
 # Primary key of each table the admin screens edit.
 EDITABLE_KEYS = {
@@ -19,12 +21,13 @@ EDITABLE_KEYS = {
 
 
 class EditedTables:
-    """The stored tables with keyed change sets applied; unchanged tables read through."""
+    """The stored tables with keyed change sets applied and written under ``target``; unchanged tables read through."""
 
-    def __init__(self, base, changes: dict[str, DataFrame], order_col: str = "seq"):
+    def __init__(self, base, changes: dict[str, DataFrame], target: str, order_col: str = "seq"):
         self._base = base
         self._edited = {
-            name: apply_keyed_edits(base[name], edits, EDITABLE_KEYS[name], order_col) for name, edits in changes.items()
+            name: write_new(apply_keyed_edits(base[name], edits, EDITABLE_KEYS[name], order_col), f"{target}/{name}")
+            for name, edits in changes.items()
         }
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -36,13 +39,15 @@ class EditedTables:
         return self[name]
 
 
-def apply_admin_edits(base, changes: dict[str, DataFrame]) -> DataFrame:
+def apply_admin_edits(base, changes: dict[str, DataFrame], target: str | None = None) -> DataFrame:
     """Apply create/edit/delete change sets by key, then list every constraint the edited tables break.
 
+    The edited tables are written under ``target``.
+
     ``changes`` maps a table name to rows of that table plus ``op`` and ``seq``
     (later ``seq`` wins per key).
     """
     unknown = set(changes) - set(EDITABLE_KEYS)
     if unknown:
         raise ValueError(f"tables not editable: {', '.join(sorted(unknown))}")
-    return QC.violations(EditedTables(base, changes))
+    return QC.violations(EditedTables(base, changes, target or new_table_path(base.spark, "edited_tables")))

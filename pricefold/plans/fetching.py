@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +15,22 @@ from pricefold.sources.store import write_new
 from pricefold.sources.tables import Tables
 
 
-def _windows(spark: SparkSession, t: Tables, standard_prices: DataFrame | None = None, overrides: bool = True) -> DataFrame:
+def planned_windows(spark: SparkSession, t: Tables, standard_prices: DataFrame | None = None, overrides: bool = True,
+                    day: date | None = None) -> DataFrame:
+    """Each source's days to fetch on ``day`` (default: the session's), by the standardized table as given.
+
+    Without ``overrides`` the sources' own start and end dates are left aside.
+    """
     sources = t.price_sources
     if not overrides:
         sources = sources.withColumns({c: F.lit(None).cast("timestamp_ntz") for c in ("start_date", "end_date")})
-    return PL.extraction_windows(sources, t.standard_prices if standard_prices is None else standard_prices, as_of(spark), default_start(spark))
+    stored = t.standard_prices if standard_prices is None else standard_prices
+    return PL.extraction_windows(sources, stored, day or as_of(spark), default_start(spark))
 
 
 def extraction_windows(spark: SparkSession, folder: str) -> DataFrame:
     """For every source, the day range the next daily run must fetch and the rule that set it."""
-    return _windows(spark, Tables(spark, folder))
+    return planned_windows(spark, Tables(spark, folder))
 
 
 def standard_high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,13 +41,13 @@ def standard_high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
 def daily_fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
     """One request per source and day inside its extraction window, with the page URL."""
     t = Tables(spark, folder)
-    return PL.daily_requests(t.price_sources, _windows(spark, t))
+    return PL.daily_requests(t.price_sources, planned_windows(spark, t))
 
 
 def unfetched_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Planned daily requests with no successful landed page yet, and their failed fetch count."""
     t = Tables(spark, folder)
-    return PL.unfetched(PL.daily_requests(t.price_sources, _windows(spark, t)), t.price_sources, t.price_pages)
+    return PL.unfetched(PL.daily_requests(t.price_sources, planned_windows(spark, t)), t.price_sources, t.price_pages)
 
 
 def latest_page_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +79,7 @@ def plan_and_fetch(spark: SparkSession, folder: str, transport: Transport, parti
     once before reusing it: each evaluation fetches again.
     """
     t = Tables(spark, folder)
-    reqs = PL.daily_requests(t.price_sources, _windows(spark, t, standard_prices, overrides)).join(
+    reqs = PL.daily_requests(t.price_sources, planned_windows(spark, t, standard_prices, overrides)).join(
         t.price_sources.select("source_id", F.col("name").alias("source")), "source_id"
     )
     fetched = fetch_pages(reqs, transport, partitions=partitions, min_wait=min_wait, max_wait=max_wait)

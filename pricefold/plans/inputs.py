@@ -13,7 +13,7 @@ from pricefold.plans.prices import _statuses
 from pricefold.session import as_of, new_table_path
 from pricefold.sources.store import write_new
 from pricefold.sources.tables import Tables
-from pricefold.sources.workbook import read_workbooks
+from pricefold.sources.workbook import read_workbooks, workbook_rows
 
 # Renaming rules for workbook columns, applied in order: (case-insensitive substring, new name).
 COLUMN_RULES = [("current_q", "quantity"), ("current_u", "unit_code"), ("current_c", "currency_code"), ("upload", "upload_flag")]
@@ -97,6 +97,11 @@ def workbook_counts(load: WorkbookLoad) -> DataFrame:
     return parts.groupBy(F.col("c.status").alias("status")).agg(F.sum("c.rows").alias("rows")).where("rows > 0")
 
 
+def workbook_file_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The input rows of every stored workbook file, all cells as text, ready for the workbook load."""
+    return workbook_rows(Tables(spark, folder).workbook_files, keep=["file_id"])
+
+
 def clean_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every uploaded workbook row trimmed and parsed, with a status (ok, blank_product, bad_quantity)."""
     return WB.clean_rows(Tables(spark, folder).sheet_rows)

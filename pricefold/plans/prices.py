@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricefold.functions.ids import assign_ids, next_id
@@ -135,24 +135,34 @@ class RawLoad:
     location: str
 
 
-def load_raw_prices(spark: SparkSession, t: Tables, target: str) -> RawLoad:
+def _within_days(stored: DataFrame, pages: DataFrame) -> DataFrame:
+    """Stored raw prices of the days that ``pages`` are for.
+
+    Quotes carry their page's date, so only these can hold the same key; the bound
+    prunes the stored side when the pages are recent.
+    """
+    lo, hi = pages.agg(F.min("page_date"), F.max("page_date")).first()
+    return stored.where(F.col("price_date").between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False))
+
+
+def load_raw_prices(spark: SparkSession, t: Tables, target: str, pages: DataFrame | None = None,
+                    raw_prices: DataFrame | None = None) -> RawLoad:
     """Pages -> quotes -> statuses -> new raw rows, written under ``target``.
 
     Writes ``quote_status`` (one row per quote), ``raw_appended`` (the rows the
     raw table gains, ids above its current maximum) and ``outcome_counts``.
+    ``pages`` and ``raw_prices`` stand in for the stored tables of these names.
     """
-    # Quotes carry their page's date, so only stored rows inside the landed days can
-    # collide; the bound prunes the stored side when the landing table is recent.
-    lo, hi = t.price_pages.agg(F.min("page_date"), F.max("page_date")).first()
-    stored = t.raw_prices.where(F.col("price_date").between(F.lit(lo), F.lit(hi))) if lo is not None else t.raw_prices
+    pages = t.price_pages if pages is None else pages
+    raw_prices = t.raw_prices if raw_prices is None else raw_prices
     statuses = write_new(
-        _statuses(t, stored_raw=stored).select(
+        _statuses(t, pages=pages, stored_raw=_within_days(raw_prices, pages)).select(
             "page_id", "table_idx", "row_idx", "source_id", "product_config_id", "price_date",
             "price_value", "product_category", "status",
         ),
         f"{target}/quote_status",
     )
-    start = next_id(t.raw_prices, "raw_id")
+    start = next_id(raw_prices, "raw_id")
     new_rows = assign_ids(M.raw_candidates(statuses), "raw_id", M.RAW_KEY, start)
     stamped = new_rows.select(
         "raw_id", *M.RAW_KEY, "price_value", "product_category",
@@ -193,9 +203,8 @@ def source_raw_prices(spark: SparkSession, folder: str, source_name: str = "  Me
     )
 
 
-def commodity_base_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """What each configured commodity costs per base unit, per day, straight from the landed pages."""
-    t = Tables(spark, folder)
+def _valid_quotes(t: Tables) -> DataFrame:
+    """Quotes of known products with a readable price, by raw key; copies of a landed page repeat theirs."""
     quotes = page_quotes(t.price_pages, landed_only=True, dedupe=False)
     sources = M.source_keys(t.price_sources)
     pmap = _stored_map(t)
@@ -204,7 +213,42 @@ def commodity_base_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
         pmap.select("source_id", "name_key", "product_config_id"),
         (q["source_id"] == pmap["source_id"]) & (key(q["product"]) == pmap["name_key"]),
     ).drop(pmap["source_id"])
-    valid = q.where(F.col("price_value").isNotNull()).select(*M.RAW_KEY, *M.FETCH_ORDER, "price_value")
+    return q.where(F.col("price_value").isNotNull()).select(*M.RAW_KEY, *M.FETCH_ORDER, "price_value")
+
+
+def ignored_price_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices that a source later quoted differently; the load keeps the first and ignores the revision.
+
+    Stored prices and quotes meet in one aggregate over the raw key.
+    """
+    t = Tables(spark, folder)
+    stored = _within_days(t.raw_prices, t.price_pages).select(*M.RAW_KEY, "raw_id", "price_value")
+    both = _valid_quotes(t).unionByName(stored, allowMissingColumns=True)
+    fetched = F.when(F.col("raw_id").isNull(), F.struct(*M.FETCH_ORDER))
+    g = both.groupBy(*M.RAW_KEY).agg(
+        F.min_by("price_value", "raw_id").alias("_stored"),
+        F.min_by("price_value", fetched).alias("_first"),
+        F.max_by(F.struct("price_value", "page_id"), fetched).alias("_latest"),
+    )
+    kept, latest = F.col("kept_price"), F.col("latest_price")
+    revised = g.select(
+        *M.RAW_KEY, F.coalesce("_stored", "_first").alias("kept_price"), F.col("_latest.price_value").alias("latest_price"),
+        F.col("_latest.page_id").alias("page_id"), F.col("_stored").isNotNull().alias("stored"),
+    ).where(kept != latest)
+    change = F.try_divide((latest - kept).cast("double"), kept.cast("double")) * 100
+    return revised.withColumn("change_pct", change)
+
+
+def quote_change_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each quote's two day prices against the change its page states, to catch misread prices."""
+    tables = Q.quote_tables(parsed_pages(Tables(spark, folder).price_pages))
+    return Q.change_checks(tables).dropDuplicates(["page_id", "table_idx", "row_idx"])
+
+
+def commodity_base_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """What each configured commodity costs per base unit, per day, straight from the landed pages."""
+    t = Tables(spark, folder)
+    valid = _valid_quotes(t)
     first = first_per_key(valid, M.RAW_KEY, M.FETCH_ORDER)
     cfg = t.product_inputs.select(
         F.col("input_id").alias("product_config_id"), "product_id", "input_currency_id", "input_unit_id", "input_quantity"
@@ -263,7 +307,7 @@ def base_unit_ids(spark: SparkSession, folder: str) -> DataFrame:
 def standard_candidates(spark: SparkSession, t: Tables, raw: DataFrame | None = None) -> DataFrame:
     """One standardized candidate per raw row with a config, with its skip reason (null when usable)."""
     cfg = t.product_inputs.select(
-        F.col("input_id").alias("product_config_id"), "product_id", "location_id", "input_quantity",
+        F.col("input_id").alias("product_config_id"), "product_id", "location_id", "input_quantity", "expected_unit_id",
         F.col("input_currency_id").alias("currency_id"), "input_unit_id",
     )
     raw = (t.raw_prices if raw is None else raw).select("raw_id", "source_id", "product_config_id", "price_date", "price_value")
@@ -280,6 +324,7 @@ def standard_candidates(spark: SparkSession, t: Tables, raw: DataFrame | None =
         "location_id",
         F.when(F.col("input_quantity") != 0, F.col("input_quantity")).alias("quantity"),
         "unit_id",
+        "expected_unit_id",
         F.col("price_value").alias("price"),
         "currency_id",
         "input_unit_id",
@@ -300,34 +345,54 @@ STD_COLS = [
 ]
 
 
-def standardize(candidates: DataFrame, stored: DataFrame, start_id: int) -> DataFrame:
-    """Usable candidates whose key is not stored; lowest raw_data_id per key; new std_ids."""
+def new_standard(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Usable candidates whose key is not stored; the lowest raw_data_id of each key."""
     usable = candidates.where(F.col("skip_reason").isNull()).drop("skip_reason")
-    first = first_per_key(usable, STD_KEY, ["raw_data_id"])
-    new = absent_from(first, stored, STD_KEY, NULL_SAFE)
-    return assign_ids(new, "std_id", STD_KEY, start_id).select(*STD_COLS)
+    return absent_from(first_per_key(usable, STD_KEY, ["raw_data_id"]), stored, STD_KEY, NULL_SAFE)
 
 
-def raw_to_standard_prices(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Standardize the whole raw history; write the appended rows and skip counts under ``target``."""
-    t = Tables(spark, folder)
-    target = target or new_table_path(spark, "standard_load")
-    cands = write_new(standard_candidates(spark, t), f"{target}/candidates")
-    appended = standardize(cands, t.standard_prices, next_id(t.standard_prices, "std_id"))
+def standardize(candidates: DataFrame, stored: DataFrame, start_id: int) -> DataFrame:
+    """The new standardized rows with their std_ids."""
+    return assign_ids(new_standard(candidates, stored), "std_id", STD_KEY, start_id).select(*STD_COLS)
+
+
+def standard_statuses(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every candidate with its ``status``: the skip reason, duplicate, stored or inserted.
+
+    Stored keys join as marker rows, so one window over the key decides all of them.
+    """
+    marks = stored.select(*STD_KEY).withColumn("_mark", F.lit(True))
+    rows = candidates.withColumn("_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    # Skipped rows take no part; each is a partition of its own.
+    own = F.when(F.col("skip_reason").isNotNull(), F.col("raw_data_id"))
+    ordered = Window.partitionBy(*STD_KEY, own).orderBy("_mark", "raw_data_id")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.select("*", F.row_number().over(ordered).alias("_rank"), F.max("_mark").over(whole).alias("_stored"))
+    status = F.coalesce(
+        "skip_reason", F.when(F.col("_rank") > 1, "duplicate").when(F.col("_stored"), "stored").otherwise("inserted")
+    )
+    return rows.where(~F.col("_mark")).withColumn("status", status).drop("_mark", "_rank", "_stored", "skip_reason")
+
+
+def load_standard_prices(spark: SparkSession, t: Tables, target: str, raw_prices: DataFrame | None = None,
+                         standard_prices: DataFrame | None = None) -> DataFrame:
+    """Standardize raw prices; write every row's status, the appended rows and outcome counts under ``target``.
+
+    ``raw_prices`` and ``standard_prices`` stand in for the stored tables of these names.
+    """
+    stored = t.standard_prices if standard_prices is None else standard_prices
+    statuses = write_new(standard_statuses(standard_candidates(spark, t, raw_prices), stored), f"{target}/row_status")
+    new = assign_ids(statuses.where("status = 'inserted'"), "std_id", STD_KEY, next_id(stored, "std_id")).select(*STD_COLS)
     appended = write_new(
-        appended.withColumn("last_update", F.lit(as_of(spark)).cast("timestamp_ntz")), f"{target}/standard_appended"
+        new.withColumn("last_update", F.lit(as_of(spark)).cast("timestamp_ntz")), f"{target}/standard_appended"
     )
-    first = first_per_key(cands.where(F.col("skip_reason").isNull()).select(*STD_KEY, "raw_data_id"), STD_KEY, ["raw_data_id"])
-    reasons = cands.join(first.select("raw_data_id", F.lit(True).alias("_first")), "raw_data_id", "left")
-    reasons = reasons.join(appended.select("raw_data_id", F.lit(True).alias("_new")), "raw_data_id", "left")
-    counted = reasons.select(
-        F.coalesce(
-            "skip_reason",
-            F.when(F.col("_new"), "inserted").when(F.col("_first").isNull(), "duplicate").otherwise("stored"),
-        ).alias("status")
-    ).groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
-    write_new(counted, f"{target}/outcome_counts")
-    return appended.select(*STD_COLS)
+    write_new(statuses.groupBy("status").agg(F.count(F.lit(1)).alias("rows")), f"{target}/outcome_counts")
+    return appended
+
+
+def raw_to_standard_prices(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Standardize the whole raw history; write the appended rows and outcome counts under ``target``."""
+    return load_standard_prices(spark, Tables(spark, folder), target or new_table_path(spark, "standard_load")).select(*STD_COLS)
 
 
 def standard_price_insert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -343,18 +408,13 @@ def standard_price_insert(spark: SparkSession, folder: str, target: str | None =
 def expected_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each standardized candidate converted to its config's expected unit when categories agree."""
     t = Tables(spark, folder)
-    cands = standardize(standard_candidates(spark, t), t.standard_prices, next_id(t.standard_prices, "std_id"))
-    cfg = t.raw_prices.select("raw_id", "product_config_id").join(
-        t.product_inputs.select(F.col("input_id").alias("product_config_id"), "expected_unit_id", "input_unit_id"),
-        "product_config_id",
-    )
+    cands = new_standard(standard_candidates(spark, t), t.standard_prices)
     factors = C.unit_factors(t.measure_units, unit_catalog(spark))
     inp = factors.select(F.col("unit_id").alias("input_unit_id"), F.col("category").alias("_in_cat"))
     exp = factors.select(F.col("unit_id").alias("expected_unit_id"), F.col("category").alias("_ex_cat"),
                          F.col("factor").alias("_ex_factor"))
     j = (
-        cands.select("raw_data_id", "base_quantity", "price")
-        .join(cfg.select(F.col("raw_id").alias("raw_data_id"), "expected_unit_id", "input_unit_id"), "raw_data_id")
+        cands.select("raw_data_id", "base_quantity", "price", "expected_unit_id", "input_unit_id")
         .join(inp, "input_unit_id", "left")
         .join(exp, "expected_unit_id", "left")
     )

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricefold.functions.ids import next_id
 from pricefold.operators import fx as FX
 from pricefold.operators.planning import fx_requests
-from pricefold.plans.prices import commodity_base_unit_prices, standard_candidates, standardize
+from pricefold.functions.units import unit_catalog
+from pricefold.operators.conversion import convert_units
+from pricefold.plans.prices import commodity_base_unit_prices, new_standard, raw_price_enriched, standard_candidates
 from pricefold.session import as_of, new_table_path
 from pricefold.sources.fetch import fetch_pages
 from pricefold.sources.html import page_tables, select_options
@@ -18,6 +20,8 @@ from pricefold.sources.store import write_new
 from pricefold.sources.tables import SCHEMAS, Tables
 
 FX_PAGE_COLS = ["page_id", "from_code", "to_code", "fetched_at"]
+# Seconds to wait after a page that holds rates before asking for the next one.
+RATE_PAGE_PAUSE = 5
 # Stored rates are those fetched before this time; later pages form the upsert batch.
 UPSERT_CUTOFF = datetime(2025, 7, 5)
 
@@ -95,16 +99,28 @@ def rates_from_pages(pages: DataFrame, currencies: DataFrame, rows_target: str |
     return FX.latest_rates(FX.accepted_rates(rows, pairs)), _outcomes(rows, pairs)
 
 
+def _load_counts(outcomes: DataFrame, inserted: int) -> DataFrame:
+    """Rate-page rows by outcome; accepted rows either inserted a rate or updated one, so the counts add up."""
+    total = outcomes.groupBy("outcome").agg(F.sum("rows").alias("rows"))
+
+    def count(name, rows) -> Column:
+        return F.struct(name.alias("outcome"), rows.cast("bigint").alias("rows"))
+
+    rows = F.col("rows")
+    accepted = F.array(count(F.lit("inserted"), F.lit(inserted)), count(F.lit("updated"), rows - inserted))
+    return total.select(F.inline(F.when(F.col("outcome") == "accepted", accepted).otherwise(F.array(count(F.col("outcome"), rows)))))
+
+
 def fx_pages_to_rates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """All rate pages merged into one daily rate table; later fetches overwrite earlier ones.
 
-    Writes the rate table and the per-page outcome counts under ``target``.
+    Writes the rate table, the per-page outcomes and the counts of inserted, updated and rejected rows under ``target``.
     """
     t = Tables(spark, folder)
     target = target or new_table_path(spark, "fx_load")
     rates, outcomes = rates_from_pages(t.fx_pages, t.currencies, f"{target}/rate_rows")
     written = write_new(rates, f"{target}/exchange_rates")
-    write_new(outcomes, f"{target}/outcome_counts")
+    write_new(_load_counts(write_new(outcomes, f"{target}/page_outcomes"), written.count()), f"{target}/outcome_counts")
     return written
 
 
@@ -130,15 +146,15 @@ def rate_request_urls(requests: DataFrame, base_url: str) -> DataFrame:
 
 
 def rate_pages(spark: SparkSession, currencies: DataFrame, transport, base_url: str, target: str,
-               partitions: int | None = None, min_wait: float = 4.0, max_wait: float = 10.0) -> DataFrame:
+               partitions: int | None = None, min_wait: float = 4.0, max_wait: float = 10.0, wait: bool = True) -> DataFrame:
     """Fetch the historical-rate pages planned from ``currencies`` and write them to ``target``.
 
     Rows follow the stored rate-page layout (page id derived from the pair and
     period, so a rerun gives the same ids) plus the fetch status, attempts and error.
     """
     reqs = rate_request_urls(fx_requests(currencies, as_of(spark)), base_url).drop("params")
-    # The same wait as between tries keeps a task from asking for page after page without a break.
-    fetched = fetch_pages(reqs, transport, partitions=partitions, min_wait=min_wait, max_wait=max_wait, pause=min_wait)
+    fetched = fetch_pages(reqs, transport, partitions=partitions, min_wait=min_wait, max_wait=max_wait,
+                          pause=lambda html: RATE_PAGE_PAUSE if FX.page_has_rates(html) else 0, wait=wait)
     landing = fetched.select(
         F.xxhash64("from_code", "to_code", "year", "from_month").alias("page_id"),
         "from_code",
@@ -151,42 +167,46 @@ def rate_pages(spark: SparkSession, currencies: DataFrame, transport, base_url:
         "status",
         "attempts",
         "error",
+        "pause_seconds",
     )
     return write_new(landing, target)
 
 
 def fetch_rate_pages(spark: SparkSession, folder: str, transport, base_url: str, target: str | None = None,
-                     partitions: int | None = None, min_wait: float = 4.0, max_wait: float = 10.0) -> DataFrame:
+                     partitions: int | None = None, min_wait: float = 4.0, max_wait: float = 10.0, wait: bool = True) -> DataFrame:
     """Fetch every planned historical-rate page once and write the landing table of rate pages."""
     return rate_pages(spark, Tables(spark, folder).currencies, transport, base_url,
-                      target or new_table_path(spark, "fx_pages"), partitions, min_wait, max_wait)
+                      target or new_table_path(spark, "fx_pages"), partitions, min_wait, max_wait, wait)
 
 
 def load_exchange_rates(spark: SparkSession, folder: str, transport, base_url: str, options_url: str,
                         stored_rates: DataFrame | None = None, target: str | None = None,
-                        min_wait: float = 4.0, max_wait: float = 10.0) -> DataFrame:
+                        min_wait: float = 4.0, max_wait: float = 10.0, wait: bool = True) -> DataFrame:
     """The whole rate load: bootstrap currencies if empty, fetch every rate page, parse, upsert.
 
     Writes under ``target``: the currency table (bootstrapped or as stored), the
-    landing table of rate pages, per-page outcome counts and the merged rate
-    table, which is returned. ``stored_rates`` is the rate table to merge into
+    landing table of rate pages, per-page outcomes, counts of inserted, updated
+    and rejected rows, and the merged rate table, which is returned. ``stored_rates`` is the rate table to merge into
     (empty when not given).
     """
-    target =target or new_table_path(spark, "fx_load")
+    target = target or new_table_path(spark, "fx_load")
     currencies = Tables(spark, folder).currencies
     if FX.has_rows(currencies).first().bootstrap:
         page = spark.createDataFrame([(0, options_url)], "page_id bigint, url string")
-        fetched = write_new(fetch_pages(page, transport, min_wait=min_wait, max_wait=max_wait), f"{target}/options_page")
+        fetched = write_new(fetch_pages(page, transport, min_wait=min_wait, max_wait=max_wait, wait=wait), f"{target}/options_page")
         options = FX.currency_options(select_options(fetched, "C1"))
         currencies = FX.merge_currencies(currencies, options, 1).drop("added", "changed").withColumn(
             "last_update", F.lit(as_of(spark)).cast("timestamp_ntz")
         )
     currencies = write_new(currencies, f"{target}/currencies")
-    pages = rate_pages(spark, currencies, transport, base_url, f"{target}/fx_pages", min_wait=min_wait, max_wait=max_wait)
+    pages = rate_pages(spark, currencies, transport, base_url, f"{target}/fx_pages", min_wait=min_wait, max_wait=max_wait,
+                       wait=wait)
     batch, outcomes = rates_from_pages(pages, currencies, f"{target}/rate_rows")
-    write_new(outcomes, f"{target}/outcome_counts")
     stored = stored_rates if stored_rates is not None else spark.createDataFrame([], SCHEMAS["exchange_rates"])
-    return write_new(FX.upsert_rates(stored, batch), f"{target}/exchange_rates")
+    merged = write_new(FX.upsert_rates(stored, batch), f"{target}/exchange_rates")
+    inserted = merged.where("action = 'inserted'").count()
+    write_new(_load_counts(write_new(outcomes, f"{target}/page_outcomes"), inserted), f"{target}/outcome_counts")
+    return merged
 
 
 def _usd_daily(spark: SparkSession, t: Tables) -> DataFrame:
@@ -223,7 +243,7 @@ def usd_base_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
 def usd_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Standardized prices in US dollars at the day's USD rate of their input currency."""
     t = Tables(spark, folder)
-    std = standardize(standard_candidates(spark, t), t.standard_prices, next_id(t.standard_prices, "std_id"))
+    std = new_standard(standard_candidates(spark, t), t.standard_prices)
     usd_ids = t.currencies.where(F.col("code") == "USD").select(F.col("currency_id"), F.lit(True).alias("_usd"))
     rates = _usd_daily(spark, t).select("currency_id", F.col("day").alias("source_date"), F.col("rate").alias("_rate"))
     j = std.join(usd_ids, "currency_id", "left").join(rates, ["currency_id", "source_date"], "left")
@@ -234,3 +254,30 @@ def usd_prices(spark: SparkSession, folder: str) -> DataFrame:
         F.try_divide(F.col("price").cast("double"), rate).alias("price_usd"),
         F.try_divide(F.col("price_per_base_unit"), rate).alias("usd_per_base_unit"),
     )
+
+
+def monthly_product_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's monthly price in US dollars per base unit over all sources, with the change from the month before.
+
+    Prices without a base unit or without a dollar rate on their day are left out.
+    """
+    t = Tables(spark, folder)
+    prices = convert_units(raw_price_enriched(spark, folder), unit_catalog(spark)).where("price_per_base_unit is not null")
+    rates = _usd_daily(spark, t).select(F.col("currency_id").alias("input_currency_id"), F.col("day").alias("price_date"), "rate")
+    j = prices.join(rates, ["input_currency_id", "price_date"], "left")
+    rate = F.when(F.col("expected_currency_code") == "USD", F.lit(1.0)).otherwise(F.col("rate"))
+    usd = j.select(
+        "product_id", F.col("final_unit_code").alias("unit"), F.trunc("price_date", "month").alias("month"), "source_id",
+        F.try_divide("price_per_base_unit", rate).alias("usd"),
+    ).where("usd is not null")
+    # Summed per source first, so that counting the sources needs no second copy of the rows.
+    by_source = usd.groupBy("product_id", "unit", "month", "source_id").agg(
+        F.sum("usd").alias("_sum"), F.min("usd").alias("_low"), F.max("usd").alias("_high"), F.count(F.lit(1)).alias("_n")
+    )
+    months = by_source.groupBy("product_id", "unit", "month").agg(
+        (F.sum("_sum") / F.sum("_n")).alias("average_usd"), F.min("_low").alias("lowest_usd"), F.max("_high").alias("highest_usd"),
+        F.sum("_n").alias("quotes"), F.count(F.lit(1)).alias("sources"),
+    )
+    history = Window.partitionBy("product_id", "unit").orderBy("month")
+    before = F.when(F.lag("month").over(history) == F.add_months("month", -1), F.lag("average_usd").over(history))
+    return months.withColumn("change_pct", F.try_divide(F.col("average_usd") - before, before) * 100)

@@ -36,6 +36,7 @@ LANDING_FIELDS = [
     T.StructField("error", T.StringType()),
     T.StructField("html", T.StringType()),
     T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("pause_seconds", T.IntegerType()),
 ]
 
 
@@ -55,7 +56,7 @@ def http_transport(timeout: float = 30.0, headers: dict | None = None) -> Transp
 
 def fetch_one(url: str, transport: Transport, max_attempts: int = 3, min_wait: float = 4.0, max_wait: float = 10.0,
               sleep: Callable[[float], None] = time.sleep) -> tuple[int | None, int, str | None, str | None]:
-    """(status, attempts, error, html) for one URL; retries errors and 5xx/429 statuses."""
+    """(status, attempts, error, html) for one URL; every failure is retried."""
     error = None
     status = None
     for attempt in range(1, max_attempts + 1):
@@ -64,8 +65,6 @@ def fetch_one(url: str, transport: Transport, max_attempts: int = 3, min_wait: f
             if status == 200:
                 return status, attempt, None, body
             error = f"HTTP {status}"
-            if status < 500 and status != 429:
-                return status, attempt, error, None
         except Exception as e:  # timeouts and connection errors are recorded per request
             status, error = None, f"{type(e).__name__}: {e}"
         if attempt < max_attempts:
@@ -74,19 +73,24 @@ def fetch_one(url: str, transport: Transport, max_attempts: int = 3, min_wait: f
 
 
 def fetch_pages(requests: DataFrame, transport: Transport, partitions: int | None = None, url_col: str = "url",
-                max_attempts: int = 3, min_wait: float = 4.0, max_wait: float = 10.0, pause: float = 0.0) -> DataFrame:
-    """Fetch every request row once; adds status, attempts, error, html and fetched_at.
+                max_attempts: int = 3, min_wait: float = 4.0, max_wait: float = 10.0,
+                pause: Callable[[str], int] = lambda html: 0, wait: bool = True) -> DataFrame:
+    """Fetch every request row once; adds status, attempts, error, html, fetched_at and pause_seconds.
 
     Requests are dealt over ``partitions`` tasks, by default one for each task slot of
-    the cluster; fewer tasks lower the request rate per host, as does ``pause``, the
-    seconds a task waits after each page that has a body. Rows with a null URL are
-    recorded as failed. A task holds a few pages at a time.
+    the cluster; fewer tasks lower the request rate per host, as does ``pause``, which
+    gives the seconds a task waits after a page. Without ``wait`` no task waits, between
+    tries neither. Rows with a null URL are recorded as failed. A task holds a few pages at a time.
     """
     keep = list(requests.columns)
     src = requests.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism)
     schema = T.StructType(list(src.schema.fields) + LANDING_FIELDS)
     out_schema = arrow_schema(schema)
 
+    def sleep(seconds: float) -> None:
+        if wait and seconds:
+            time.sleep(seconds)
+
     def run(batches):
         for batch in (b.slice(i, GROUP_ROWS) for b in batches for i in range(0, b.num_rows, GROUP_ROWS)):
             cols = {n: batch.column(n).to_pylist() for n in batch.schema.names}
@@ -95,16 +99,18 @@ def fetch_pages(requests: DataFrame, transport: Transport, partitions: int | Non
                 if url is None:
                     status, attempts, error, html = None, 0, "no url", None
                 else:
-                    status, attempts, error, html = fetch_one(url, transport, max_attempts, min_wait, max_wait)
-                    if html and pause:
-                        time.sleep(pause)
+                    status, attempts, error, html = fetch_one(url, transport, max_attempts, min_wait, max_wait, sleep)
+                fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
+                seconds = pause(html) if html else 0
+                sleep(seconds)
                 for n in keep:
                     out[n].append(cols[n][i])
                 out["status"].append(status)
                 out["attempts"].append(attempts)
                 out["error"].append(error)
                 out["html"].append(html)
-                out["fetched_at"].append(datetime.now(timezone.utc).replace(tzinfo=None))
+                out["fetched_at"].append(fetched_at)
+                out["pause_seconds"].append(seconds)
             yield pa.RecordBatch.from_pydict(out, schema=out_schema)
 
     return src.mapInArrow(run, schema)

@@ -103,6 +103,24 @@ SCHEMAS: dict[str, T.StructType] = {
         ("upload_on_pr", _S),
     ),
     "remarks": _schema(("remark_id", _L), ("source", _S), ("noted_on", _D), ("remarks", _S), ("reply", _S)),
+    "workbook_files": _schema(("file_id", _L), ("file_name", _S), ("uploaded_at", _TS), ("content", T.BinaryType())),
+    "price_edits": _schema(
+        ("edit_id", _L),
+        ("edited_at", _TS),
+        ("action", _S),
+        ("raw_id", _L),
+        ("std_id", _L),
+        ("source_id", _L),
+        ("product_config_id", _L),
+        ("product_id", _L),
+        ("location_id", _L),
+        ("unit_id", _L),
+        ("quantity", DEC),
+        ("price", DEC),
+        ("product_category", _S),
+        ("price_date", _D),
+        ("raw_data_id", _L),
+    ),
     "exchange_rates": _schema(
         ("rate_date", _D),
         ("from_currency_id", _L),

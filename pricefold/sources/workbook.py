@@ -1,8 +1,7 @@
 """Uploaded ``.xlsx`` workbooks to sheet rows, as a Spark job.
 
-Files are listed and read with ``spark.read.format("binaryFile")``; each task
-opens its workbooks with ``zipfile`` and ``xml.etree`` and emits one row per
-sheet row of the first sheet, all cells as text, keeping the file name and the
+Each task opens its workbooks with ``zipfile`` and ``xml.etree`` and emits one row for
+each non-blank row below the header of the first sheet, all cells as text, with the
 sheet row number (the header is row 1). Columns are bound by header name.
 """
 
@@ -11,6 +10,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricefold.session import ship_code_with_tasks
+from pricefold.sources.arrow import arrow_type
 
 ship_code_with_tasks()
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 # Workbook header -> sheet-row column.
@@ -37,84 +37,115 @@ WORKBOOK_COLUMNS = {
 }
 
 
+FIELDS = list(WORKBOOK_COLUMNS.values())
+
+
 def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
     n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
+    for letter in re.match(r"[A-Z]+", ref).group(0):
+        n = n * 26 + ord(letter) - 64
     return n - 1
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
-
-
-def first_sheet_rows(data: bytes) -> list[tuple[int, list[str | None]]]:
-    """(sheet row number, cell texts by column) for every row of the workbook's first sheet."""
+    """The text of a string item: its own and that of its formatted runs, without reading aids."""
+    return "".join(t.text or "" for path in ("{*}t", "{*}r/{*}t") for t in node.findall(path))
+
+
+def _plain_number(text: str) -> str:
+    """A number without exponent and trailing zeros: ``1E3`` gives 1000, ``0.50`` gives 0.5."""
+    try:
+        plain = f"{Decimal(text):f}"
+    except InvalidOperation:
+        return text
+    return plain.rstrip("0").rstrip(".") if "." in plain else plain
+
+
+def _cell_text(cell, shared: list[str]) -> str | None:
+    """A cell as text; null when it is empty or holds an error."""
+    kind = cell.get("t", "n")
+    if kind == "inlineStr":
+        node = cell.find("{*}is")
+        return (_text(node) if node is not None else "") or None
+    value = cell.findtext("{*}v")
+    if not value or kind == "e":
+        return None
+    if kind == "s":
+        return shared[int(value)] or None
+    if kind == "b":
+        return "TRUE" if value.strip() in ("1", "true") else "FALSE"
+    return _plain_number(value) if kind == "n" else value
+
+
+def first_sheet_rows(data: bytes) -> list[tuple[int, dict[int, str]]]:
+    """(sheet row number, text by column) for every row of the workbook's first sheet.
+
+    A row or cell that states no position follows the one before it.
+    """
     with zipfile.ZipFile(io.BytesIO(data)) as z:
-        names = set(z.namelist())
+        first = ET.fromstring(z.read("xl/workbook.xml")).find("{*}sheets/{*}sheet")
+        parts = {}
+        for rel in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")):
+            target = rel.get("Target")
+            path = target[1:] if target.startswith("/") else f"xl/{target}"
+            parts[rel.get("Id")] = parts[rel.get("Type", "").rsplit("/", 1)[-1]] = path
         shared = []
-        if "xl/sharedStrings.xml" in names:
-            shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
-        book = ET.fromstring(z.read("xl/workbook.xml"))
-        first = book.find("m:sheets/m:sheet", _NS)
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        target = next(r.get("Target") for r in rels if r.get("Id") == first.get(_REL))
-        path = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-        sheet = ET.fromstring(z.read(path))
-    out = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
-            if kind == "s":
-                value = shared[int(v.text)] if v is not None else None
-            elif kind == "inlineStr":
-                is_node = c.find("m:is", _NS)
-                value = _text(is_node) if is_node is not None else None
-            elif kind == "b":
-                value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
-            else:
-                value = v.text if v is not None else None
-            cells[_column_index(c.get("r"))] = value
-        width = max(cells) + 1 if cells else 0
-        out.append((int(row.get("r")), [cells.get(i) for i in range(width)]))
+        if "sharedStrings" in parts:
+            shared = [_text(item) for item in ET.fromstring(z.read(parts["sharedStrings"])).findall("{*}si")]
+        sheet = ET.fromstring(z.read(parts[first.get(_REL)]))
+    out, number = [], 0
+    for row in sheet.iterfind("{*}sheetData/{*}row"):
+        number = int(row.get("r", number + 1))
+        cells, column = {}, -1
+        for cell in row.iterfind("{*}c"):
+            column = _column_index(cell.get("r")) if cell.get("r") else column + 1
+            text = _cell_text(cell, shared)
+            if text is not None:
+                cells[column] = text
+        out.append((number, cells))
     return out
 
 
-SHEET_ROW_FIELDS = [T.StructField("file_name", T.StringType()), T.StructField("row_num", T.LongType())] + [
-    T.StructField(c, T.StringType()) for c in WORKBOOK_COLUMNS.values()
-]
+def input_rows(data: bytes) -> list[tuple]:
+    """(row number, the configured columns) of each non-blank row below the header.
+
+    A file that is no readable workbook gives one row with number 0 and nulls.
+    """
+    try:
+        rows = first_sheet_rows(data)
+    except Exception:  # whatever is wrong with one uploaded file must not stop the others
+        return [(0, *[None] * len(FIELDS))]
+    header = next((cells for number, cells in rows if number == 1), {})
+    position = {text: column for column, text in reversed(header.items())}
+    found = [(number, *[cells.get(position.get(h)) for h in WORKBOOK_COLUMNS]) for number, cells in rows if number > 1]
+    return [row for row in found if any(value is not None for value in row[1:])]
+
+
+def workbook_rows(files: DataFrame, keep: list[str]) -> DataFrame:
+    """The input rows of every workbook in ``content``, with the ``keep`` columns of its file."""
+    src = files.select(*keep, "content")
+    schema = T.StructType(
+        src.schema.fields[:-1] + [T.StructField("row_num", T.LongType())] + [T.StructField(c, T.StringType()) for c in FIELDS]
+    )
+    out_schema = pa.schema([pa.field(f.name, arrow_type(f.dataType)) for f in schema])
+
+    def run(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                kept = [batch.column(name)[i].as_py() for name in keep]
+                rows = [(*kept, *row) for row in input_rows(batch.column("content")[i].as_py())]
+                columns = zip(*rows) if rows else [[] for _ in out_schema]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, out_schema)], schema=out_schema)
+
+    return src.mapInArrow(run, schema)
 
 
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx", base: str | None = None) -> DataFrame:
     """Sheet rows of every workbook under ``path``; ``file_name`` is relative to ``base`` (default ``path``)."""
     files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-        .load(path).select("path", "content")
+        spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
     )
     prefix = (base or path).rstrip("/") + "/"
-    schema = T.StructType(SHEET_ROW_FIELDS)
-    arrow_schema = pa.schema([pa.field(f.name, pa.int64() if f.name == "row_num" else pa.string()) for f in SHEET_ROW_FIELDS])
-    names = list(WORKBOOK_COLUMNS.values())
-
-    def run(batches):
-        for batch in batches:
-            out = {f.name: [] for f in SHEET_ROW_FIELDS}
-            for p, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                rel = p.split(prefix, 1)[1] if prefix in p else p.rsplit("/", 1)[-1]
-                rows = first_sheet_rows(content)
-                if not rows:
-                    continue
-                header = rows[0][1]
-                pos = {WORKBOOK_COLUMNS.get((h or "").strip()): i for i, h in enumerate(header)}
-                for num, cells in rows[1:]:
-                    out["file_name"].append(rel)
-                    out["row_num"].append(num)
-                    for n in names:
-                        i = pos.get(n)
-                        out[n].append(cells[i] if i is not None and i < len(cells) else None)
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-
-    return files.mapInArrow(run, schema).withColumn("row_num", F.col("row_num").cast("bigint"))
+    inside = F.substring_index("path", prefix, -1)
+    name = F.when(F.contains("path", F.lit(prefix)), inside).otherwise(F.substring_index("path", "/", -1))
+    return workbook_rows(files.withColumn("file_name", name), keep=["file_name"])

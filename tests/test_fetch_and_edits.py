@@ -34,7 +34,7 @@ def test_retries_transient_failures_with_clamped_waits():
     assert fetch_one("ok", get, sleep=waits.append) == (200, 1, None, "<p>x</p>")
     assert fetch_one("flaky", get, sleep=waits.append) == (200, 3, None, "body")
     assert waits == [4.0, 4.0]
-    assert fetch_one("gone", get, sleep=waits.append) == (404, 1, "HTTP 404", None)
+    assert fetch_one("gone", get, sleep=waits.append) == (404, 3, "HTTP 404", None)
     status, attempts, error, html = fetch_one("down", get, sleep=waits.append)
     assert (status, attempts, html) == (None, 3, None) and error.startswith("TimeoutError")
     assert calls["down"] == 3

@@ -141,3 +141,31 @@ def test_chat_completion_model_sends_json_mode_at_temperature_zero(monkeypatch):
     assert model("PROMPT") == '{"default": {}}'
     assert sent["body"]["temperature"] == 0 and sent["body"]["response_format"] == {"type": "json_object"}
     assert sent["body"]["messages"] == [{"role": "system", "content": "PROMPT"}]
+
+
+def test_repeated_reply_keys_count_once(spark):
+    reply = '{"default": {"weight": "t", "price": "USD"}, "commodities": {"Tin": {"weight": "kg", "price": ""}, "Tin": {"weight": "g", "price": ""}}}'
+    rows = R.validate_replies(spark.createDataFrame([(1, reply)], "remark_id bigint, reply string"))
+    assert rows.first().valid
+    assert [tuple(r) for r in R.commodity_units(rows).collect()] == [(1, "Tin", "g", "USD")]
+
+
+def test_rate_pages_are_told_apart_while_fetching(spark, root):
+    from pricefold.plans.rates import fx_rate_rows
+    from pricefold.sources.tables import Tables
+
+    folder = f"{root}/sf0.1"
+    with_rows = {r.page_id for r in fx_rate_rows(spark, folder).select("page_id").distinct().collect()}
+    pages = Tables(spark, folder).fx_pages.select("page_id", "html").collect()
+    assert {p.page_id for p in pages if FX.page_has_rates(p.html)} == with_rows
+    assert not FX.page_has_rates("<p>no table</p>")
+
+
+def test_rate_load_counts_add_up(spark, root, scratch):
+    from pricefold.plans.rates import fx_pages_to_rates, fx_rate_rows
+
+    folder = f"{root}/sf0.1"
+    written = fx_pages_to_rates(spark, folder, target=scratch).count()
+    counts = {r.outcome: r.rows for r in spark.read.parquet(f"{scratch}/outcome_counts").collect()}
+    assert counts["inserted"] == written and counts["updated"] > 0
+    assert sum(counts.values()) == fx_rate_rows(spark, folder).count()

@@ -57,7 +57,9 @@ def test_sheet_rows_round_trip(spark, root, scratch):
         (r.file_name, r.row_num): tuple(r[f] for f in FIELDS)
         for r in read_workbooks(spark, local).collect()
     }
-    assert got == {k: tuple(v[f] for f in FIELDS) for k, v in distinct.items()}
+    # Empty cells come back as null, and rows of nothing else are left out.
+    expected = {k: tuple(v[f] or None for f in FIELDS) for k, v in distinct.items()}
+    assert got == {k: v for k, v in expected.items() if any(v)}
 
     # Loading the files gives the configs that loading the stored rows gives.
     from pricefold.plans.inputs import load_workbook_files, workbook_product_inputs
@@ -68,3 +70,37 @@ def test_sheet_rows_round_trip(spark, root, scratch):
     from_rows = {tuple(r[k] for k in key) for r in workbook_product_inputs(spark, f"{root}/sf0.01",
                                                                            target=f"{scratch}/b").collect()}
     assert from_files == from_rows and from_rows
+
+
+def test_odd_cells_and_broken_files(tmp_path):
+    """Positions left out, numbers, flags, errors, formulas and blank rows, in a workbook made up for the test."""
+    from pricefold.sources.workbook import input_rows
+
+    path = str(tmp_path / "odd.xlsx")
+    write_xlsx(path, [])
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+
+    def inline(text):
+        return f'<c t="inlineStr"><is><t>{text}</t></is></c>'
+
+    sheet = (
+        f"<worksheet {ns}><sheetData><row>{inline('Current Quantity')}{inline('Extra')}{inline('Product')}{inline('Upload on PR')}</row>"
+        f"<row><c><v>1E3</v></c>{inline('x')}{inline(' Tin ')}<c t='b'><v>1</v></c></row>"
+        f"<row><c/>{inline('only the extra column')}</row>"
+        "<row r='7'><c r='C7' t='str'><f>A1</f><v>Zinc</v></c><c t='e'><v>#N/A</v></c></row>"
+        "<row><c><v>0.50</v></c></row></sheetData></worksheet>"
+    )
+    with zipfile.ZipFile(path) as z:
+        parts = {n: z.read(n) for n in z.namelist()} | {"xl/worksheets/sheet1.xml": sheet.encode()}
+    with zipfile.ZipFile(path, "w") as z:
+        for name, data in parts.items():
+            z.writestr(name, data)
+    with open(path, "rb") as f:
+        data = f.read()
+    got = [(row[0], {c: v for c, v in zip(FIELDS, row[1:]) if v is not None}) for row in input_rows(data)]
+    assert got == [
+        (2, {"product": " Tin ", "current_quantity": "1000", "upload_on_pr": "TRUE"}),
+        (7, {"product": "Zinc"}),
+        (8, {"current_quantity": "0.5"}),
+    ]
+    assert input_rows(data[: len(data) // 2]) == [(0, *[None] * 7)]
