@@ -20,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 MOST_REPEATS = 3
 BLOCK_WORDS = 16
 SHARD_WORDS = 4 << 20
+# Shards of one source, at most; those of a larger source hold more words.
+MOST_SHARDS = 4096
 
 
 def targets(sizes: dict[str | None, int], weigh: Callable[[int], float], most: int = MOST_REPEATS) -> dict[str | None, float]:
@@ -66,8 +68,8 @@ def mix_sources(
     ``weigh`` gives the weight of the i-th source, sources standing in code-point order with null
     last. The mix takes the whole document ``passes`` times and then its first ``rest`` words, never
     more than three times its size. Texts without words have size 0 and are never taken.
-    Repeated rows count each. One row per source and shard of a source reaches the driver:
-    a mix names its sources, and a shard holds millions of words.
+    Repeated rows count each. One row per source and shard of a source reaches the driver, and
+    a source has a bounded number of shards, however large it is.
     """
     spark = docs.sparkSession
     sized = docs.select("doc_id", F.col("source").cast("string"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
@@ -76,7 +78,7 @@ def mix_sources(
     wanted = targets(totals, weigh)
     names = list(wanted)
 
-    shards = {s: max(1, math.ceil(totals[s] / SHARD_WORDS)) for s in names}
+    shards = {s: min(MOST_SHARDS, max(1, math.ceil(totals[s] / SHARD_WORDS))) for s in names}
     plan = spark.createDataFrame([(s, totals[s], wanted[s], shards[s]) for s in names], "source string, source_size long, target double, shards int")
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
     dealt = sized.join(F.broadcast(plan), same(sized, plan)).select("doc_id", sized["source"], "size", "source_size", "target", "shards")
