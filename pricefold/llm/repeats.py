@@ -26,7 +26,7 @@ GRAM = 24
 SHARD_STRETCHES = 4096
 SHARD_BYTES = 1 << 20
 _POSITION_BITS = np.uint64(28)
-STRETCH = "anchor long, content long, doc_id long, place long"
+STRETCH = "anchor long, content long, doc_id long, place long, known boolean"
 
 # A place is a text's checksum, a start in bytes and a number of strings, in one sortable number:
 # rows that repeat an id are told apart by their text, and equal rows count as one document.
@@ -60,8 +60,23 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
+def repeats_in_slice(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which stretches have an equal one with an earlier document or place beside them."""
+    order = np.lexsort((place, doc, content, anchor))
+    head = np.append(True, (anchor[order][1:] != anchor[order][:-1]) | (content[order][1:] != content[order][:-1]))
+    first = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
+    out = np.zeros(len(order), bool)
+    out[order] = (doc[order] != doc[first]) | (place[order] != place[first])
+    return out
+
+
 def stretches(docs: DataFrame) -> DataFrame:
-    """Every document as stretches: runs of strings that share their anchor."""
+    """Every document as stretches: runs of strings that share their anchor.
+
+    A stretch that occurs earlier in the same slice of texts is ``known`` to repeat. It needs no
+    company, so it gets an anchor of its own: a passage that fills the corpus then sends one
+    stretch a slice, not one a document, to the task that owns its anchor.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in byte_slices(batches):
@@ -89,8 +104,11 @@ def stretches(docs: DataFrame) -> DataFrame:
             content = mix(block.hashes(start, end + WIDTH - 1) + (lead[start] - start).astype(np.uint64))
             anchor = grams[lead[start]]
             ids, check = part.column("doc_id").to_numpy(), part.column("check").to_numpy()
-            place = place_of(check[owner], start - block.offsets[owner], end - start)
-            yield pa.record_batch([pa.array(x.astype(np.int64)) for x in (anchor, content, ids[owner], place)], names=["anchor", "content", "doc_id", "place"])
+            place, doc = place_of(check[owner], start - block.offsets[owner], end - start), ids[owner]
+            known = repeats_in_slice(anchor, content, doc, place)
+            anchor = np.where(known, mix(place.astype(np.uint64) ^ mix(doc.astype(np.uint64))), anchor)
+            columns = [pa.array(x.astype(np.int64)) for x in (anchor, content, doc, place)]
+            yield pa.record_batch([*columns, pa.array(known)], names=["anchor", "content", "doc_id", "place", "known"])
 
     return docs.select("doc_id", "text", "check").mapInArrow(cut, STRETCH)
 
@@ -203,7 +221,7 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     same = Window.partitionBy("anchor", "content").orderBy("doc_id", "place")
     rows = stretches(docs).repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "place")
-    rows = rows.withColumn("again", (F.first("doc_id").over(same) != F.col("doc_id")) | (F.first("place").over(same) != F.col("place")))
+    rows = rows.withColumn("again", F.col("known") | (F.first("doc_id").over(same) != F.col("doc_id")) | (F.first("place").over(same) != F.col("place")))
     rows = rows.withColumn("number", F.row_number().over(same))
     new = F.when(~F.col("again") & (F.col("number") == 1), 1).otherwise(0)
     rows = rows.withColumn("kinds", F.sum(new).over(Window.partitionBy("anchor")))
