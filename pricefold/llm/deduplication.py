@@ -3,7 +3,8 @@
 Documents with the same shingles form one class. In each of several independent trees, a class
 follows the path of its own minimal tokens; a crowded node branches by one more token until its
 groups are small. Small nodes are compared exhaustively by sketches, and the links found are
-confirmed on the full shingle sets. Components of confirmed links are the duplicate groups.
+confirmed on the full shingle sets, the strongest first; the others matter only where these
+leave their classes apart. Components of confirmed links are the duplicate groups.
 """
 
 from __future__ import annotations
@@ -142,29 +143,35 @@ def small_nodes(classes: DataFrame) -> DataFrame:
     return out
 
 
-def strongest_links(alike: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Pairs that keep alike members connected, the most alike first; each forest uses new pairs."""
+def top(above: list[int] | dict[int, int], x: int) -> int:
+    """The member that stands for x's group; ``above`` leads there."""
+    while above[x] != x:
+        x = above[x] = above[above[x]]
+    return x
+
+
+def strongest_links(alike: np.ndarray, least: float) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Pairs that keep alike members connected, the most alike first, and the alike pairs left over.
+
+    Each forest uses new pairs. Few pairs are all taken.
+    """
     a, b = np.nonzero(np.triu(alike >= least, 1))
     order = np.argsort(-alike[a, b], kind="stable")
     left = list(zip(a[order].tolist(), b[order].tolist()))
     if len(left) <= 2 * len(alike):
-        return left
+        return left, []
     out: list[tuple[int, int]] = []
     for _ in range(FORESTS):
-        root, rest = list(range(len(alike))), []
+        above, rest = list(range(len(alike))), []
         for i, j in left:
-            x, y = i, j
-            while root[x] != x:
-                x = root[x] = root[root[x]]
-            while root[y] != y:
-                y = root[y] = root[root[y]]
+            x, y = top(above, i), top(above, j)
             if x == y:
                 rest.append((i, j))
             else:
-                root[x] = y
+                above[x] = y
                 out.append((i, j))
         left = rest
-    return out
+    return out, left
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -185,37 +192,78 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
+def node_borders(node: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of every node with more than one class."""
+    borders = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1], [True]])).tolist()
+    return [(a, b) for a, b in zip(borders, borders[1:]) if b - a > 1]
+
+
 def candidate_links(nodes: DataFrame, least: float) -> DataFrame:
-    """Pairs of classes in a common node whose sketches agree well enough, each once."""
+    """Pairs of classes in a common node whose sketches agree well enough.
+
+    A node with many such pairs gives its strongest ones as rows. The others follow as one row
+    a class, with ``b`` null and a bit in ``others`` for each class of the node, in order of id.
+    """
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "node"):
             node, ids, docs, n = (batch.column(x).to_numpy() for x in ("node", "set_id", "first_doc", "n"))
-            borders = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1], [True]]))
-            out = []
-            for k in np.flatnonzero(np.diff(borders) > 1):
-                a, b = int(borders[k]), int(borders[k + 1])
+            rows: list[tuple] = []
+            for a, b in node_borders(node):
                 sketch = np.frombuffer(b"".join(batch.column("sketch").slice(a, b - a).to_pylist()), np.uint8).reshape(b - a, -1)
                 alike = (sketch[:, None] == sketch[None]).mean(axis=2)
                 size = n[a:b].astype(float)
                 alike[np.minimum(size[:, None], size) < (least + SKETCH_MARGIN) * np.maximum(size[:, None], size)] = 0
-                out += [(a + i, a + j) for i, j in strongest_links(alike, least)]
-            if out:
-                i, j = np.array(out).T
-                i, j = np.where(ids[i] < ids[j], i, j), np.where(ids[i] < ids[j], j, i)
-                columns = [node[i], ids[i], ids[j], docs[i], docs[j]]
-                yield pa.record_batch([pa.array(x) for x in columns], names=["node", "a", "b", "a_doc", "b_doc"])
-
-    rows = nodes.repartition("node").sortWithinPartitions("node")
-    links = rows.mapInArrow(compared, "node long, a long, b long, a_doc long, b_doc long").filter("a <> b")
-    return links.groupBy("a", "b").agg(F.min("node").alias("node"), F.first("a_doc").alias("a_doc"), F.first("b_doc").alias("b_doc"))
-
-
-def confirmed(links: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The links whose full shingle sets are similar enough; sets travel once to each node that needs them."""
-    end = lambda side: F.struct(F.col(side).alias("set_id"), F.col(f"{side}_doc").alias("doc_id"))
-    ends = links.select("node", F.explode(F.array(end("a"), end("b"))).alias("end"))
-    wanted = ends.groupBy("end.doc_id", "end.set_id").agg(F.collect_set("node").alias("nodes"))
+                links, left = strongest_links(alike, least)
+                rows += [(node[a], ids[a + i], ids[a + j], docs[a + i], docs[a + j], None) for i, j in links]
+                if left:
+                    open_ = np.zeros(alike.shape, bool)
+                    open_[tuple(np.array(left).T)] = True
+                    rows += [(node[a], ids[a + i], None, docs[a + i], None, bits.tobytes()) for i, bits in enumerate(np.packbits(open_, axis=1))]
+            if rows:
+                kinds = [*[pa.int64()] * 5, pa.binary()]
+                yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=["node", "a", "b", "a_doc", "b_doc", "others"])
+
+    rows = nodes.repartition("node").sortWithinPartitions("node", "set_id")
+    return rows.mapInArrow(compared, "node long, a long, b long, a_doc long, b_doc long, others binary")
+
+
+def strong_members(links: DataFrame) -> DataFrame:
+    """The strongest pairs, each once, as classes of a node with the classes to compare them with."""
+    pairs = links.filter("b is not null").groupBy("a", "b")
+    pairs = pairs.agg(F.min("node").alias("node"), F.first("a_doc").alias("a_doc"), F.first("b_doc").alias("b_doc"))
+    end = lambda side, others: F.struct(F.col(side).alias("set_id"), F.col(f"{side}_doc").alias("doc_id"), others.alias("others"))
+    both = F.array(end("a", F.array("b")), end("b", F.array().cast("array<long>")))
+    return pairs.select("node", F.inline(both))
+
+
+def members_apart(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """Left-over pairs whose classes are still in different groups, in the form of ``strong_members``."""
+
+    def still_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "node"):
+            node, ids, docs, root = (batch.column(x).to_numpy() for x in ("node", "set_id", "doc_id", "root"))
+            rows: list[tuple] = []
+            for a, b in node_borders(node):
+                bits = np.frombuffer(b"".join(batch.column("others").slice(a, b - a).to_pylist()), np.uint8).reshape(b - a, -1)
+                apart = np.unpackbits(bits, axis=1, count=b - a).astype(bool) & (root[a:b, None] != root[a:b])
+                rows += [(node[a], ids[a + i], docs[a + i], ids[a:b][apart[i]]) for i in np.flatnonzero(apart.any(axis=0) | apart.any(axis=1))]
+            if rows:
+                kinds = [*[pa.int64()] * 3, pa.list_(pa.int64())]
+                yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=["node", "set_id", "doc_id", "others"])
+
+    rows = links.filter("b is null").select("node", F.col("a").alias("set_id"), F.col("a_doc").alias("doc_id"), "others")
+    rows = rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    rows = rows.select("node", "set_id", "doc_id", "others", "root").repartition("node").sortWithinPartitions("node", "set_id")
+    return rows.mapInArrow(still_apart, "node long, set_id long, doc_id long, others array<long>")
+
+
+def confirmed(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links whose full shingle sets are similar enough; sets travel once to each node that needs them.
+
+    Pairs that confirmed links of their node connect already are not compared again.
+    """
+    wanted = members.groupBy("doc_id", "set_id").agg(F.collect_set("node").alias("nodes"))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.col("text").cast("string"))
     texts = texts.join(wanted.hint("merge"), "doc_id")  # grows with the corpus, so never broadcast
 
@@ -227,29 +275,43 @@ def confirmed(links: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                     rows += [(node, wanted_id, own.tobytes()) for node in nodes]
             if rows:
                 node, ids, sets = zip(*rows)
-                yield pa.record_batch([pa.array(node), pa.array(ids), pa.nulls(len(ids), pa.int64()), pa.array(sets, pa.binary())], names=["node", "a", "b", "hashes"])
+                yield pa.record_batch([pa.array(node), pa.array(ids), pa.array(sets, pa.binary())], names=["node", "set_id", "hashes"])
 
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, sets = None, {}
+        at, sets, above = None, {}, {}
         for batch in batches:
             kept = []
-            for node, a, b, hashes in zip(*(batch.column(x).to_pylist() for x in ("node", "a", "b", "hashes"))):
+            for node, a, hashes, others in zip(*(batch.column(x).to_pylist() for x in ("node", "set_id", "hashes", "others"))):
                 if node != at:
-                    at, sets = node, {}
-                if b is None:
-                    sets[a] = np.frombuffer(hashes, np.uint64)
+                    at, sets, above = node, {}, {}
+                if hashes is not None:
+                    sets[a], above[a] = np.frombuffer(hashes, np.uint64), a
                     continue
-                both = np.concatenate([sets[a], sets[b]])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                if 100 * shared >= percent * (len(both) - shared):
-                    kept.append((a, b))
+                for b in others:
+                    if top(above, a) == top(above, b):
+                        continue
+                    both = np.concatenate([sets[a], sets[b]])
+                    both.sort()
+                    shared = int((both[1:] == both[:-1]).sum())
+                    if 100 * shared >= percent * (len(both) - shared):
+                        above[top(above, a)] = top(above, b)
+                        kept.append((a, b))
             if kept:
                 yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*kept)], names=["a", "b"])
 
-    sets = texts.select("text", "set_id", "nodes").mapInArrow(filled, "node long, a long, b long, hashes binary")
-    rows = sets.union(links.select("node", "a", "b", F.lit(None).cast("binary")))
-    return rows.repartition("node").sortWithinPartitions("node", F.col("b").asc_nulls_first()).mapInArrow(checked, "a long, b long")
+    sets = texts.select("text", "set_id", "nodes").mapInArrow(filled, "node long, set_id long, hashes binary")
+    rows = sets.withColumn("others", F.lit(None).cast("array<long>"))
+    rows = rows.union(members.filter("size(others) > 0").select("node", "set_id", F.lit(None).cast("binary"), "others"))
+    return rows.repartition("node").sortWithinPartitions("node", F.col("hashes").isNull()).mapInArrow(checked, "a long, b long")
+
+
+def linked_classes(links: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Components of all candidate links that hold: first the strongest, then what they left apart."""
+    roots = components(confirmed(strong_members(links), docs, size, percent))
+    apart = write_new(members_apart(links, roots), new_table_path(docs.sparkSession, "links_apart"))
+    if apart.isEmpty():
+        return roots
+    return components(confirmed(apart, docs, size, percent).union(roots.select("node", "root")))
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -266,7 +328,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
     classes = full.groupBy("set_id").agg(F.min(own).alias("first_doc"), F.first("n").alias("n"), F.first("tokens").alias("tokens"))
     classes = write_new(classes, new_table_path(spark, "shingle_classes"))
     links = write_new(candidate_links(small_nodes(classes), percent / 100 - SKETCH_MARGIN), new_table_path(spark, "candidate_links"))
-    roots = components(confirmed(links, docs, size, percent))
+    roots = linked_classes(links, docs, size, percent)
     rooted = classes.select("set_id", "first_doc").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
     group = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
