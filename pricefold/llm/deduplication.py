@@ -306,12 +306,23 @@ def confirmed(members: DataFrame, docs: DataFrame, size: int, percent: int) -> D
 
 
 def linked_classes(links: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Components of all candidate links that hold: first the strongest, then what they left apart."""
+    """Components of all candidate links that hold: first the strongest, then what they left apart.
+
+    Links found in the second step are few; they join whole components, by their roots.
+    """
+    spark = docs.sparkSession
     roots = components(confirmed(strong_members(links), docs, size, percent))
-    apart = write_new(members_apart(links, roots), new_table_path(docs.sparkSession, "links_apart"))
+    apart = write_new(members_apart(links, roots), new_table_path(spark, "links_apart"))
     if apart.isEmpty():
         return roots
-    return components(confirmed(apart, docs, size, percent).union(roots.select("node", "root")))
+    late = write_new(confirmed(apart, docs, size, percent), new_table_path(spark, "late_links"))
+    if late.isEmpty():
+        return roots
+    for side in ("a", "b"):
+        late = late.join(roots.toDF(side, "root"), side, "left").withColumn(side, F.coalesce("root", side)).drop("root")
+    joined = components(late)
+    moved = roots.join(joined.toDF("root", "new"), "root", "left").select("node", F.coalesce("new", "root").alias("root"))
+    return moved.union(joined.select("node", "root"))
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
