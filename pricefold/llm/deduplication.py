@@ -5,10 +5,15 @@ follows the path of its own minimal tokens; a crowded node branches by one more
 groups are small. Small nodes are compared exhaustively by sketches, and the links found are
 confirmed on the full shingle sets, the strongest first; the others matter only where these
 leave their classes apart. Components of confirmed links are the duplicate groups.
+
+Classes whose paths stay crowded could miss each other in all these trees, as documents made from
+one template do. They go through further trees, with larger nodes compared on full sets, until
+a pair at the limit is expected to have met with a stated chance.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +36,12 @@ NODE_SIZE = 64
 # Sketches of sets at the limit differ by chance; links this much below it are still looked at.
 SKETCH_MARGIN = 0.1
 FORESTS = 2
+# Least chance that two classes just similar enough meet in some tree.
+RECALL = 0.99
+# Further trees for crowded classes at first; each round doubles them.
+CROWD_TREES = 4
+# Classes outside a node's largest group that are still compared without branching.
+CROWD_SIZE = 1024
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**31, TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -88,42 +99,64 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(signed, "doc_id long, set_id long, n long, tokens binary")
 
 
-def paths(classes: DataFrame, level: int) -> DataFrame:
+def sure_levels(limit: float, trees: int) -> int:
+    """Levels at which so many trees bring a pair at the limit together with the chance ``RECALL``.
+
+    Trees draw from the same tokens, so the chance is taken over how many of these the pair shares.
+    """
+    shares = [math.comb(TOKENS, k) * limit**k * (1 - limit) ** (TOKENS - k) for k in range(TOKENS + 1)]
+    missed = [sum(p * (1 - math.comb(k, d) / math.comb(TOKENS, d)) ** trees for k, p in enumerate(shares)) for d in DEPTHS]
+    return sum(x <= 1 - RECALL for x in missed)
+
+
+def tree_tokens(tree: int) -> np.ndarray:
+    """Which tokens a tree's paths choose: the first trees share none, later ones draw anew from all."""
+    if tree < TREES:
+        return np.arange(tree * DEPTHS[-1], (tree + 1) * DEPTHS[-1])
+    return np.random.default_rng(tree).permutation(TOKENS)[: DEPTHS[-1]]
+
+
+def paths(classes: DataFrame, level: int, trees: range = range(TREES)) -> DataFrame:
     """Each class's node in every tree at one level, the node above it, and a one-byte-a-token sketch."""
+    chosen = np.stack([tree_tokens(t) for t in trees])
+    carried = [x for x in classes.columns if x != "tokens"]
 
     def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(-1, TREES, DEPTHS[-1])
-            node = np.broadcast_to(np.arange(1, TREES + 1, dtype=np.uint64), tokens.shape[:2])
+            drawn = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS)
+            tokens = drawn[:, chosen]
+            node = np.broadcast_to(np.array(trees, np.uint64) + np.uint64(1), tokens.shape[:2])
             above = node
             for depth in range(DEPTHS[level]):
                 if level and depth == DEPTHS[level - 1]:
                     above = node
                 node = mix(node * np.uint64(0x9E3779B97F4A7C15) + tokens[:, :, depth])
-            bytes_ = ((tokens.reshape(len(tokens), -1) * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
+            bytes_ = ((drawn * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
             sketch = pa.array([x.tobytes() for x in bytes_], pa.binary())
-            which = pa.array(np.repeat(np.arange(len(tokens)), TREES))
+            which = pa.array(np.repeat(np.arange(len(tokens)), len(trees)))
             columns = [pa.array(x.reshape(-1).astype(np.int64)) for x in (above, node)]
-            columns += [batch.column(x).take(which) for x in ("set_id", "first_doc", "n")] + [sketch.take(which)]
-            yield pa.record_batch(columns, names=["above", "node", "set_id", "first_doc", "n", "sketch"])
+            columns += [batch.column(x).take(which) for x in carried] + [sketch.take(which)]
+            yield pa.record_batch(columns, names=["above", "node", *carried, "sketch"])
 
-    return classes.mapInArrow(walked, "above long, node long, set_id long, first_doc long, n long, sketch binary")
+    return classes.mapInArrow(walked, f"above long, node long, {', '.join(f'{x} long' for x in carried)}, sketch binary")
 
 
-def small_nodes(classes: DataFrame) -> DataFrame:
-    """All classes in nodes of bounded size, one node a tree.
+def small_nodes(classes: DataFrame, limit: float) -> tuple[DataFrame, DataFrame | None]:
+    """All classes in nodes of bounded size, one node a tree, and the ids of those that branched too often.
 
     What is still crowded at the last level shares all its tokens; it is dealt into small groups
-    by chance, differently in every tree.
+    by chance, differently in every tree. That connects near copies; other pairs of classes
+    that branched so often may not have met, and ``crowd_cells`` brings them together.
     """
-    spark, parts, crowded = classes.sparkSession, [], None
+    spark, parts, crowded, often, sure = classes.sparkSession, [], None, None, sure_levels(limit, TREES)
     for level in range(len(DEPTHS)):
         rows = paths(classes, level)
         if crowded is not None:
             rows = rows.join(crowded.select(F.col("node").alias("above")), "above", "left_semi")
             rows = write_new(rows, new_table_path(spark, "branched_nodes"))
+            often = rows.select("set_id").distinct() if level == sure else often
         counts = rows.groupBy("node").agg(F.count("*").alias("held")).filter(F.col("held") > NODE_SIZE)
         crowded = write_new(counts, new_table_path(spark, "crowded_nodes"))
         done = crowded.isEmpty()
@@ -140,6 +173,65 @@ def small_nodes(classes: DataFrame) -> DataFrame:
     out = parts[0].select(columns)
     for part in parts[1:]:
         out = out.union(part.select(columns))
+    return out, often
+
+
+def cells(rows: DataFrame) -> DataFrame:
+    """Rows of nodes to compare, dealt to cells of bounded size where all pairs of different groups meet.
+
+    The node's largest group is dealt over parts, and so are the classes outside it; each part of
+    these meets every other part and every part of the group.
+    """
+    part = lambda n: F.ceil(F.col(n) / (CROWD_SIZE // 2))
+    rows = rows.withColumn("outside", F.col("root") != F.col("largest")).withColumn("outer", part("others")).withColumn("inner", part("most"))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("set_id"), F.when(F.col("outside"), F.col("outer")).otherwise(F.col("inner"))))
+    each = lambda n, f: F.transform(F.sequence(F.lit(0).cast("long"), F.col(n) - 1), f)
+    inner = each("inner", lambda q: F.xxhash64("node", "part", q, F.lit(0)))
+    outer = each("outer", lambda p: F.xxhash64("node", F.least("part", p), F.greatest("part", p), F.lit(1)))
+    home = each("outer", lambda p: F.xxhash64("node", p, "part", F.lit(0)))
+    many = F.when(F.col("outside"), F.concat(inner, outer)).otherwise(home)
+    found = F.when(F.col("others") + F.col("most") <= CROWD_SIZE, F.array("node")).otherwise(many)
+    return rows.select("set_id", F.col("first_doc").alias("doc_id"), F.explode(found).alias("node"))
+
+
+def crowd_cells(crowd: DataFrame, limit: float) -> DataFrame:
+    """Cells in which crowded classes of different groups meet: ``set_id``, ``doc_id`` and ``node``.
+
+    ``crowd`` has ``set_id``, ``first_doc``, ``root`` and ``tokens``. A node branches while many of its
+    classes lie outside its largest group; at the last level it is compared whole. Classes
+    that branch too often for the trees so far go on to the next round.
+    """
+    spark, parts, first, more = crowd.sparkSession, [], TREES, CROWD_TREES
+    branched: list[list[DataFrame]] = [[] for _ in DEPTHS]
+    open_ = crowd
+    while True:
+        crowded = None
+        for level in range(len(DEPTHS)):
+            rows = paths(open_, level, range(first, first + more)).drop("sketch")
+            if crowded is not None:
+                rows = rows.join(crowded.select(F.col("node").alias("above")), "above", "left_semi")
+            rows = write_new(rows, new_table_path(spark, "crowd_nodes"))
+            if crowded is not None:
+                branched[level].append(rows.select("set_id"))
+            groups = rows.groupBy("node", "root").agg(F.count("*").alias("held"))
+            nodes = groups.groupBy("node").agg(F.sum("held").alias("held"), F.max(F.struct("held", "root")).alias("top"))
+            nodes = nodes.select("node", F.col("top.root").alias("largest"), F.col("top.held").alias("most"), (F.col("held") - F.col("top.held")).alias("others"))
+            nodes = write_new(nodes.filter("others > 0"), new_table_path(spark, "crowd_sizes"))
+            crowded = nodes.filter(F.col("others") > (CROWD_SIZE if level < len(DEPTHS) - 1 else 2**62))
+            parts.append(cells(rows.join(nodes.join(crowded, "node", "left_anti"), "node")))
+            if crowded.isEmpty():
+                break
+        first, more = first + more, 2 * more
+        sure = sure_levels(limit, first - TREES)
+        if not any(branched[sure:]):
+            break
+        often = branched[sure][0]
+        for other in branched[sure][1:]:
+            often = often.union(other)
+        open_ = write_new(crowd.join(often.distinct(), "set_id", "left_semi"), new_table_path(spark, "crowded_classes"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.union(part)
     return out
 
 
@@ -258,11 +350,8 @@ def members_apart(links: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.mapInArrow(still_apart, "node long, set_id long, doc_id long, others array<long>")
 
 
-def confirmed(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links whose full shingle sets are similar enough; sets travel once to each node that needs them.
-
-    Pairs that confirmed links of their node connect already are not compared again.
-    """
+def class_sets(members: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The full shingle sets of classes, once for each node that needs them."""
     wanted = members.groupBy("doc_id", "set_id").agg(F.collect_set("node").alias("nodes"))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.col("text").cast("string"))
     texts = texts.join(wanted.hint("merge"), "doc_id")  # grows with the corpus, so never broadcast
@@ -277,6 +366,15 @@ def confirmed(members: DataFrame, docs: DataFrame, size: int, percent: int) -> D
                 node, ids, sets = zip(*rows)
                 yield pa.record_batch([pa.array(node), pa.array(ids), pa.array(sets, pa.binary())], names=["node", "set_id", "hashes"])
 
+    return texts.select("text", "set_id", "nodes").mapInArrow(filled, "node long, set_id long, hashes binary")
+
+
+def confirmed(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links whose full shingle sets are similar enough; sets travel once to each node that needs them.
+
+    Pairs that confirmed links of their node connect already are not compared again.
+    """
+
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, sets, above = None, {}, {}
         for batch in batches:
@@ -299,16 +397,72 @@ def confirmed(members: DataFrame, docs: DataFrame, size: int, percent: int) -> D
             if kept:
                 yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*kept)], names=["a", "b"])
 
-    sets = texts.select("text", "set_id", "nodes").mapInArrow(filled, "node long, set_id long, hashes binary")
-    rows = sets.withColumn("others", F.lit(None).cast("array<long>"))
+    rows = class_sets(members, docs, size).withColumn("others", F.lit(None).cast("array<long>"))
     rows = rows.union(members.filter("size(others) > 0").select("node", "set_id", F.lit(None).cast("binary"), "others"))
     return rows.repartition("node").sortWithinPartitions("node", F.col("hashes").isNull()).mapInArrow(checked, "a long, b long")
 
 
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets have in common."""
+    hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    order = np.argsort(hashes, kind="stable")
+    hashes, owner = hashes[order], owner[order]
+    column = np.cumsum(np.append(False, hashes[1:] != hashes[:-1]))
+    often = np.bincount(column) > 1
+    owner, column = owner[often[column]], (np.cumsum(often) - 1)[column[often[column]]]
+    out = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(often.sum()), 4096):
+        a, b = np.searchsorted(column, [start, start + 4096])
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[a:b], column[a:b] - start] = 1
+        out += held @ held.T
+    return out.astype(np.int64)
+
+
+def groups_within(alike: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The first member of every group that alike pairs connect, and the others."""
+    left = alike.sum(axis=0) > 1
+    while left.any():
+        first = int(left.argmax())
+        group = new = np.arange(len(alike)) == first
+        while new.any():
+            new = alike[new].any(axis=0) & ~group
+            group = group | new
+        left &= ~group
+        yield first, np.flatnonzero(group)[1:]
+
+
+def crowd_links(cells: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Classes that similar pairs within a cell connect, each with the first of its group there."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "node"):
+            ids, found = batch.column("set_id").to_numpy(), []
+            for a, b in node_borders(batch.column("node").to_numpy()):
+                sets = [np.frombuffer(x, np.uint64) for x in batch.column("hashes").slice(a, b - a).to_pylist()]
+                n, shared = np.array([len(x) for x in sets]), shared_shingles(sets)
+                for first, others in groups_within(100 * shared >= percent * (n[:, None] + n - shared)):
+                    found += [(ids[a + first], x) for x in ids[a:b][others]]
+            if found:
+                yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*found)], names=["a", "b"])
+
+    rows = class_sets(cells, docs, size).repartition("node").sortWithinPartitions("node", "set_id")
+    return rows.mapInArrow(compared, "a long, b long")
+
+
+def joined_groups(roots: DataFrame, late: DataFrame) -> DataFrame:
+    """The groups of ``roots`` after further links, which join whole components by their roots."""
+    for side in ("a", "b"):
+        late = late.join(roots.toDF(side, "root"), side, "left").withColumn(side, F.coalesce("root", side)).drop("root")
+    joined = components(late)
+    moved = roots.join(joined.toDF("root", "new"), "root", "left").select("node", F.coalesce("new", "root").alias("root"))
+    return moved.union(joined.select("node", "root"))
+
+
 def linked_classes(links: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Components of all candidate links that hold: first the strongest, then what they left apart.
 
-    Links found in the second step are few; they join whole components, by their roots.
+    Links found in the second step are few.
     """
     spark = docs.sparkSession
     roots = components(confirmed(strong_members(links), docs, size, percent))
@@ -316,13 +470,7 @@ def linked_classes(links: DataFrame, docs: DataFrame, size: int, percent: int) -
     if apart.isEmpty():
         return roots
     late = write_new(confirmed(apart, docs, size, percent), new_table_path(spark, "late_links"))
-    if late.isEmpty():
-        return roots
-    for side in ("a", "b"):
-        late = late.join(roots.toDF(side, "root"), side, "left").withColumn(side, F.coalesce("root", side)).drop("root")
-    joined = components(late)
-    moved = roots.join(joined.toDF("root", "new"), "root", "left").select("node", F.coalesce("new", "root").alias("root"))
-    return moved.union(joined.select("node", "root"))
+    return roots if late.isEmpty() else joined_groups(roots, late)
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -338,8 +486,14 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
     full = signed.filter("n > 0")
     classes = full.groupBy("set_id").agg(F.min(own).alias("first_doc"), F.first("n").alias("n"), F.first("tokens").alias("tokens"))
     classes = write_new(classes, new_table_path(spark, "shingle_classes"))
-    links = write_new(candidate_links(small_nodes(classes), percent / 100 - SKETCH_MARGIN), new_table_path(spark, "candidate_links"))
+    nodes, often = small_nodes(classes, percent / 100)
+    links = write_new(candidate_links(nodes, percent / 100 - SKETCH_MARGIN), new_table_path(spark, "candidate_links"))
     roots = linked_classes(links, docs, size, percent)
+    if often is not None:
+        crowd = classes.join(often, "set_id", "left_semi").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        crowd = write_new(crowd.select("set_id", "first_doc", F.coalesce("root", "set_id").alias("root"), "tokens"), new_table_path(spark, "crowded_classes"))
+        late = crowd_links(crowd_cells(crowd, percent / 100), docs, size, percent)
+        roots = joined_groups(roots, write_new(late, new_table_path(spark, "crowd_links")))
     rooted = classes.select("set_id", "first_doc").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
     group = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
