@@ -34,7 +34,7 @@ DEPTHS = (1, 2, 3, 5, 8, 12, 16)
 TOKENS = TREES * DEPTHS[-1]
 NODE_SIZE = 64
 # Sketches of sets at the limit differ by chance; links this much below it are still looked at.
-SKETCH_MARGIN = 0.1
+SKETCH_MARGIN = 0.15
 FORESTS = 2
 # Least chance that two classes just similar enough meet in some tree.
 RECALL = 0.99
