@@ -3,6 +3,8 @@
 Each stage reads what the one before it kept, written as Parquet under the shared folder:
 low-quality documents go, one document of each near-duplicate group stays, personal data is
 masked, sources are mixed to their target weights, and the result is packed into windows.
+Every row is a document of its own, also one without an id or with another's id: the first stage
+numbers the rows, and the others go by that number.
 """
 
 from __future__ import annotations
@@ -20,26 +22,34 @@ from pricefold.sources.store import write_new
 
 # A near-duplicate shares at least this percentage of its runs of five words.
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
+ROW = "row_id"
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The documents with their row number for an id."""
+    return docs.drop("doc_id").withColumnRenamed(ROW, "doc_id")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    verdicts = judge(docs, fit_on_labels(docs, spark.read.parquet(f"{folder}/labels.parquet")))
-    good = verdicts.filter("kept").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    """Number the rows and drop documents that the quality rules reject."""
+    model = fit_on_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    rows = write_new(docs.withColumn(ROW, F.monotonically_increasing_id()), new_table_path(spark, "numbered_documents"))
+    good = judge(by_row(rows), model).filter("kept").select(F.col("doc_id").alias(ROW))
+    return rows.join(good, ROW, "left_semi").select(rows.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest id."""
-    groups = near_duplicates(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of each group of near duplicates keep the document with the smallest id; those without one come last."""
+    groups = near_duplicates(by_row(docs), SHINGLE_WORDS, SIMILAR_PERCENT).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind."""
-    found = personal_data(docs).filter("size(spans) > 0").select("doc_id", F.col("spans").alias("_spans"))
-    rows = docs.join(found, "doc_id", "left")
+    found = personal_data(by_row(docs)).filter("size(spans) > 0").select(F.col("doc_id").alias(ROW), F.col("spans").alias("_spans"))
+    rows = docs.join(found, ROW, "left")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("_spans")))
     rows = rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
     return rows.select(docs.columns)
@@ -47,7 +57,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents so that the sources reach their target weights."""
-    return mixed_documents(docs, mix_sources(docs))
+    return mixed_documents(docs, mix_sources(docs, key=ROW), key=ROW)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -61,7 +61,7 @@ def apportion(claims: list[float], seats: int) -> list[int]:
 
 
 def mix_sources(
-    docs: DataFrame, weigh: Callable[[int], float] = lambda i: 1 + i % 3, seed: int = 1, block_words: int = BLOCK_WORDS
+    docs: DataFrame, weigh: Callable[[int], float] = lambda i: 1 + i % 3, seed: int = 1, block_words: int = BLOCK_WORDS, key: str = "doc_id"
 ) -> DataFrame:
     """Per document: how many of its words the mix takes, and which.
 
@@ -69,10 +69,10 @@ def mix_sources(
     last. The mix takes the whole document ``passes`` times and then its first ``rest`` words, never
     more than three times its size. Texts without words have size 0 and are never taken.
     Repeated rows count each. One row per source and shard of a source reaches the driver, and
-    a source has a bounded number of shards, however large it is.
+    a source has a bounded number of shards, however large it is. The column ``key`` is kept too.
     """
-    spark = docs.sparkSession
-    sized = docs.select("doc_id", F.col("source").cast("string"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    spark, ids = docs.sparkSession, list(dict.fromkeys(["doc_id", key]))
+    sized = docs.select(*ids, F.col("source").cast("string"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     sized = write_new(sized, new_table_path(spark, "document_sizes"))
     totals = {r.source: r.size for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     wanted = targets(totals, weigh)
@@ -81,7 +81,7 @@ def mix_sources(
     shards = {s: min(MOST_SHARDS, max(1, math.ceil(totals[s] / SHARD_WORDS))) for s in names}
     plan = spark.createDataFrame([(s, totals[s], wanted[s], shards[s]) for s in names], "source string, source_size long, target double, shards int")
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
-    dealt = sized.join(F.broadcast(plan), same(sized, plan)).select("doc_id", sized["source"], "size", "source_size", "target", "shards")
+    dealt = sized.join(F.broadcast(plan), same(sized, plan)).select(*ids, sized["source"], "size", "source_size", "target", "shards")
     order = F.xxhash64(F.lit(seed), "doc_id", "source", "size")
     dealt = dealt.withColumn("order", order).withColumn("shard", F.pmod(F.xxhash64("order"), "shards"))
 
@@ -96,12 +96,12 @@ def mix_sources(
             quotas.append((source, shard, size, min(given * block_words, MOST_REPEATS * size)))
     quota = spark.createDataFrame(quotas, "source string, shard long, shard_size long, quota long")
 
-    before = Window.partitionBy("source", "shard").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("source", "shard").orderBy("order", *ids, "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = dealt.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
     rows = placed.join(F.broadcast(quota), same(placed, quota) & (placed["shard"] == quota["shard"]))
     passes = F.when(F.col("shard_size") > 0, F.expr("quota div shard_size")).otherwise(0)
     rest = F.when(F.col("shard_size") > 0, F.greatest(F.lit(0), F.least("size", F.expr("quota % shard_size") - F.col("before")))).otherwise(0)
-    rows = rows.select("doc_id", placed["source"], "size", "source_size", "target", passes.alias("passes"), rest.cast("long").alias("rest"))
+    rows = rows.select(*ids, placed["source"], "size", "source_size", "target", passes.alias("passes"), rest.cast("long").alias("rest"))
     return rows.withColumn("taken", F.col("passes") * F.col("size") + F.col("rest"))
 
 
@@ -110,13 +110,13 @@ def first_words(text: Column, n: Column) -> Column:
     return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), F.lit(1), n.cast("int")), "")
 
 
-def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of the mix: documents as often as taken, the last time cut to the words taken.
 
-    ``doc_id`` must tell documents apart.
+    ``key`` must tell documents apart and be in both tables.
     """
-    taken = mix.filter("taken > 0").select("doc_id", F.col("size").alias("_size"), F.col("passes").alias("_passes"), F.col("rest").alias("_rest"))
-    rows = docs.join(taken, "doc_id")
+    taken = mix.filter("taken > 0").select(key, F.col("size").alias("_size"), F.col("passes").alias("_passes"), F.col("rest").alias("_rest"))
+    rows = docs.join(taken, key)
     copies = F.col("_passes") + F.when(F.col("_rest") > 0, 1).otherwise(0)
     rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
     cut = (F.col("_copy") > F.col("_passes")) & (F.col("_rest") < F.col("_size"))
