@@ -153,7 +153,13 @@ def rate_pages(spark: SparkSession, currencies: DataFrame, transport, base_url:
     period, so a rerun gives the same ids) plus the fetch status, attempts and error.
     """
     reqs = rate_request_urls(fx_requests(currencies, as_of(spark)), base_url).drop("params")
-    fetched = fetch_pages(reqs, transport, partitions=partitions, min_wait=min_wait, max_wait=max_wait,
+    return requested_rate_pages(reqs, transport, target, partitions, min_wait, max_wait, wait)
+
+
+def requested_rate_pages(reqs: DataFrame, transport, target: str, partitions: int | None = None, min_wait: float = 4.0,
+                         max_wait: float = 10.0, wait: bool = True, url_col: str = "url") -> DataFrame:
+    """Fetch planned rate requests and write them to ``target``; the transport is asked for ``url_col``."""
+    fetched = fetch_pages(reqs, transport, partitions=partitions, url_col=url_col, min_wait=min_wait, max_wait=max_wait,
                           pause=lambda html: RATE_PAGE_PAUSE if FX.page_has_rates(html) else 0, wait=wait)
     landing = fetched.select(
         F.xxhash64("from_code", "to_code", "year", "from_month").alias("page_id"),
