@@ -64,16 +64,16 @@ def convert_units(df: DataFrame, catalog: DataFrame, unit_col: str = "expected_u
                   price_col: str = "price_value", quantity_col: str = "input_quantity") -> DataFrame:
     """Add final_unit_code, base_quantity, si_price_value and price_per_base_unit.
 
-    Unknown or null units and null or zero quantities give nulls in these columns; the row stays.
+    The unit alone decides the base unit; an unknown or null one gives nulls in these columns. A
+    quantity of 0 gives a base quantity and scaled price of 0 and no price per base unit; a null
+    quantity only the base unit. The row always stays.
     """
     j = lookup_units(df, unit_col, catalog, prefix="_u_")
-    qty = F.col(quantity_col).cast("double")
-    usable = F.col("_u_factor").isNotNull() & qty.isNotNull() & (qty != 0)
-    base_qty = F.when(usable, qty / F.col("_u_factor"))
+    base_qty = F.col(quantity_col).cast("double") / F.col("_u_factor")
     price = F.col(price_col).cast("double")
     return j.select(
         *df.columns,
-        F.when(usable, F.col("_u_base_unit")).alias("final_unit_code"),
+        F.col("_u_base_unit").alias("final_unit_code"),
         base_qty.alias("base_quantity"),
         (price * base_qty).alias("si_price_value"),
         F.try_divide(price, base_qty).alias("price_per_base_unit"),

@@ -18,7 +18,7 @@ RATE_HEADERS = ("Date", "%", "Min", "Average", "Max", "First", "Last")
 RATE_KEY = ["rate_date", "from_currency_id", "to_currency_id"]
 RATE_VALUES = ["average_rate", "min_rate", "max_rate"]
 # Later fetches win: fetch time, then page id, then position on the page.
-RATE_ORDER = ["fetched_at", "page_id", "row_idx"]
+RATE_ORDER = ["fetched_at", "page_id", "table_idx", "row_idx"]
 
 
 def currency_options(options: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def accepted_rates(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Accepted rate rows of resolved pages, with currency ids and fetch order columns."""
     p = pairs.where("resolved").select("page_id", "from_currency_id", "to_currency_id")
     return rows.where(F.col("reject_reason").isNull()).join(p, "page_id").select(
-        *RATE_KEY, *RATE_VALUES, "fetched_at", "page_id", "row_idx"
+        *RATE_KEY, *RATE_VALUES, *RATE_ORDER
     )
 
 

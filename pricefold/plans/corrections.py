@@ -44,7 +44,8 @@ def _judged(t: Tables, edits: DataFrame, table: str) -> DataFrame:
         known = t[parent].select(F.col(parent_id).alias(f"_{column}")).distinct()
         rows = rows.join(known, F.col(column) == F.col(f"_{column}"), "left")
         checks.append(F.when(F.col(column).isNotNull() & F.col(f"_{column}").isNull(), f"unknown_{column}"))
-    refused = F.when(~F.col("action").isin("create", "edit", "delete"), "unknown_action").when(
+    known_action = F.coalesce(F.col("action").isin("create", "edit", "delete"), F.lit(False))
+    refused = F.when(~known_action, "unknown_action").when(
         F.col("action") != "delete", F.coalesce(*checks)
     )
     rows = rows.select("edit_id", "edited_at", "action", *stored.columns, refused.alias("refused"))

@@ -113,9 +113,13 @@ def get_or_create_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sheet_dimension_resolve(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids of each clean workbook row's product, source, location, currency and unit, or the unknown one."""
+    """Ids of each clean workbook row's product, source, location, currency and unit, or the unknown one.
+
+    A row uploaded twice is resolved once and listed as often as it was uploaded.
+    """
     load = plan_workbook_load(spark, Tables(spark, folder), stage=new_table_path(spark, "workbook_plan"))
-    return load.resolved.select(
+    uploads = load.cleaned.where("status = 'ok'").select(*WB.ROW_KEY)
+    return load.resolved.join(uploads, WB.ROW_KEY).select(
         "file_name", "row_num", "product_id", "source_id", "location_id", "currency_id", "unit_id", "reason"
     )
 

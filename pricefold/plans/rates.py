@@ -68,7 +68,8 @@ def fx_rate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of every rate page, typed, or with the reason it is rejected."""
     rows = _rate_rows(Tables(spark, folder).fx_pages)
     return rows.select(
-        "page_id", "row_idx", "from_code", "to_code", "rate_date", "min_rate", "average_rate", "max_rate", "reject_reason"
+        "page_id", "table_idx", "row_idx", "from_code", "to_code", "rate_date", "min_rate", "average_rate", "max_rate",
+        "reject_reason",
     )
 
 

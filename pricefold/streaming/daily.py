@@ -1,6 +1,7 @@
 """The daily incremental run under Structured Streaming.
 
-Newly landed quote pages are read as a file stream. Each micro-batch:
+Each run first standardizes the backlog: raw rows stored or appended earlier that have no
+standardized row yet. Newly landed quote pages are then read as a file stream. Each micro-batch:
 
 1. turns its pages into raw rows absent from the raw table as it stands
    (stored rows plus everything earlier batches appended), first valid quote
@@ -74,6 +75,21 @@ class DailyRun:
         cols = ["std_id", "source_id", "product_id", "location_id", "source_date", "raw_data_id"]
         return self._current(self.t.standard_prices, self.appended(self.std_dir, before), cols)
 
+    def standardize_backlog(self) -> None:
+        """Standardize every raw row of earlier runs whose key has no standardized row.
+
+        What it appends counts as an epoch before the first batch; a run without a backlog appends
+        no rows. A stop on the way leaves nothing that is read, and the next run starts over.
+        """
+        epoch = min([0, *_complete(self.spark, self.std_dir)]) - 1
+        candidates = standard_candidates(self.spark, self.t, raw=self.raw_table())
+        new = standardize(candidates, self.standard_table(), self.next_id(self.t.standard_prices, self.appended(self.std_dir), "std_id"))
+        self._append_standard(new, f"epoch={epoch}/attempt={uuid.uuid4().hex}")
+
+    def _append_standard(self, new: DataFrame, attempt: str) -> None:
+        stamp = F.lit(as_of(self.spark)).cast("timestamp_ntz")
+        new.withColumn("last_update", stamp).write.mode("errorifexists").parquet(f"{self.std_dir}/{attempt}")
+
     def process(self, pages: DataFrame, epoch_id: int) -> None:
         attempt = f"epoch={epoch_id}/attempt={uuid.uuid4().hex}"
         raw_out = _complete(self.spark, self.raw_dir).get(epoch_id)
@@ -107,10 +123,7 @@ class DailyRun:
             bounded = stored.where(F.col("source_date").between(F.lit(lo), F.lit(hi)))
             cands = standard_candidates(self.spark, self.t, raw=batch_raw)
             first_id = self.next_id(self.t.standard_prices, self.appended(self.std_dir, epoch_id), "std_id")
-            appended = standardize(cands, bounded, first_id)
-            appended.withColumn("last_update", F.lit(as_of(self.spark)).cast("timestamp_ntz")).write.mode(
-                "errorifexists"
-            ).parquet(f"{self.std_dir}/{attempt}")
+            self._append_standard(standardize(cands, bounded, first_id), attempt)
 
 
 def _date_range(df: DataFrame, col: str):
@@ -121,7 +134,7 @@ def _date_range(df: DataFrame, col: str):
 
 def run_daily_stream(spark: SparkSession, folder: str, state_dir: str, landing: str | None = None,
                      file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DailyRun:
-    """Consume every landed page file not yet processed, then stop (``availableNow``).
+    """Standardize the backlog, consume every landed page file not yet processed, then stop (``availableNow``).
 
     ``landing`` is the folder pages land in (default: ``folder``, with only files
     named ``price_pages.parquet`` picked up); ``file_glob`` filters file names.
@@ -135,6 +148,7 @@ def run_daily_stream(spark: SparkSession, folder: str, state_dir: str, landing:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     pages = reader.parquet(landing)
+    run.standardize_backlog()
     query = (
         pages.writeStream.foreachBatch(run.process)
         .option("checkpointLocation", f"{run.state_dir}/_checkpoint")

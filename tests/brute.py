@@ -171,11 +171,11 @@ def base_unit_prices(folder: str) -> dict:
         code = units.get(c["input_unit_id"])
         hit = catalog.get(key(code)) if code is not None else None
         qty = float(c["input_quantity"])
-        if hit is None or qty == 0:
+        if hit is None:
             final, ppbu = None, None
         else:
             final = hit[0] if hit[0] is not None else code
-            ppbu = float(price) / (qty / hit[1])
+            ppbu = float(price) / (qty / hit[1]) if qty else None
         out[(sid, cfg, day)] = (names.get(c["product_id"]), price, codes.get(c["input_currency_id"]), final, ppbu)
     return out
 
@@ -194,12 +194,12 @@ def _float(text):
 
 
 def rate_rows(folder: str) -> dict:
-    """(page_id, row_idx) -> (from, to, rate_date, min, avg, max, reason, fetched_at)."""
+    """(page_id, (table_idx, row_idx)) -> (from, to, rate_date, min, avg, max, reason, fetched_at)."""
     from datetime import datetime
 
     out = {}
     for p in read(folder, "fx_pages"):
-        for rows in parse_tables(p["html"]):
+        for ti, rows in enumerate(parse_tables(p["html"])):
             h = next((i for i, r in enumerate(rows) if any(key(c) in RATE_REQUIRED for c in r)), None)
             if h is None:
                 continue
@@ -226,7 +226,7 @@ def rate_rows(folder: str) -> dict:
                     reason = "no_average"
                 else:
                     reason = None
-                out[(p["page_id"], ri)] = (p["from_code"], p["to_code"], day, mn, av, mx, reason, p["fetched_at"])
+                out[(p["page_id"], (ti, ri))] = (p["from_code"], p["to_code"], day, mn, av, mx, reason, p["fetched_at"])
     return out
 
 
@@ -270,7 +270,7 @@ def standardized(folder: str, raw_rows: list[dict] | None = None) -> dict:
         code = code_of.get(c["input_unit_id"])
         hit = catalog.get(key(code)) if code is not None else None
         qty = float(c["input_quantity"])
-        if hit is None or qty == 0:
+        if hit is None:
             continue
         final = hit[0] if hit[0] is not None else code
         unit_id = id_of.get(key(final))
@@ -279,7 +279,7 @@ def standardized(folder: str, raw_rows: list[dict] | None = None) -> dict:
         k = (r["source_id"], c["product_id"], c["location_id"], r["price_date"])
         if k in stored or k in out:
             continue
-        out[k] = (r["raw_id"], unit_id, r["price_value"], float(r["price_value"]) / (qty / hit[1]))
+        out[k] = (r["raw_id"], unit_id, r["price_value"], float(r["price_value"]) / (qty / hit[1]) if qty else None)
     return out
 
 

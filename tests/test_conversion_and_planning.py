@@ -14,7 +14,7 @@ from pricefold.operators import planning as PL
 
 def test_unit_conversion_examples(spark):
     rows = [(1, 1923.0, "tonne", 1.0), (2, 100.0, "lb", 2.0), (3, 12.0, "Dozen", 1.0), (4, 50.0, "MWh", 1.0),
-            (5, 10.0, "bushel", 1.0), (6, 5.0, None, 1.0), (7, 5.0, "kg", 0.0), (8, 7.0, " KG ", 1.0)]
+            (5, 10.0, "bushel", 1.0), (6, 5.0, None, 1.0), (7, 5.0, "tonne", 0.0), (8, 7.0, " KG ", 1.0), (9, 5.0, "lb", None)]
     df = spark.createDataFrame(rows, "raw_id int, price_value double, expected_unit_code string, input_quantity double")
     got = {r.raw_id: r for r in C.convert_units(df, unit_catalog(spark)).collect()}
     assert (got[1].final_unit_code, got[1].base_quantity, got[1].si_price_value) == ("kg", 1000.0, 1923000.0)
@@ -24,8 +24,10 @@ def test_unit_conversion_examples(spark):
     assert (got[3].final_unit_code, got[3].price_per_base_unit) == ("Dozen", 12.0)
     assert got[4].final_unit_code == "kWh" and math.isclose(got[4].si_price_value, 50000.0)
     assert math.isclose(got[4].price_per_base_unit, 0.05)
-    for i in (5, 6, 7):
+    for i in (5, 6):
         assert (got[i].final_unit_code, got[i].base_quantity, got[i].price_per_base_unit) == (None, None, None)
+    assert tuple(got[7][4:]) == ("kg", 0.0, 0.0, None)
+    assert tuple(got[9][4:]) == ("kg", None, None, None)
     assert got[8].final_unit_code == "kg"
 
 

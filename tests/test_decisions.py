@@ -111,9 +111,9 @@ def test_workbook_defaults_and_blank_cells(spark):
 
 def test_repeated_rate_key_in_one_batch_takes_the_last_row(spark):
     acc = spark.createDataFrame(
-        [(date(2025, 4, 1), 1, 2, 1.0, None, None, TS, 5, 1), (date(2025, 4, 1), 1, 2, 2.0, None, None, TS, 5, 3)],
+        [(date(2025, 4, 1), 1, 2, 1.0, None, None, TS, 5, 0, 3), (date(2025, 4, 1), 1, 2, 2.0, None, None, TS, 5, 1, 1)],
         "rate_date date, from_currency_id bigint, to_currency_id bigint, average_rate double, min_rate double, "
-        "max_rate double, fetched_at timestamp_ntz, page_id bigint, row_idx int",
+        "max_rate double, fetched_at timestamp_ntz, page_id bigint, table_idx int, row_idx int",
     )
     (r,) = FX.latest_rates(acc).collect()
     assert r.average_rate == 2.0

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -134,3 +134,13 @@ def test_stated_changes(spark):
     pages = spark.createDataFrame([(1, date(2025, 4, 2), html)], "page_id bigint, page_date date, html string")
     got = {r.row_idx: r.status for r in Q.change_checks(Q.quote_tables(page_tables(pages))).collect()}
     assert got == {i: status for i, (*_, status) in enumerate(CHANGES, 1)}
+
+
+def test_a_change_without_an_action_is_refused(spark, root, scratch):
+    t = Tables(spark, f"{root}/sf0.001")
+    stored = t.raw_prices.orderBy("raw_id").first()
+    columns = {"edit_id": 1, "edited_at": datetime(2025, 6, 1), "raw_id": stored.raw_id}
+    t._cache["price_edits"] = spark.createDataFrame([tuple(columns.get(c) for c in t.price_edits.columns)], t.price_edits.schema)
+    edited = corrections.edit_prices(t, scratch)
+    assert [tuple(r) for r in edited.refused.collect()] == [(1, "unknown_action")]
+    assert edited.raw.where(f"raw_id = {stored.raw_id}").collect() == [stored]

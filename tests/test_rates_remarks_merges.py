@@ -35,12 +35,25 @@ def test_rate_rows_reasons(spark):
     assert rows[5].reject_reason == "bad_date"
 
 
+def test_a_later_table_of_a_rate_page_wins(spark):
+    row = "<table><tr><th>Date</th><th>Min</th><th>Average</th></tr><tr><td>Tuesday 1 April 2025</td><td>1</td><td>{}</td></tr></table>"
+    # A made-up page with two rate tables that quote the same day.
+    pages = spark.createDataFrame(
+        [(1, "USD", "EUR", datetime(2025, 7, 1), row.format(2) + row.format(3))],
+        "page_id bigint, from_code string, to_code string, fetched_at timestamp_ntz, html string",
+    )
+    rows = FX.rate_rows(page_tables(pages))
+    assert {(r.table_idx, r.row_idx): r.average_rate for r in rows.collect()} == {(0, 1): 2.0, (1, 1): 3.0}
+    pairs = spark.createDataFrame([(1, 1, 2, True)], "page_id bigint, from_currency_id bigint, to_currency_id bigint, resolved boolean")
+    assert [r.average_rate for r in FX.latest_rates(FX.accepted_rates(rows, pairs)).collect()] == [3.0]
+
+
 def test_latest_fetch_wins_and_nulls_overwrite(spark):
     acc = spark.createDataFrame(
-        [(date(2025, 4, 1), 1, 2, 85.5, 85.0, 86.0, datetime(2025, 7, 1), 10, 1),
-         (date(2025, 4, 1), 1, 2, 85.6, None, None, datetime(2025, 7, 6), 11, 1)],
+        [(date(2025, 4, 1), 1, 2, 85.5, 85.0, 86.0, datetime(2025, 7, 1), 10, 0, 1),
+         (date(2025, 4, 1), 1, 2, 85.6, None, None, datetime(2025, 7, 6), 11, 0, 1)],
         "rate_date date, from_currency_id bigint, to_currency_id bigint, average_rate double, min_rate double, "
-        "max_rate double, fetched_at timestamp_ntz, page_id bigint, row_idx int",
+        "max_rate double, fetched_at timestamp_ntz, page_id bigint, table_idx int, row_idx int",
     )
     (r,) = FX.latest_rates(acc).collect()
     assert (r.average_rate, r.min_rate, r.max_rate) == (85.6, None, None)

@@ -32,11 +32,11 @@ def test_two_batches_equal_one_and_replays_add_nothing(spark, root, scratch):
     pq.write_table(late, f"{landing}/batch-2.parquet")
 
     split = run_daily_stream(spark, folder, f"{scratch}/two", landing=landing, max_files_per_trigger=1)
-    two = spark.read.parquet(split.std_dir)
+    two = split.appended(split.std_dir)
     assert sorted({r.epoch for r in spark.read.parquet(split.raw_dir).select("epoch").distinct().collect()}) == [0, 1]
 
     single = run_daily_stream(spark, folder, f"{scratch}/one", landing=landing)
-    one = spark.read.parquet(single.std_dir)
+    one = single.appended(single.std_dir)
     assert rows(two) == rows(one)
 
     # The one-batch stream equals the raw load followed by standardizing the appended rows.
@@ -46,20 +46,22 @@ def test_two_batches_equal_one_and_replays_add_nothing(spark, root, scratch):
     assert {tuple(r) for r in streamed.select(*cols).collect()} == {tuple(r) for r in raw_new.select(*cols).collect()}
     assert streamed.count() == raw_new.count()
 
-    # The standardized rows are those a row-by-row standardizer makes from the appended raw rows.
+    # The standardized rows are those a row-by-row standardizer makes from all raw rows, stored ones first.
     appended_raw = [r.asDict() for r in streamed.collect()]
-    want = brute.standardized(folder, appended_raw)
+    stored_raw = brute.read(folder, "raw_prices")
+    want = brute.standardized(folder, stored_raw + appended_raw)
+    assert {r[0] for r in want.values()} & {r["raw_id"] for r in stored_raw}
     got = {tuple(r[k] for k in KEY): (r.raw_data_id, r.unit_id, r.price) for r in one.collect()}
     assert got == {k: v[:3] for k, v in want.items()}
 
     # Restarting from the checkpoint with no new files adds nothing.
     before = two.count()
     run_daily_stream(spark, folder, f"{scratch}/two", landing=landing, max_files_per_trigger=1)
-    assert spark.read.parquet(split.std_dir).count() == before
+    assert split.appended(split.std_dir).count() == before
 
     # Replaying a committed batch adds nothing either.
     split.process(spark.read.parquet(f"{landing}/batch-2.parquet"), 1)
-    assert spark.read.parquet(split.std_dir).count() == before
+    assert split.appended(split.std_dir).count() == before
     assert spark.read.parquet(split.raw_dir).count() == spark.read.parquet(single.raw_dir).count()
 
 
