@@ -3,7 +3,7 @@
 A block of documents becomes a table of bitmaps: one row for each slot that terms hash to, one bit a
 document, in three levels that tell how often the slot was hit. They never understate how
 often a document has a term, so their weighted sums bound its score from above. Only documents that this bound
-cannot exclude from the best ones so far are scored, from their full terms.
+cannot exclude from the best ones so far are scored exactly.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pricefold.sources.store import append
 
 SLOTS = 2048
 BLOCK_DOCS = 1024
+SLICE_BYTES = 2 << 20
 # A bitmap's level tells that a slot was hit at least so often.
 LEVELS = (1, 2, 4)
 # Search texts answered in one pass over the documents, by their size.
@@ -71,7 +72,7 @@ def corpus_counts(texts: DataFrame, vocabulary: np.ndarray) -> Corpus:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(len(vocabulary) + 2, np.int64)
-        for part in byte_slices(batches):
+        for part in byte_slices(batches, limit=SLICE_BYTES):
             hashes, first = terms(TextBlock(part.column("text"), lower=True))
             at = places(vocabulary, hashes)
             held = np.unique((owners(first) * len(vocabulary) + at)[at >= 0])
@@ -100,11 +101,26 @@ def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.stack([np.packbits(hits >= level, axis=1) for level in LEVELS])
 
 
+@dataclass
+class TermCounts:
+    """How often each document of a block has each term of the vocabulary, by document."""
+
+    terms: np.ndarray
+    times: np.ndarray
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> TermCounts:
+        at = places(vocabulary, hashes)
+        held, times = np.unique((owners(first) * len(vocabulary) + at)[at >= 0], return_counts=True)
+        return cls(held % len(vocabulary), times, np.searchsorted(held, np.arange(len(first)) * len(vocabulary)))
+
+
 class Asked:
-    """One search text with its best documents so far."""
+    """One search text, its terms by their place in the vocabulary, and its best documents so far."""
 
-    def __init__(self, hashes: np.ndarray, weights: np.ndarray, k: int):
-        self.hashes, self.weights, self.k = hashes, weights, k
+    def __init__(self, terms: np.ndarray, hashes: np.ndarray, weights: np.ndarray, k: int):
+        self.terms, self.weights, self.k = terms, weights, k
         self.slots = slots(hashes)
         self.ids, self.scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -118,12 +134,14 @@ class Asked:
         present = np.unpackbits(bitmaps[:, self.slots[0]] & bitmaps[:, self.slots[1]], axis=2, count=steps.shape[1])
         return (np.matmul(self.weights.astype(np.float64), present).astype(np.int64) * steps).sum(axis=0)
 
-    def score(self, docs: np.ndarray, hashes: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    def score(self, docs: np.ndarray, held: TermCounts, length: np.ndarray) -> np.ndarray:
         """Exact scores of some documents of a block."""
-        n = first[docs + 1] - first[docs]
+        n = held.first[docs + 1] - held.first[docs]
         owner = np.repeat(np.arange(len(docs)), n)
-        at = places(self.hashes, hashes[np.arange(len(owner)) + np.repeat(first[docs] - (np.cumsum(n) - n), n)])
-        times = np.bincount((owner * len(self.hashes) + at)[at >= 0], minlength=len(docs) * len(self.hashes)).reshape(len(docs), -1)
+        own = np.arange(len(owner)) + np.repeat(held.first[docs] - (np.cumsum(n) - n), n)
+        at = places(self.terms, held.terms[own])
+        times = np.zeros((len(docs), len(self.terms)), np.int64)
+        times[owner[at >= 0], at[at >= 0]] = held.times[own[at >= 0]]
         return gain(times, length[docs][:, None]) @ self.weights
 
     def keep(self, ids: np.ndarray, scores: np.ndarray) -> None:
@@ -145,18 +163,19 @@ def best_documents(docs: DataFrame, items: pa.Table, k: int) -> DataFrame | None
         own, repeats = np.unique(places(vocabulary, hashes[a:b]), return_counts=True)
         known = corpus.holding[own] > 0
         if known.any():
-            wanted.append((item_id, vocabulary[own[known]], (weights[own] * repeats)[known]))
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)  # bounded by PASS_BYTES
+            wanted.append((item_id, own[known], (weights[own] * repeats)[known]))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, wanted))  # bounded by PASS_BYTES
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = [Asked(hashes, weights, k) for _, hashes, weights in shared.value]
-        for part in byte_slices(batches):
+        vocabulary, wanted = shared.value
+        asked = [Asked(terms, vocabulary[terms], weights, k) for _, terms, weights in wanted]
+        for part in byte_slices(batches, limit=SLICE_BYTES):
             for a in range(0, part.num_rows, BLOCK_DOCS):
                 rows = part.slice(a, BLOCK_DOCS)
                 ids = rows.column("doc_id").to_numpy()
                 hashes, first = terms(TextBlock(rows.column("text"), lower=True))
                 n = np.diff(first)
-                length, bitmaps = corpus.lengths(n), signatures(hashes, first)
+                length, bitmaps, held = corpus.lengths(n), signatures(hashes, first), TermCounts.of(vocabulary, hashes, first)
                 most = [gain(np.minimum(times, n), length) for times in (*(level - 1 for level in LEVELS[1:]), n)]
                 steps = np.diff(np.stack([np.zeros(len(n), np.int64), *most]), axis=0)
                 for item in asked:
@@ -166,8 +185,8 @@ def best_documents(docs: DataFrame, items: pa.Table, k: int) -> DataFrame | None
                     for some in (open_[:k], open_[k:]):  # the most promising first: they raise the bar for the rest
                         some = some[bound[some] >= item.least]
                         if len(some):
-                            item.keep(ids[some], item.score(some, hashes, first, length))
-        for (item_id, *_), item in zip(shared.value, asked):
+                            item.keep(ids[some], item.score(some, held, length))
+        for (item_id, *_), item in zip(wanted, asked):
             columns = [pa.array([item_id] * len(item.ids), pa.int64()), pa.array(item.ids), pa.array(item.scores)]
             yield pa.record_batch(columns, names=["item_id", "doc_id", "score"])
 

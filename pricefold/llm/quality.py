@@ -24,6 +24,8 @@ MOST_REPEATED_PERCENT = 30
 LEAST_QUALITY = 0.5
 # Labelled documents used for fitting, at most (about: chosen by a hash of their id).
 SAMPLE_ROWS = 3000
+# Longer texts are not used for fitting, so that the sample is bounded in size too.
+SAMPLE_CHARS = 1 << 15
 BUCKET_BITS = 17
 GRAM_BYTES = 4
 
@@ -87,7 +89,12 @@ def features(block: TextBlock) -> list[tuple[np.ndarray, np.ndarray]]:
     shift = np.uint64(64 - BUCKET_BITS)
     words = (mix(block.hashes(starts, ends)) >> shift).astype(np.int64)
     grams = (mix(block.gram_hashes(GRAM_BYTES)) >> shift).astype(np.int64) + (1 << BUCKET_BITS)
-    return [(words, first), (grams, np.minimum(block.offsets, len(grams)))]
+    whole = np.ones(len(block.data), bool)
+    for k in range(1, GRAM_BYTES):  # a run that begins here would reach into the next text
+        last = block.offsets[1:] - k
+        whole[last[last >= block.offsets[:-1]]] = False
+    borders = np.concatenate([[0], np.cumsum(whole)])[block.offsets]
+    return [(words, first), (grams[whole[: len(grams)]], borders)]
 
 
 @dataclass
@@ -167,7 +174,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     n = known.count()
     share = min(1.0, sample_rows / max(n, 1))
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality")
+    rows = docs.select("doc_id", "text").filter(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_CHARS).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality")
     table = rows.toArrow().combine_chunks().sort_by("doc_id")
     good = table.column("quality").to_numpy() > 0
     if good.all() or not good.any():

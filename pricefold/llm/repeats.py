@@ -25,6 +25,8 @@ GRAM = 24
 # Different stretches with one anchor that one suffix array takes; more are dealt over several.
 SHARD_STRETCHES = 4096
 SHARD_BYTES = 1 << 20
+# Texts cut together; repeats among them are settled at once.
+SLICE_BYTES = 2 << 20
 _POSITION_BITS = np.uint64(28)
 STRETCH = "anchor long, content long, doc_id long, place long, known boolean"
 
@@ -79,7 +81,7 @@ def stretches(docs: DataFrame) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in byte_slices(batches):
+        for part in byte_slices(batches, limit=SLICE_BYTES):
             block = TextBlock(part.column("text"))
             if len(block.data) < WIDTH:
                 continue
@@ -164,7 +166,7 @@ def settled(partial: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.join(by_doc, ["doc_id", "check"])
 
     def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in byte_slices(batches):
+        for part in byte_slices(batches, limit=SLICE_BYTES):
             rows = []
             for doc, check, text, items in zip(*(part.column(x).to_pylist() for x in ("doc_id", "check", "text", "items"))):
                 data = text.encode()
@@ -248,7 +250,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     runs = places.groupBy("doc_id", "check").agg(F.collect_list("run").alias("runs"))
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in byte_slices(batches):
+        for part in byte_slices(batches, limit=SLICE_BYTES):
             block, rows = TextBlock(part.column("text")), []
             runs = part.column("runs")
             for i in range(len(block)):

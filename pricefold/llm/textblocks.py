@@ -23,7 +23,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def byte_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def byte_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``limit`` text bytes, so work arrays stay small."""
     for batch in batches:
         if batch.num_rows == 0:
@@ -35,12 +35,21 @@ def byte_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
             yield batch.slice(a, b - a)
 
 
-def _grown(n: int) -> int:
-    return 1 << max(16, int(n).bit_length())
+# Longest table of powers that a process keeps.
+KEPT_POWERS = 1 << 20
 
 
-@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, ``n`` of each at least."""
+    return _kept_powers() if n <= KEPT_POWERS else _new_powers(n)
+
+
+@lru_cache(maxsize=1)
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _new_powers(KEPT_POWERS)
+
+
+def _new_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for base in (BASE, pow(BASE, -1, 2**64)):
         steps = np.full(n, base, np.uint64)
@@ -76,21 +85,25 @@ class TextBlock:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    @cached_property
+    def _powers(self) -> tuple[np.ndarray, np.ndarray]:
+        return _powers(len(self.data) + 1)
+
     @cached_property
     def _sums(self) -> np.ndarray:
         n = len(self.data)
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_VALUES[self.data] * _powers(_grown(n))[0][:n], out=sums[1:])
+        np.cumsum(_VALUES[self.data] * self._powers[0][:n], out=sums[1:])
         return sums
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of every byte range [start, end)."""
-        return (self._sums[ends] - self._sums[starts]) * _powers(_grown(len(self.data)))[1][starts]
+        return (self._sums[ends] - self._sums[starts]) * self._powers[1][starts]
 
     def gram_hashes(self, size: int) -> np.ndarray:
         """Hash of the ``size`` bytes from every position on, also across texts."""
         n = max(0, len(self.data) - size + 1)
-        return (self._sums[size : size + n] - self._sums[:n]) * _powers(_grown(len(self.data)))[1][:n]
+        return (self._sums[size : size + n] - self._sums[:n]) * self._powers[1][:n]
 
     def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and ends of the maximal runs where ``inside`` holds, cut at text borders."""

@@ -13,6 +13,8 @@ import numpy as np
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+# Longer parts are rare and would only take memory.
+LONGEST_REMEMBERED = 32
 
 
 class Encoder:
@@ -22,7 +24,7 @@ class Encoder:
     texts are split at spaces and each part is looked up; only unseen parts are merged anew.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 100_000):
         import tiktoken
 
         with open(path, "rb") as lines:
@@ -49,7 +51,7 @@ class Encoder:
             new = self._encode_parts({part for part, ids in zip(parts, known) if ids is None})
             known = [new[part] if ids is None else ids for part, ids in zip(parts, known)]
             if len(self._seen) < self._remembered:
-                self._seen |= new
+                self._seen |= {part: ids for part, ids in new.items() if len(part) <= LONGEST_REMEMBERED}
         return np.frombuffer(np.array(self._plain(first), np.uint16).tobytes() + b"".join(known), np.uint16)
 
     def _encode_parts(self, parts: set[str]) -> dict[str, bytes]:

@@ -14,6 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricefold.session import new_table_path
+from pricefold.sources.store import write_new
+
 CANDIDATE_BLOCK = 8192
 QUERY_BLOCK = 1024
 BLOCK = "ids binary, rows binary, dims binary, weights binary"
@@ -72,13 +75,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``vectors`` has ``id`` and ``vector``, an array of whole numbers; missing trailing dimensions
     count as zero. Rows whose id or vector is null, or with a null component, take no part.
     A row is never compared with its own id; repeated ids count as separate candidates for
-    others. Query blocks meet candidate blocks, so memory is bounded by the block sizes and
+    others. A repeated query id is searched once, with the smallest of its vectors. Query blocks meet candidate blocks, so memory is bounded by the block sizes and
     each task returns at most k rows a query. No rows give no hits.
     """
     sound = vectors.select(F.col("id").cast("long"), F.col("vector").cast("array<long>"))
     sound = sound.filter("id is not null and vector is not null and not exists(vector, x -> x is null)")
-    asked = blocks(sound.filter(is_query), QUERY_BLOCK).select(F.struct("*").alias("query"))
-    held = blocks(sound, CANDIDATE_BLOCK).select(F.struct("*").alias("held"))
+    queries = sound.filter(is_query).groupBy("id").agg(F.min("vector").alias("vector"))
+    # Both sides are written once, so that pairing them repeats neither reading nor packing.
+    store = lambda packed, name: write_new(packed, new_table_path(vectors.sparkSession, name)).select(F.struct("*").alias(name))
+    asked, held = store(blocks(queries, QUERY_BLOCK), "query"), store(blocks(sound, CANDIDATE_BLOCK), "held")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = {"ids": np.int64, "rows": np.int32, "dims": np.int32, "weights": np.int64}
