@@ -103,6 +103,15 @@ def quote_tables(
     return t.withColumn("target_col", F.get(targets, 0)["col_idx"])
 
 
+def table_layout(required=REQUIRED_HEADERS) -> Column:
+    """Lower-case texts of a table's header row, day headers as ``day``; without a header, those of its first row."""
+    req = _lower_list(required)
+    header = F.get(F.filter("rows", lambda r: F.exists(r, lambda c: F.array_contains(req, F.lower(c)))), 0)
+    texts = F.transform(header, lambda h: F.when(header_month_day(h, required).isNotNull(), "day").otherwise(F.lower(h)))
+    first = F.transform(F.get("rows", 0), lambda h: F.lower(h))
+    return F.coalesce(texts, first, F.array().cast("array<string>"))
+
+
 def header_index(name: str) -> Column:
     """0-based position of the first header equal to ``name`` case-insensitively; -1 when absent."""
     return F.array_position(F.transform("headers", lambda h: F.lower(h)), name.lower()).cast("int") - 1

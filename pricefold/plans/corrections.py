@@ -52,17 +52,22 @@ def _judged(t: Tables, edits: DataFrame, table: str) -> DataFrame:
     return judge_edits(rows, stored, rules["id"])
 
 
+def edit_raw_prices(t: Tables, target: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The log of changes, its judged changes of raw prices, and the raw prices after them, written under ``target``."""
+    log = t.price_edits
+    edits = write_new(_judged(t, log.where("raw_id is not null and std_id is null"), "raw_prices"), f"{target}/raw_edits")
+    return log, edits, write_new(apply_edits(t.raw_prices, edits, "raw_id"), f"{target}/raw_prices")
+
+
 def edit_prices(t: Tables, target: str) -> EditedPrices:
     """Replay the logged changes on both price tables; write the tables and the refused changes under ``target``."""
-    log = t.price_edits
+    log, raw_edits, raw = edit_raw_prices(t, target)
     of_raw, of_standard = F.col("raw_id").isNotNull(), F.col("std_id").isNotNull()
-    raw_edits = write_new(_judged(t, log.where(of_raw & ~of_standard), "raw_prices"), f"{target}/raw_edits")
     std_edits = write_new(_judged(t, log.where(of_standard & ~of_raw), "standard_prices"), f"{target}/standard_edits")
     aimless = log.where(of_raw == of_standard).select("edit_id", F.lit("not_one_row").alias("refused"))
     refused = reduce(DataFrame.unionByName, [e.select("edit_id", "refused").where("refused is not null")
                                              for e in (raw_edits, std_edits, aimless)])
     refused = write_new(refused, f"{target}/refused_edits")
-    raw = write_new(apply_edits(t.raw_prices, raw_edits, "raw_id"), f"{target}/raw_prices")
     standard = apply_edits(t.standard_prices, std_edits, "std_id")
     # Rows without a raw price get keys of their own, so that they do not all meet in one task.
     link = F.coalesce("raw_data_id", -F.col("std_id"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricefold.functions.ids import assign_ids, next_id
 from pricefold.operators import workbook as WB
-from pricefold.plans.prices import _statuses
+from pricefold.plans.prices import quote_statuses
 from pricefold.session import as_of, new_table_path
 from pricefold.sources.store import write_new
 from pricefold.sources.tables import Tables
@@ -171,7 +171,7 @@ def config_audit_fields(spark: SparkSession, folder: str) -> DataFrame:
 def load_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts per load (raw prices, workbook) and status, with whether the load inserted anything."""
     t = Tables(spark, folder)
-    raw = _statuses(t).groupBy("status").agg(F.count(F.lit(1)).alias("rows")).select(F.lit("raw").alias("load"), "status", "rows")
+    raw = quote_statuses(t).groupBy("status").agg(F.count(F.lit(1)).alias("rows")).select(F.lit("raw").alias("load"), "status", "rows")
     wb = workbook_counts(plan_workbook_load(spark, t, stage=new_table_path(spark, "workbook_plan"))).select(F.lit("workbook").alias("load"), "status", "rows")
     both = raw.unionByName(wb)
     inserted = both.groupBy("load").agg(

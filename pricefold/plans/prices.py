@@ -110,7 +110,7 @@ def _stored_map(t: Tables) -> DataFrame:
     return write_new(pmap, new_table_path(t.spark, "product_map"))
 
 
-def _statuses(t: Tables, pages: DataFrame | None = None, stored_raw: DataFrame | None = None) -> DataFrame:
+def quote_statuses(t: Tables, pages: DataFrame | None = None, stored_raw: DataFrame | None = None) -> DataFrame:
     """Quote statuses of ``pages`` (default: the stored landing table) against ``stored_raw``."""
     quotes = page_quotes(t.price_pages if pages is None else pages, landed_only=True, dedupe=False)
     return M.quote_statuses(
@@ -124,7 +124,7 @@ def _statuses(t: Tables, pages: DataFrame | None = None, stored_raw: DataFrame |
 def quote_match_status(spark: SparkSession, folder: str) -> DataFrame:
     """Load status of every scraped quote row (inserted, stored, duplicate or a reject reason)."""
     t = Tables(spark, folder)
-    return _statuses(t).select("page_id", "table_idx", "row_idx", "source_id", "product_config_id", "price_date", "status")
+    return quote_statuses(t).select("page_id", "table_idx", "row_idx", "source_id", "product_config_id", "price_date", "status")
 
 
 @dataclass
@@ -156,7 +156,7 @@ def load_raw_prices(spark: SparkSession, t: Tables, target: str, pages: DataFram
     pages = t.price_pages if pages is None else pages
     raw_prices = t.raw_prices if raw_prices is None else raw_prices
     statuses = write_new(
-        _statuses(t, pages=pages, stored_raw=_within_days(raw_prices, pages)).select(
+        quote_statuses(t, pages=pages, stored_raw=_within_days(raw_prices, pages)).select(
             "page_id", "table_idx", "row_idx", "source_id", "product_config_id", "price_date",
             "price_value", "product_category", "status",
         ),

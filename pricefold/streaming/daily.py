@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pricefold.functions.ids import assign_ids, next_id
 from pricefold.operators import matching as M
-from pricefold.plans.prices import _statuses, standard_candidates, standardize
+from pricefold.plans.prices import quote_statuses, standard_candidates, standardize
 from pricefold.session import as_of, new_table_path
 from pricefold.sources.tables import SCHEMAS, Tables
 
@@ -105,7 +105,7 @@ class DailyRun:
             # The statuses are written once per batch (a record of every quote's
             # outcome) and read back, so the parse is not repeated by the id step.
             status_out = f"{self.state_dir}/quote_status/{attempt}"
-            statuses = _statuses(self.t, pages=pages, stored_raw=bounded).select(
+            statuses = quote_statuses(self.t, pages=pages, stored_raw=bounded).select(
                 "page_id", "table_idx", "row_idx", *M.RAW_KEY, "price_value", "product_category", "status"
             )
             statuses.write.mode("errorifexists").parquet(status_out)

@@ -16,7 +16,7 @@ def test_raw_and_standardized_reruns_append_nothing(spark, root, scratch):
     assert raw_new.count() > 0
     cols = ["raw_id", "source_id", "product_config_id", "price_date", "price_value", "product_category"]
     raw_after = t.raw_prices.select(*cols).unionByName(raw_new.select(*cols))
-    again = prices._statuses(t, stored_raw=raw_after)
+    again = prices.quote_statuses(t, stored_raw=raw_after)
     assert again.where(F.col("status") == "inserted").count() == 0
 
     std_new = prices.raw_to_standard_prices(spark, folder, target=f"{scratch}/std")
