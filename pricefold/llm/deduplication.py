@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefold.llm.components import components
+from pricefold.llm.rows import shared_ids
 from pricefold.llm.textblocks import TextBlock, byte_slices, mix
 from pricefold.session import new_table_path
 from pricefold.sources.store import write_new
@@ -480,6 +481,20 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
     has no shingles and stands alone. Rows that repeat a text are in one group, whatever their
     ids; a null id counts as the smallest. An empty table gives no rows.
     """
+    if shared_ids(docs) is None:
+        return groups_by_id(docs, size, percent)
+    # Texts are fetched by id, so rows that share one are numbered first.
+    rows = docs.select(F.col("doc_id").cast("long").alias("named"), "text", F.monotonically_increasing_id().alias("doc_id"))
+    rows = write_new(rows, new_table_path(docs.sparkSession, "numbered_rows"))
+    found = groups_by_id(rows, size, percent).join(rows.select("doc_id", "named"), "doc_id")
+    least = found.groupBy("component_id").agg(F.min("named").alias("least"), F.bool_or(F.col("named").isNull()).alias("unnamed"))
+    return found.join(least, "component_id").select(
+        F.col("named").alias("doc_id"), "n_shingles", F.when(~F.col("unnamed"), F.col("least")).alias("component_id")
+    )
+
+
+def groups_by_id(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Near duplicates of documents with ids of their own."""
     spark = docs.sparkSession
     signed = write_new(signatures(docs, size), new_table_path(spark, "signatures"))
     own = F.coalesce("doc_id", F.lit(-(2**63)))

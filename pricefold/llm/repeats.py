@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricefold.functions.ids import assign_ids
+from pricefold.llm.rows import shared_ids
 from pricefold.llm.textblocks import TextBlock, byte_slices, mix
 from pricefold.session import new_table_path
 from pricefold.sources.store import write_new
@@ -30,8 +32,9 @@ SLICE_BYTES = 2 << 20
 _POSITION_BITS = np.uint64(28)
 STRETCH = "anchor long, content long, doc_id long, place long, known boolean"
 
-# A place is a text's checksum, a start in bytes and a number of strings, in one sortable number:
-# rows that repeat an id are told apart by their text, and equal rows count as one document.
+# A place is a text's number among those that share its id, a start in bytes and a number of strings, in one
+# sortable number. Equal rows count as one document.
+LEAST_ID = -(2**63)
 _CHECK_BITS, _START_BITS, _COUNT_BITS = 20, 34, 8
 
 
@@ -46,10 +49,24 @@ def place_parts(place: Column) -> tuple[Column, Column, Column]:
 
 
 def identified(docs: DataFrame) -> DataFrame:
-    """Document id (null as the smallest), text and a checksum that tells texts with one id apart."""
+    """``named`` (the id as given), ``text``, and ``doc_id`` and ``check``, which together tell documents apart.
+
+    Texts without an id get the smallest numbers there are, those that share one are numbered by ``check``.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    check = F.shiftrightunsigned(F.xxhash64(text), 64 - _CHECK_BITS)
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), text.alias("text"), check.alias("check"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("named"), text.alias("text"))
+    shared = shared_ids(docs)
+    if shared is None:
+        return rows.select("named", F.col("named").alias("doc_id"), "text", F.lit(0).cast("long").alias("check"))
+    same = F.col("named").eqNullSafe(F.col("shared"))
+    texts = rows.join(shared.toDF("shared"), same, "left_semi").select("named", F.xxhash64("text").alias("hash")).distinct()
+    unnamed = assign_ids(texts.filter("named is null"), "number", ["hash"], LEAST_ID).withColumn("rank", F.lit(0))
+    rank = F.row_number().over(Window.partitionBy("named").orderBy("hash")) - 1
+    within = F.when(rank < 1 << _CHECK_BITS, rank).otherwise(F.raise_error(F.lit("too many different texts share one doc_id")).cast("int"))
+    named = texts.filter("named is not null").select("named", "hash", F.col("named").alias("number"), within.alias("rank"))
+    numbers = write_new(unnamed.select(named.columns).union(named), new_table_path(docs.sparkSession, "text_numbers")).toDF("_named", "_hash", "number", "rank")
+    found = rows.join(numbers, F.col("named").eqNullSafe(F.col("_named")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    return found.select("named", F.coalesce("number", "named").alias("doc_id"), "text", F.coalesce("rank", F.lit(0)).cast("long").alias("check"))
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -241,7 +258,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Earlier means a smaller id, or an
     earlier start in the same document. A null text is empty; a null id is the smallest. Rows
     equal in id and text are one document and lose the same bytes; rows that share an id but
-    not the text are told apart, in a fixed order. ``kept`` is what remains, as bytes, since a
+    not the text are told apart, in a fixed order (a million texts an id at most, more are refused; any number
+    without an id). ``kept`` is what remains, as bytes, since a
     removed passage can end inside a character. An empty table gives no rows.
     """
     known = identified(docs)
@@ -264,11 +282,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
             columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), [*[pa.int64()] * 3, pa.binary()])]
-            yield pa.record_batch([part.column("doc_id"), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.record_batch([part.column("named"), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    rows = known.join(runs, ["doc_id", "check"], "left").select("doc_id", "text", "runs")
-    rows = rows.mapInArrow(removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return rows.withColumn("doc_id", F.when(F.col("doc_id") > -(2**63), F.col("doc_id")))
+    rows = known.join(runs, ["doc_id", "check"], "left").select("named", "text", "runs")
+    return rows.mapInArrow(removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

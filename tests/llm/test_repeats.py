@@ -54,3 +54,13 @@ def test_ranks_tie_exactly_for_equal_strings():
     rank = repeats.equal_strings(data, 12)
     strings = [data[i : i + 12].tobytes() for i in range(len(data) - 12)]
     assert len(set(zip(strings, rank.tolist()))) == len(set(strings)) == len(set(rank[: len(strings)].tolist()))
+
+
+def test_many_texts_without_an_id_or_with_one(spark, scratch):
+    draw = random.Random(5)
+    letters = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    # Made-up texts, all different; some later ones repeat a passage of one of them.
+    rows = [(None, letters(draw.randrange(300))) for _ in range(5000)] + [(7, letters(draw.randrange(300))) for _ in range(1500)]
+    rows += [(8 + i, letters(50) + text[:150] + letters(20)) for i, (_, text) in enumerate(rows[::50])]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(4).write.parquet(f"{scratch}/documents.parquet")
+    assert found(spark, scratch) == plain(rows)
