@@ -1,9 +1,11 @@
 """Find personal data with several weak labelers whose reliability is estimated, in Spark expressions only.
 
 Matches of fixed patterns that pass their checks are always personal data. Every other match is a
-candidate: a pattern check, a gazetteer and the words before it each vote for or against.
-Expectation-maximisation over the counts of vote patterns estimates how reliable each labeler
-is; its posteriors train a logistic classifier, which decides which candidates to add.
+candidate, as are long numbers whose check digit fails, phone numbers without a country code, and strings
+that look like keys and passwords. Its shape, a gazetteer, the words before it and its surroundings each vote for or
+against, or abstain. Expectation-maximisation over the counts of vote patterns estimates how reliable each
+labeler is; its posteriors train a logistic classifier over votes and kind, which decides
+which candidates to add.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 from pricefold.session import new_table_path
 from pricefold.sources.store import write_new
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
+LABELERS = ("form", "listed", "context", "setting")
 # Possessive forms: they match what the plain forms match, in linear time and without deep recursion.
 LOCAL = "[A-Za-z0-9._%+-]"
 PATTERNS = {
@@ -28,6 +31,14 @@ PATTERNS = {
 }
 # Numbers written without a country code: three, three and four digits.
 NATIONAL_PHONE = r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])"
+# Long strings of both letters and digits, as keys, tokens and passwords are.
+SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
+SECRET_NAMES = r"(?i)(?:token|secret|password|passwd|pwd|api.?key|key|auth|bearer|credentials?)[\"']?\s{0,3}[=:]?\s{0,3}[\"']?$"
+ASSIGNED = r"[=:]\s{0,3}[\"']?$"
+# Sixteen digits in one piece or in fours, as on cards and accounts.
+CARD_SHAPE = r"^[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}$"
+# What stands before a match that is only part of something longer, such as a decimal, a path or a name.
+EMBEDDED = r"[A-Za-z0-9_/\\.,#-]$"
 # Top-level domains, first digits of card issuers and country calling codes in common use.
 DOMAINS = "com org net edu gov io info de fr es uk it nl eu ch at be pt pl us ca au in jp cn br mx".split()
 ISSUERS = "4 51 52 53 54 55 34 37 36 38 6011 65 35 62".split()
@@ -37,14 +48,18 @@ HINTS = r"(?i)\b(?:e-?mail|mail|contact|write|call|tel|telephone|phone|mobile|fa
 COUNTERS = r"(?i)\b(?:version|release|isbn|issn|serial|order|invoice|item|part|sku|ticket|section|chapter)\W{0,3}$"
 CONTEXT_CHARS = 24
 LEAST_CERTAINTY = 0.9
+CHUNK = 256
 SPAN = "struct<kind:int,start:int,stop:int>"
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches with their code-point positions and the text before them."""
+    """Leftmost non-overlapping matches with their code-point positions and the text before them.
+
+    Results are gathered in chunks, since adding to an array copies it.
+    """
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     item = "struct<start:int,stop:int,match:string,before:string>"
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{item}>").alias("found"))
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{item}>>").alias("found"))
 
     def add(done: Column, x: Column) -> Column:
         start = done["at"] + F.length(x["between"])
@@ -52,8 +67,13 @@ def matches(text: Column, pattern: str) -> Column:
         new = F.struct(start.alias("start"), stop.alias("stop"), x["match"].alias("match"), F.right(x["between"], F.lit(CONTEXT_CHARS)).alias("before"))
         return F.when(x["match"].isNull(), done).otherwise(F.struct(stop.alias("at"), F.concat(done["found"], F.array(new)).alias("found")))
 
+    def add_chunk(done: Column, pairs: Column) -> Column:
+        part = F.aggregate(pairs, F.struct(done["at"].alias("at"), F.array().cast(f"array<{item}>").alias("found")), add)
+        return F.struct(part["at"].alias("at"), F.concat(done["found"], F.array(part["found"])).alias("found"))
+
     pairs = F.arrays_zip(between.alias("between"), found.alias("match"))
-    return F.aggregate(pairs, nothing, add, lambda done: done["found"])
+    chunks = F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(CHUNK)), lambda i: F.slice(pairs, i, CHUNK))
+    return F.flatten(F.aggregate(chunks, nothing, add_chunk, lambda done: done["found"]))
 
 
 def digits(match: Column) -> Column:
@@ -73,7 +93,14 @@ def checks(kind: str, match: Column) -> Column:
         return F.forall(F.split(match, r"\."), lambda part: part.cast("double") <= 255)
     if kind == "card":
         return F.when(n.between(16, 19), passes_luhn(digits(match))).otherwise(False)
-    return n.between(8, 15) if kind == "phone" else F.lit(True)
+    return n.between(8, 15) if kind == "phone" else F.lit(kind != "secret")
+
+
+def shape(kind: str, match: Column, sound: Column) -> Column:
+    """Whether a match looks like its kind, check digits aside."""
+    if kind == "card":
+        return sound | match.rlike(CARD_SHAPE)
+    return F.length(digits(match)) * 6 >= F.length(match) if kind == "secret" else sound
 
 
 def is_listed(kind: str, match: Column) -> Column:
@@ -88,6 +115,18 @@ def is_listed(kind: str, match: Column) -> Column:
     return F.when(match.startswith("+"), known).otherwise(number.rlike("^[2-9]")) if kind == "phone" else known
 
 
+def votes(kind: str, m: Column, sound: Column) -> dict[str, Column]:
+    """1 for, -1 against, 0 where a labeler cannot tell; issuers are too many for a missing one to count against."""
+    sign = lambda good, other=-1: F.when(good, 1).otherwise(other)
+    context = F.when(m["before"].rlike(HINTS), 1).when(m["before"].rlike(COUNTERS), -1).otherwise(0)
+    listed = m["before"].rlike(SECRET_NAMES) if kind == "secret" else is_listed(kind, m["match"])
+    return {
+        "form": sign(shape(kind, m["match"], sound)), "listed": sign(listed, 0 if kind == "card" else -1),
+        "context": F.when(m["before"].rlike(ASSIGNED), 1).otherwise(context) if kind == "secret" else context,
+        "setting": F.when(m["before"].rlike(EMBEDDED), -1).otherwise(1),
+    }
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """``doc_id`` and every match with its kind, position, check result and votes; texts are searched whole."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -98,13 +137,11 @@ def candidates(docs: DataFrame) -> DataFrame:
 
         def judged(m: Column) -> Column:
             sound = checks(kind, m["match"])
-            sign = lambda good: F.when(good, 1).otherwise(-1)
-            context = F.when(m["before"].rlike(HINTS), 1).when(m["before"].rlike(COUNTERS), -1).otherwise(0)
             fields = {"kind": F.lit(i), "start": m["start"], "stop": m["stop"], "sure": F.lit(False) if national else sound}
-            fields |= {"form": F.lit(1) if national else sign(sound), "listed": sign(is_listed(kind, m["match"])), "context": context}
+            fields |= votes(kind, m, F.lit(True) if national else sound)
             return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-        none = F.array().cast("array<struct<kind:int,start:int,stop:int,sure:boolean,form:int,listed:int,context:int>>")
+        none = F.array().cast(f"array<struct<kind:int,start:int,stop:int,sure:boolean,{','.join(f'{x}:int' for x in LABELERS)}>>")
         return F.when(needed, F.transform(matches(text, pattern), judged)).otherwise(none)
 
     parts = [
@@ -113,17 +150,18 @@ def candidates(docs: DataFrame) -> DataFrame:
         found(2, PATTERNS["card"], numbered),
         found(3, PATTERNS["phone"], F.contains(text, F.lit("+"))),
         found(3, NATIONAL_PHONE, numbered, national=True),
+        found(4, SECRET, numbered),
     ]
     return docs.select("doc_id", F.concat(*parts).alias("found"))
 
 
-def reliabilities(patterns: dict[tuple[int, int, int], float], rounds: int = 50) -> dict[tuple[int, int, int], float]:
+def reliabilities(patterns: dict[tuple[int, ...], float], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """Probability that a candidate with these votes is personal data, by expectation-maximisation.
 
     Each labeler has its own rate of votes for either class; counts are smoothed towards
     labelers that are right four times out of five.
     """
-    rates = [{c: {v: 0.8 if v == c else 0.2 if v else 0.5 for v in (-1, 0, 1)} for c in (-1, 1)} for _ in range(3)]
+    rates = [{c: {v: 0.8 if v == c else 0.2 if v else 0.5 for v in (-1, 0, 1)} for c in (-1, 1)} for _ in LABELERS]
     prior, truth = 0.5, {}
     for _ in range(rounds):
         for votes in patterns:
@@ -131,22 +169,28 @@ def reliabilities(patterns: dict[tuple[int, int, int], float], rounds: int = 50)
             truth[votes] = like[1] / (like[1] + like[-1])
         weight = {c: {p: n * (truth[p] if c > 0 else 1 - truth[p]) for p, n in patterns.items()} for c in (-1, 1)}
         prior = (sum(weight[1].values()) + 5) / (sum(patterns.values()) + 10)
-        for k, c in product(range(3), (-1, 1)):
+        for k, c in product(range(len(LABELERS)), (-1, 1)):
             total = sum(weight[c].values()) + 20
             rates[k][c] = {v: (sum(n for p, n in weight[c].items() if p[k] == v) + {c: 12, 0: 5, -c: 3}[v]) / total for v in (-1, 0, 1)}
     return truth
 
 
-def span_classifier(patterns: dict[tuple[int, int, int], float], steps: int = 2000) -> list[float]:
-    """Weights (shift first) of a logistic classifier over the votes, trained on the estimated truth."""
-    truth, total = reliabilities(patterns), sum(patterns.values()) or 1.0
-    weights = [0.0, 1.0, 1.0, 1.0]
+def span_classifier(patterns: dict[tuple[int, ...], float], steps: int = 1000) -> list[float]:
+    """Weights of a logistic classifier over votes and kind, trained on the estimated truth.
+
+    ``patterns`` counts candidates by their votes and kind.
+    """
+    merged: dict[tuple[int, ...], float] = {}
+    for (*votes, _), n in patterns.items():
+        merged[tuple(votes)] = merged.get(tuple(votes), 0.0) + n
+    truth, total = reliabilities(merged), sum(patterns.values()) or 1.0
+    rows = [((*votes, *(int(kind == k) for k in range(len(KINDS)))), truth[tuple(votes)], n / total) for (*votes, kind), n in patterns.items()]
+    weights = [1.0] * len(LABELERS) + [0.0] * len(KINDS)
     for _ in range(steps):
-        slope = [0.0] * 4
-        for votes, n in patterns.items():
-            x = (1, *votes)
-            error = 1 / (1 + math.exp(-sum(w * v for w, v in zip(weights, x)))) - truth[votes]
-            slope = [s + n / total * error * v for s, v in zip(slope, x)]
+        slope = [1e-4 * w for w in weights]
+        for x, true, share in rows:
+            error = 1 / (1 + math.exp(-sum(w * v for w, v in zip(weights, x)))) - true
+            slope = [s + share * error * v for s, v in zip(slope, x)]
         weights = [w - 0.5 * s for w, s in zip(weights, slope)]
     return weights
 
@@ -160,13 +204,16 @@ def personal_data(docs: DataFrame, least_certainty: float = LEAST_CERTAINTY) ->
     Matches, not texts, are written once to the shared folder, so each text is searched once.
     """
     found = write_new(candidates(docs), new_table_path(docs.sparkSession, "personal_data"))
-    votes = found.select(F.explode("found").alias("m")).groupBy("m.form", "m.listed", "m.context").count()
-    patterns = {(r.form, r.listed, r.context): float(r["count"]) for r in votes.collect()}  # 18 rows at most
-    shift, *weights = span_classifier(patterns)
-    score = lambda m: sum((m[name] * w for name, w in zip(("form", "listed", "context"), weights)), F.lit(shift))
+    counts = found.select(F.explode("found").alias("m")).groupBy(*(f"m.{x}" for x in LABELERS), "m.kind").count()
+    patterns = {tuple(r)[:-1]: float(r["count"]) for r in counts.collect()}  # a few hundred rows at most
+    weights = span_classifier(patterns)
+    features = lambda m: [*(m[x] for x in LABELERS), *(F.when(m["kind"] == k, 1).otherwise(0) for k in range(len(KINDS)))]
+    score = lambda m: sum((x * w for x, w in zip(features(m), weights)), F.lit(0.0))
     limit = math.log(least_certainty / (1 - least_certainty))
     rows = found.withColumn("sure", F.filter("found", lambda m: m["sure"]))
-    added = F.filter("found", lambda m: ~m["sure"] & (score(m) >= limit) & ~F.exists("sure", lambda s: (s["start"] < m["stop"]) & (m["start"] < s["stop"])))
+    # Whatever the others say, a wrong shape or a word such as "order" before a number rules it out.
+    possible = lambda m: ~m["sure"] & (m["form"] > 0) & (m["context"] >= 0)
+    added = F.filter("found", lambda m: possible(m) & (score(m) >= limit) & ~F.exists("sure", lambda s: (s["start"] < m["stop"]) & (m["start"] < s["stop"])))
     spans = lambda x: F.array_sort(F.transform(x, lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["stop"].alias("stop"))))
     return rows.select("doc_id", spans(F.col("sure")).alias("sure"), spans(F.concat("sure", added)).alias("spans"))
 
@@ -195,5 +242,5 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind and all positions."""
     rows = personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
     of_kind = lambda i: F.size(F.filter("sure", lambda s: s["kind"] == i)).cast("long")
-    counts = [of_kind(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    counts = [of_kind(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS) if kind != "secret"]
     return rows.select("doc_id", *counts, F.sha2(written(F.col("sure")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
