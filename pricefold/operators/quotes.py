@@ -6,8 +6,8 @@ detection, blank and over-wide row rules, day-column recognition and the
 target column are computed with higher-order array functions on that row, so
 the whole chain is narrow: no shuffle between a page and its quotes.
 
-Copies of a landed page (rows sharing ``page_id``) give identical tables; the
-long-form outputs drop them by their position key.
+Copies of a landed page (rows sharing ``page_id``) give identical tables, so they are
+dropped before their pages are parsed.
 """
 
 from __future__ import annotations

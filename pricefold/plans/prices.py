@@ -31,12 +31,24 @@ NULL_SAFE = ("location_id",)
 
 # --- pages -> quote tables ------------------------------------------------------------
 
-def parsed_pages(price_pages: DataFrame, landed_only: bool = False) -> DataFrame:
-    """Per-table rows of price pages that carry html (only HTTP 200 pages with ``landed_only``)."""
+def single_pages(pages: DataFrame, keys: tuple[str, ...] = ("page_id",)) -> DataFrame:
+    """The pages without their copies. Only pages that do repeat are shuffled, and nothing that is parsed from them.
+
+    The ids of these are written first, so that their true size decides how they are joined.
+    """
+    repeated = write_new(pages.groupBy(*keys).count().where("count > 1").select(*keys), new_table_path(pages.sparkSession, "repeated_pages"))
+    if repeated.isEmpty():
+        return pages
+    copies = pages.join(repeated, list(keys), "left_semi").dropDuplicates(list(keys))
+    return pages.join(repeated, list(keys), "left_anti").unionByName(copies)
+
+
+def parsed_pages(price_pages: DataFrame, landed_only: bool = False, copies: bool = False) -> DataFrame:
+    """Per-table rows of price pages that carry html (only HTTP 200 pages with ``landed_only``), each page once unless ``copies``."""
     pages = price_pages.where(F.col("html").isNotNull())
     if landed_only:
         pages = pages.where(F.col("status") == 200)
-    return page_tables(pages, keep=PAGE_COLS)
+    return page_tables(pages if copies else single_pages(pages), keep=PAGE_COLS)
 
 
 def page_quotes(price_pages: DataFrame, landed_only: bool = False, dedupe: bool = True) -> DataFrame:
@@ -45,9 +57,8 @@ def page_quotes(price_pages: DataFrame, landed_only: bool = False, dedupe: bool
     With ``dedupe=False`` copies of a landed page repeat their quotes, for callers
     whose own keyed step collapses them without another shuffle.
     """
-    qt = Q.quote_tables(parsed_pages(price_pages, landed_only))
-    quotes = Q.target_quotes(qt, keep=["page_id", "source", "fetched_at"])
-    return quotes.dropDuplicates(["page_id", "table_idx", "row_idx"]) if dedupe else quotes
+    qt = Q.quote_tables(parsed_pages(price_pages, landed_only, copies=not dedupe))
+    return Q.target_quotes(qt, keep=["page_id", "source", "fetched_at"])
 
 
 def html_table_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,22 +66,22 @@ def html_table_cells(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     price = t.price_pages.where(F.col("html").isNotNull()).select(F.lit("price").alias("kind"), "page_id", "html")
     fx = t.fx_pages.select(F.lit("fx").alias("kind"), "page_id", "html")
-    cells = table_cells(page_tables(price.unionByName(fx), keep=["kind", "page_id"]))
-    return cells.dropDuplicates(["kind", "page_id", "table_idx", "row_idx"])
+    pages = single_pages(price.unionByName(fx), ("kind", "page_id"))
+    return table_cells(page_tables(pages, keep=["kind", "page_id"]))
 
 
 def quote_table_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Data rows of quote tables bound to header names, in long form."""
     t = Tables(spark, folder)
     qt = Q.quote_tables(parsed_pages(t.price_pages), date_col=None)
-    return Q.table_rows(qt).dropDuplicates(["page_id", "table_idx", "row_idx", "col_idx"])
+    return Q.table_rows(qt)
 
 
 def header_day_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Day-named headers of each quote table and which one is the page's own day."""
     t = Tables(spark, folder)
     qt = Q.quote_tables(parsed_pages(t.price_pages))
-    return Q.day_columns(qt).dropDuplicates(["page_id", "table_idx", "col_idx"])
+    return Q.day_columns(qt)
 
 
 def target_day_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,14 +96,14 @@ def quote_price_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell under a day column, parsed to decimal(18,4), flagged when unreadable."""
     t = Tables(spark, folder)
     qt = Q.quote_tables(parsed_pages(t.price_pages))
-    return Q.day_cells(qt).dropDuplicates(["page_id", "table_idx", "row_idx", "col_idx"])
+    return Q.day_cells(qt)
 
 
 def page_tables_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Quote tables unioned by header name into commodity, sectors and change text columns."""
     t = Tables(spark, folder)
     qt = Q.quote_tables(parsed_pages(t.price_pages), date_col=None)
-    return Q.wide_rows(qt).dropDuplicates(["page_id", "table_idx", "row_idx"])
+    return Q.wide_rows(qt)
 
 
 # --- matching and the raw load ---------------------------------------------------------
@@ -242,7 +253,7 @@ def ignored_price_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def quote_change_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each quote's two day prices against the change its page states, to catch misread prices."""
     tables = Q.quote_tables(parsed_pages(Tables(spark, folder).price_pages))
-    return Q.change_checks(tables).dropDuplicates(["page_id", "table_idx", "row_idx"])
+    return Q.change_checks(tables)
 
 
 def commodity_base_unit_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,3 +57,11 @@ def test_quotes_are_never_broadcast(spark, root):
         text = job(spark, f"{root}/sf0.1")._jdf.queryExecution().executedPlan().toString()
         assert "MapInArrow" in text and "BroadcastExchange" in text
         assert "MapInArrow" not in broadcast_parts(text)
+
+
+def test_cells_of_parsed_pages_are_not_shuffled(spark, root):
+    jobs = (prices.html_table_cells, prices.quote_table_rows, prices.header_day_columns, prices.target_day_quotes, prices.quote_price_parse,
+            prices.page_tables_wide, prices.quote_change_check)
+    for job in jobs:
+        text = job(spark, f"{root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+        assert "MapInArrow" in text and "Exchange" not in text.split("MapInArrow")[0], job.__name__
