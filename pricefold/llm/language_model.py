@@ -3,7 +3,7 @@
 The model is a trie cut into shards: words sorted by hash, Elias-Fano coded pointers from each word
 to the words seen after it, and a quantised probability for each of those. A shard holds one range
 of hashes, so no task and no driver ever holds the whole model. Texts travel as slices of about
-half a million tokens: each slice sends every shard its distinct word pairs once, with how often
+three quarters of a million tokens: each slice sends every shard its distinct word pairs once, with how often
 training texts have them, and gets their probabilities back.
 """
 
@@ -23,7 +23,7 @@ from pricefold.llm.textblocks import TextBlock, byte_slices, mix
 from pricefold.session import new_table_path
 from pricefold.sources.store import write_new
 
-SLICE_TOKENS = 1 << 19
+SLICE_TOKENS = 3 << 18
 SHARD_TOKENS = 2 << 20
 # How many tokens the single-word model weighs against those seen after a word.
 PRIOR_TOKENS = 30.0
