@@ -31,18 +31,17 @@ LEFT JOIN {catalog_values_sql()} ON lower(cat.unit) = {key_sql('u.code')}
 """
 
 _CONVERTED = f"""
-SELECT e.*, cat.factor, cat.base_unit,
-       cat.factor IS NOT NULL AND e.input_quantity IS NOT NULL AND e.input_quantity <> 0 AS usable
+SELECT e.*, cat.factor, cat.base_unit
 FROM ({RAW_PRICE_ENRICHED_SQL}) e
 LEFT JOIN {catalog_values_sql()} ON lower(cat.unit) = {key_sql('e.expected_unit_code')}
 """
 
 UNIT_CONVERSION_SQL = f"""
 SELECT raw_id, expected_unit_code,
-       CASE WHEN usable THEN coalesce(base_unit, expected_unit_code) END AS final_unit_code,
-       CASE WHEN usable THEN input_quantity::DOUBLE / factor END AS base_quantity,
-       CASE WHEN usable THEN price_value::DOUBLE * (input_quantity::DOUBLE / factor) END AS si_price_value,
-       CASE WHEN usable THEN price_value::DOUBLE / (input_quantity::DOUBLE / factor) END AS price_per_base_unit
+       CASE WHEN factor IS NOT NULL THEN coalesce(base_unit, expected_unit_code) END AS final_unit_code,
+       input_quantity::DOUBLE / factor AS base_quantity,
+       price_value::DOUBLE * (input_quantity::DOUBLE / factor) AS si_price_value,
+       CASE WHEN input_quantity <> 0 THEN price_value::DOUBLE / (input_quantity::DOUBLE / factor) END AS price_per_base_unit
 FROM ({_CONVERTED})
 """
 

@@ -11,8 +11,10 @@ from pricefold.functions.ids import next_id
 from pricefold.operators import fx as FX
 from pricefold.operators.planning import fx_requests
 from pricefold.functions.units import unit_catalog
-from pricefold.operators.conversion import convert_units
-from pricefold.plans.prices import commodity_base_unit_prices, new_standard, raw_price_enriched, standard_candidates
+from pricefold.operators.conversion import convert_units, unit_factors
+from pricefold.plans.prices import (
+    commodity_base_unit_prices, load_raw_prices, new_standard, raw_price_enriched, standard_candidates
+)
 from pricefold.session import as_of, new_table_path
 from pricefold.sources.fetch import fetch_pages
 from pricefold.sources.html import page_tables, select_options
@@ -263,6 +265,37 @@ def usd_prices(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def upload_price_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The latest price of every configuration flagged for upload, in US dollars per expected unit, with readable names.
+
+    Prices that the landed pages add to the stored ones count too; they are written under ``target``.
+    """
+    t = Tables(spark, folder)
+    flagged = t.product_inputs.where("upload_on_pr").withColumnRenamed("input_id", "product_config_id")
+    columns = ["product_config_id", "price_date", "raw_id", "price_value"]
+    added = load_raw_prices(spark, t, target or new_table_path(spark, "upload_feed")).appended
+    prices = t.raw_prices.select(*columns).unionByName(added.select(*columns)).join(flagged, "product_config_id", "left_semi")
+    latest = prices.groupBy("product_config_id").agg(
+        F.max_by(F.struct("price_date", "price_value"), F.struct("price_date", -F.col("raw_id"))).alias("_last")
+    ).select("product_config_id", "_last.*")
+    units = unit_factors(t.measure_units, unit_catalog(spark))
+    unit = lambda side: units.select(F.col("unit_id").alias(f"{side}_unit_id"), *[F.col(c).alias(f"_{side}_{c}") for c in ("code", "category", "factor")])
+    rates = _usd_daily(spark, t).select(F.col("currency_id").alias("input_currency_id"), F.col("day").alias("price_date"), "rate")
+    j = latest.join(flagged.drop("last_update"), "product_config_id").join(rates, ["input_currency_id", "price_date"], "left")
+    names = [("price_sources", "source_id", "name", "source"), ("products", "product_id", "name", "product"), ("locations", "location_id", "name", "location")]
+    for table, id_col, name, alias in names:
+        j = j.join(t[table].select(id_col, F.col(name).alias(alias)), id_col, "left")
+    j = j.join(t.currencies.select(F.col("currency_id").alias("input_currency_id"), F.col("code").alias("currency")), "input_currency_id", "left")
+    j = j.join(unit("input"), "input_unit_id", "left").join(unit("expected"), "expected_unit_id", "left")
+    usd = F.try_divide(F.col("price_value").cast("double"), F.when(F.col("currency") == "USD", 1.0).otherwise(F.col("rate")))
+    quantity = F.col("input_quantity").cast("double") / F.col("_input_factor") * F.col("_expected_factor")
+    return j.select(
+        F.col("product_config_id").alias("input_id"), "source", "product", "location", "price_date", F.col("price_value").alias("price"),
+        "currency", F.col("_expected_code").alias("expected_unit"), usd.alias("price_usd"),
+        F.when(F.col("_input_category") == F.col("_expected_category"), F.try_divide(usd, quantity)).alias("usd_per_expected_unit"),
+    )
+
+
 def monthly_product_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's monthly price in US dollars per base unit over all sources, with the change from the month before.
 

@@ -78,13 +78,8 @@ def test_config_audit_fields(spark, root, scale):
     assert {r.last_update for r in rows} == {datetime(2025, 7, 1)}
 
 
-@pytest.mark.parametrize("scale", SCALES)
-def test_monthly_product_prices(spark, root, scale):
-    folder = f"{root}/{scale}"
-    configs = {c["input_id"]: c for c in brute.read(folder, "product_inputs")}
-    units = {u["unit_id"]: u["code"] for u in brute.read(folder, "measure_units")}
-    usd = next(c["currency_id"] for c in brute.read(folder, "currencies") if c["code"] == "USD")
-    known = {unit.lower(): (base, factor) for _, unit, base, factor, _ in sorted(catalog_rows(), key=lambda r: -r[4])}
+def dollar_rates(folder, usd):
+    """A function of (currency, day): the last known rate to the dollar, None without one."""
     quoted = defaultdict(dict)
     for (day, base, currency), (rate, *_) in brute.daily_rates(folder).items():
         if base == usd:
@@ -97,6 +92,49 @@ def test_monthly_product_prices(spark, root, scale):
                 return None
         return 1.0 if currency == usd else quoted[currency][day]
 
+    return rate
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_upload_price_feed(spark, root, scale):
+    folder = f"{root}/{scale}"
+    named = lambda table, key, name: {r[key]: r[name] for r in brute.read(folder, table)}
+    sources, products, locations = (named(f"{x}s" if x != "source" else "price_sources", f"{x}_id", "name") for x in ("source", "product", "location"))
+    currencies, units = named("currencies", "currency_id", "code"), named("measure_units", "unit_id", "code")
+    rate = dollar_rates(folder, next(i for i, code in currencies.items() if code == "USD"))
+    known = {unit.lower(): (category, factor) for category, unit, _, factor, _ in sorted(catalog_rows(), key=lambda r: -r[4])}
+    last = {}
+    for r in brute.read(folder, "raw_prices"):
+        last[r["product_config_id"]] = max(last.get(r["product_config_id"], ()), (r["price_date"], -r["raw_id"], r["price_value"]))
+    fetched = sorted((v for v in brute.quote_statuses(folder).values() if v[3] == "inserted"), key=lambda v: v[2])
+    for _, config, day, _, q in fetched:
+        if config not in last or day > last[config][0]:
+            last[config] = (day, None, q["price_value"])
+    want = {}
+    for c in brute.read(folder, "product_inputs"):
+        if c["upload_on_pr"] and c["input_id"] in last:
+            day, _, price = last[c["input_id"]]
+            dollars = rate(c["input_currency_id"], day)
+            usd = float(price) / dollars if dollars else None
+            given, expected = (known.get(brute.key(units.get(c[f"{x}_unit_id"]))) for x in ("input", "expected"))
+            fits = given and expected and given[0] == expected[0] and c["input_quantity"] and usd is not None
+            want[c["input_id"]] = (sources.get(c["source_id"]), products.get(c["product_id"]), locations.get(c["location_id"]), day, price, currencies.get(c["input_currency_id"]),
+                                   units.get(c["expected_unit_id"]), usd, usd / (float(c["input_quantity"]) / given[1] * expected[1]) if fits else None)
+    got = {r.input_id: tuple(r)[1:] for r in rates.upload_price_feed(spark, folder).collect()}
+    assert got.keys() == want.keys() and got
+    for i, values in want.items():
+        assert got[i][:7] == values[:7]
+        assert [x or 0 for x in got[i][7:]] == pytest.approx([x or 0 for x in values[7:]], rel=1e-9)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_monthly_product_prices(spark, root, scale):
+    folder = f"{root}/{scale}"
+    configs = {c["input_id"]: c for c in brute.read(folder, "product_inputs")}
+    units = {u["unit_id"]: u["code"] for u in brute.read(folder, "measure_units")}
+    usd = next(c["currency_id"] for c in brute.read(folder, "currencies") if c["code"] == "USD")
+    known = {unit.lower(): (base, factor) for _, unit, base, factor, _ in sorted(catalog_rows(), key=lambda r: -r[4])}
+    rate = dollar_rates(folder, usd)
     groups = defaultdict(list)
     sources = {s["source_id"] for s in brute.read(folder, "price_sources")}
     for r in brute.read(folder, "raw_prices"):
