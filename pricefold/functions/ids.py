@@ -42,3 +42,16 @@ def assign_ids(df: DataFrame, id_col: str, order_cols: list[str], start: int, bu
     return out.withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_rank") - 1).cast("bigint")).drop(
         "_bucket", "_rank", "_offset"
     )
+
+
+def assign_ids_in_order(df: DataFrame, id_col: str, group_col: str, order_col: str, start: int) -> DataFrame:
+    """Add ``id_col``: rows numbered from ``start``, group after group, by ``order_col`` (unique in a group).
+
+    Groups are numbered by themselves; only one row per group meets in a single task.
+    """
+    sizes = df.groupBy(F.col(group_col).alias("_group")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_group", F.coalesce(before, F.lit(0)).alias("_offset"))
+    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(group_col).orderBy(order_col)))
+    out = ranked.join(offsets, ranked[group_col].eqNullSafe(offsets["_group"]))
+    return out.withColumn(id_col, (F.lit(start - 1) + F.col("_offset") + F.col("_rank")).cast("bigint")).drop("_group", "_rank", "_offset")

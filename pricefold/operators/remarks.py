@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricefold.functions.text import ustrip
+from pricefold.functions.text import key, ustrip
 from pricefold.session import ship_code_with_tasks
 from pricefold.sources.arrow import arrow_schema
 
@@ -157,12 +157,29 @@ def validate_replies(df: DataFrame, reply_col: str = "reply") -> DataFrame:
     return df.withColumn("error", error).withColumn("valid", F.col("error").isNull()).withColumn("parsed", parsed)
 
 
+def _own_or_default(own: Column, default: Column) -> Column:
+    return F.when(own.isNull() | (own == ""), default).otherwise(own)
+
+
 def commodity_units(validated: DataFrame, id_col: str = "remark_id") -> DataFrame:
     """Per remark and commodity, its own weight and price unit, else the remark's default."""
     v = validated.where("valid").select(id_col, "parsed.default", F.explode("parsed.commodities").alias("commodity", "u"))
+    units = [_own_or_default(F.col(f"u.{field}"), F.col(f"default.{field}")).alias(field) for field in ("weight", "price")]
+    return v.select(id_col, "commodity", *units)
+
+
+def stated_units(parsed: Column, product_key: Column) -> Column:
+    """``struct(weight, price)`` that a parsed reply states for a product.
+
+    Of the commodities that the product's key equals or continues after a space, the longest counts; of
+    equal keys the first by code point. Without one, and for fields it leaves blank, the reply's default holds.
+    """
 
-    def pick(field):
-        own = F.col(f"u.{field}")
-        return F.when(own.isNull() | (own == ""), F.col(f"default.{field}")).otherwise(own).alias(field)
+    def covers(entry: Column) -> Column:
+        name = key(entry["key"])
+        return F.coalesce((product_key == name) | product_key.startswith(F.concat(name, F.lit(" "))), F.lit(False))
 
-    return v.select(id_col, "commodity", pick("weight"), pick("price"))
+    fits = F.filter(F.map_entries(parsed["commodities"]), covers)
+    ranked = F.transform(fits, lambda e: F.struct((-F.length(key(e["key"]))).alias("order"), e["key"].alias("name"), e["value"].alias("units")))
+    own, default = F.array_min(ranked)["units"], parsed["default"]
+    return F.struct(*(_own_or_default(own[field], default[field]).alias(field) for field in ("weight", "price")))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold.functions.ids import assign_ids, next_id
+from pricefold.functions.ids import assign_ids, assign_ids_in_order, next_id
 from pricefold.operators import workbook as WB
 from pricefold.plans.prices import quote_statuses
 from pricefold.session import as_of, new_table_path
@@ -31,14 +31,15 @@ class WorkbookLoad:
 
 
 def plan_workbook_load(spark: SparkSession, t: Tables, stage: str | None = None,
-                       sheet_rows: DataFrame | None = None) -> WorkbookLoad:
+                       sheet_rows: DataFrame | None = None, ids_in_order: bool = False) -> WorkbookLoad:
     """The whole workbook load as DataFrames.
 
     ``sheet_rows`` defaults to the stored sheet-row table; pass rows read from
     workbook files (:func:`pricefold.sources.workbook.read_workbooks`) to load those.
     Without ``stage`` nothing is written. With it, the cleaned rows, the new
     dimension rows and the resolved rows are written there once and read back,
-    so the several outputs of a load do not each recompute them.
+    so the several outputs of a load do not each recompute them. With ``ids_in_order`` new
+    configs are numbered by file name and row, so that of two the later row has the higher id.
     """
 
     def staged(df: DataFrame, name: str) -> DataFrame:
@@ -61,8 +62,11 @@ def plan_workbook_load(spark: SparkSession, t: Tables, stage: str | None = None,
         allowMissingColumns=True,
     )
     resolved = staged(WB.resolve_rows(ok, products, sources, t.locations, t.currencies, t.measure_units), "resolved_rows")
-    configs = assign_ids(WB.new_configs(resolved, t.product_inputs), "input_id", WB.CONFIG_KEY,
-                         next_id(t.product_inputs, "input_id"))
+    configs, first_id = WB.new_configs(resolved, t.product_inputs), next_id(t.product_inputs, "input_id")
+    if ids_in_order:
+        configs = assign_ids_in_order(configs, "input_id", *WB.ROW_KEY, first_id)
+    else:
+        configs = assign_ids(configs, "input_id", WB.CONFIG_KEY, first_id)
     configs = staged(configs, "new_configs")
     chosen = configs.select(*WB.ROW_KEY, F.lit(True).alias("_new"))
     statuses = (
@@ -142,8 +146,18 @@ def load_workbook_files(spark: SparkSession, folder: str, path: str, target: str
     return _load_workbooks(spark, Tables(spark, folder), target or new_table_path(spark, "workbook_load"), rows)
 
 
-def _load_workbooks(spark: SparkSession, t: Tables, target: str, sheet_rows: DataFrame | None = None) -> DataFrame:
-    load = plan_workbook_load(spark, t, stage=f"{target}/_stage", sheet_rows=sheet_rows)
+def load_uploads(spark: SparkSession, t: Tables, target: str) -> DataFrame:
+    """Load the stored workbook files in the order of their upload; write and return what :func:`workbook_product_inputs` does.
+
+    In the row statuses an upload goes by its time, id and file name, since a file may be uploaded again.
+    """
+    upload = F.concat_ws("/", F.date_format("uploaded_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lpad(F.col("file_id").cast("string"), 19, "0"), "file_name")
+    rows = workbook_rows(t.workbook_files.select(upload.alias("file_name"), "content"), keep=["file_name"])
+    return _load_workbooks(spark, t, target, rows, ids_in_order=True)
+
+
+def _load_workbooks(spark: SparkSession, t: Tables, target: str, sheet_rows: DataFrame | None = None, ids_in_order: bool = False) -> DataFrame:
+    load = plan_workbook_load(spark, t, stage=f"{target}/_stage", sheet_rows=sheet_rows, ids_in_order=ids_in_order)
     stamp = F.lit(as_of(spark)).cast("timestamp_ntz")
     write_new(load.new_dimensions.where(F.col("kind") == "product")
               .select(F.col("new_id").alias("product_id"), "name", stamp.alias("last_update")), f"{target}/products_appended")

@@ -148,6 +148,12 @@ class Tables:
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
 
+    def replaced(self, **frames: DataFrame) -> Tables:
+        """The same folder with ``frames`` in place of the stored tables of these names."""
+        out = Tables(self.spark, self.folder)
+        out._cache = self._cache | frames
+        return out
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
