@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricefold.functions.text import key
+from pricefold.operators.merge import key_condition
+from pricefold.session import new_table_path
+from pricefold.sources.store import write_new
 
 # Placeholder in a source's URL template that the request day replaces.
 DATE_PLACEHOLDER = "REPLACEDATEHERE"
@@ -99,15 +102,33 @@ def unfetched(requests: DataFrame, price_sources: DataFrame, price_pages: DataFr
     )
 
 
+def _landed() -> Column:
+    return (F.col("status") == 200) & F.col("html").isNotNull()
+
+
 def latest_pages(price_pages: DataFrame) -> DataFrame:
-    """One successful page per (source key, day, url): latest fetch, then larger page_id."""
-    p = price_pages.withColumn("source_key", key("source"))
-    ok = (F.col("status") == 200) & F.col("html").isNotNull()
+    """One successful page per (source key, day, url): latest fetch, then larger page_id.
+
+    Only pages that were fetched or written more than once are shuffled. Their keys are written first,
+    so that their true size decides how they are joined.
+    """
+    pages, keys = price_pages.withColumn("source_key", key("source")), ["source_key", "page_date", "url"]
+    path = new_table_path(price_pages.sparkSession, "refetched_pages")
+    again = write_new(pages.groupBy(*keys).count().where("count > 1").select(*keys), path)
+    same = key_condition(pages, again, keys, null_safe=tuple(keys))
+    single = pages.join(again, same, "left_anti").where(_landed()).select(
+        "page_id", F.col("source_key").alias("source"), "page_date", "url", "fetched_at", "status", "attempts", "html",
+        F.lit(1).cast("bigint").alias("fetches"),
+    )
+    return single.unionByName(_latest_of_each(pages.join(again, same, "left_semi")))
+
+
+def _latest_of_each(p: DataFrame) -> DataFrame:
     payload = F.struct("page_id", "fetched_at", "status", "attempts", "html")
-    order = F.when(ok, F.struct("fetched_at", "page_id"))
+    order = F.when(_landed(), F.struct("fetched_at", "page_id"))
     g = p.groupBy("source_key", "page_date", "url").agg(
         F.max_by(payload, order).alias("_w"),
-        F.max(ok.cast("int")).alias("_ok"),
+        F.max(_landed().cast("int")).alias("_ok"),
         F.count_distinct("page_id").alias("fetches"),
     )
     return g.where(F.col("_ok") == 1).select(

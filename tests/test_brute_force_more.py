@@ -135,3 +135,19 @@ def test_daily_usd_rates_and_load_outcomes(spark, root, scale):
         counts[(page_id, reason or ("accepted" if pair_ok[page_id] else "unknown_pair"))] += 1
     got_counts = {(r.page_id, r.outcome): r.rows for r in rates.fx_load_outcomes(spark, folder).collect()}
     assert got_counts == dict(counts)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_latest_page_per_day_matches(spark, root, scale):
+    groups: dict = {}
+    for p in brute.read(f"{root}/{scale}", "price_pages"):
+        groups.setdefault((brute.key(p["source"]), p["page_date"], p["url"]), []).append(p)
+    want = {}
+    for k, pages in groups.items():
+        landed = [p for p in pages if p["status"] == 200 and p["html"] is not None]
+        if landed:
+            last = max(landed, key=lambda p: (p["fetched_at"], p["page_id"]))
+            want[k] = (last["page_id"], last["fetched_at"], last["html"], len({p["page_id"] for p in pages}))
+    rows = fetching.latest_page_per_day(spark, f"{root}/{scale}").collect()
+    assert len(rows) == len(want)
+    assert {(r.source, r.page_date, r.url): (r.page_id, r.fetched_at, r.html, r.fetches) for r in rows} == want
