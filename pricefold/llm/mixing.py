@@ -7,9 +7,11 @@ the quota takes words from its start, going round again when it asks for more th
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +22,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 MOST_REPEATS = 3
 BLOCK_WORDS = 16
 SHARD_WORDS = 4 << 20
-# Shards of one source, at most; those of a larger source hold more words.
-MOST_SHARDS = 4096
 
 
 def targets(sizes: dict[str | None, int], weigh: Callable[[int], float], most: int = MOST_REPEATS) -> dict[str | None, float]:
@@ -54,12 +54,27 @@ def apportion(claims: list[float], seats: int) -> list[int]:
     while sum(held) > seats:
         divisor *= 1 + max(1e-12, (sum(held) - seats) / (2 * seats))
         held = [math.floor(c / divisor + 0.5) for c in claims]
+    order = [(-c / (2 * n + 1), i) for i, (c, n) in enumerate(zip(claims, held))]
+    heapq.heapify(order)
     for _ in range(seats - sum(held)):
-        best = max(range(len(claims)), key=lambda i: (claims[i] / (2 * held[i] + 1), -i))
+        best = order[0][1]
         held[best] += 1
+        heapq.heapreplace(order, (-claims[best] / (2 * held[best] + 1), best))
     return held
 
 
+def shard_quotas(shards: DataFrame, block_words: int) -> DataFrame:
+    """Deal each source's blocks to its shards (source, shard, shard_size, blocks) by their size."""
+
+    def dealt(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("shard")
+        given = apportion(rows["shard_size"].astype(float).tolist(), int(rows["blocks"].iloc[0]))
+        quota = [min(n * block_words, MOST_REPEATS * size) for n, size in zip(given, rows["shard_size"].tolist())]
+        return rows[["source", "shard", "shard_size"]].assign(quota=quota)
+
+    return shards.groupBy("source").applyInPandas(dealt, "source string, shard long, shard_size long, quota long")
+
+
 def mix_sources(
     docs: DataFrame, weigh: Callable[[int], float] = lambda i: 1 + i % 3, seed: int = 1, block_words: int = BLOCK_WORDS, key: str = "doc_id"
 ) -> DataFrame:
@@ -68,8 +83,8 @@ def mix_sources(
     ``weigh`` gives the weight of the i-th source, sources standing in code-point order with null
     last. The mix takes the whole document ``passes`` times and then its first ``rest`` words, never
     more than three times its size. Texts without words have size 0 and are never taken.
-    Repeated rows count each. One row per source and shard of a source reaches the driver, and
-    a source has a bounded number of shards, however large it is. The column ``key`` is kept too.
+    Repeated rows count each. One row per source reaches the driver; a source's shards, one for every
+    four million words, get their quotas in a task. The column ``key`` is kept too.
     """
     spark, ids = docs.sparkSession, list(dict.fromkeys(["doc_id", key]))
     sized = docs.select(*ids, F.col("source").cast("string"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
@@ -78,27 +93,24 @@ def mix_sources(
     wanted = targets(totals, weigh)
     names = list(wanted)
 
-    shards = {s: min(MOST_SHARDS, max(1, math.ceil(totals[s] / SHARD_WORDS))) for s in names}
-    plan = spark.createDataFrame([(s, totals[s], wanted[s], shards[s]) for s in names], "source string, source_size long, target double, shards int")
+    # Plans and quotas are written, so that their true size decides how they are joined.
+    shards = [max(1, math.ceil(totals[s] / SHARD_WORDS)) for s in names]
+    blocks = apportion([wanted[s] for s in names], round(sum(wanted.values()) / block_words))
+    plan = spark.createDataFrame(
+        [(s, totals[s], wanted[s], *x) for s, *x in zip(names, shards, blocks)],
+        "source string, source_size long, target double, shards int, blocks long",
+    )
+    plan = write_new(plan.coalesce(1), new_table_path(spark, "source_plan"))
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
-    dealt = sized.join(F.broadcast(plan), same(sized, plan)).select(*ids, sized["source"], "size", "source_size", "target", "shards")
+    dealt = sized.join(plan, same(sized, plan)).select(*ids, sized["source"], "size", "source_size", "target", "shards", "blocks")
     order = F.xxhash64(F.lit(seed), "doc_id", "source", "size")
     dealt = dealt.withColumn("order", order).withColumn("shard", F.pmod(F.xxhash64("order"), "shards"))
-
-    by_shard: dict[str | None, dict[int, int]] = {s: {} for s in names}
-    for r in dealt.groupBy("source", "shard").agg(F.sum("size").alias("size")).collect():
-        by_shard[r.source][r.shard] = r.size
-    quotas = []
-    blocks = apportion([wanted[s] for s in names], round(sum(wanted.values()) / block_words))
-    for source, n in zip(names, blocks):
-        parts = sorted(by_shard[source].items())
-        for (shard, size), given in zip(parts, apportion([float(size) for _, size in parts], n)):
-            quotas.append((source, shard, size, min(given * block_words, MOST_REPEATS * size)))
-    quota = spark.createDataFrame(quotas, "source string, shard long, shard_size long, quota long")
+    by_shard = dealt.groupBy("source", "shard", "blocks").agg(F.sum("size").alias("shard_size"))
+    quota = write_new(shard_quotas(by_shard, block_words), new_table_path(spark, "shard_quotas"))
 
     before = Window.partitionBy("source", "shard").orderBy("order", *ids, "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = dealt.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
-    rows = placed.join(F.broadcast(quota), same(placed, quota) & (placed["shard"] == quota["shard"]))
+    rows = placed.join(quota, same(placed, quota) & (placed["shard"] == quota["shard"]))
     passes = F.when(F.col("shard_size") > 0, F.expr("quota div shard_size")).otherwise(0)
     rest = F.when(F.col("shard_size") > 0, F.greatest(F.lit(0), F.least("size", F.expr("quota % shard_size") - F.col("before")))).otherwise(0)
     rows = rows.select(*ids, placed["source"], "size", "source_size", "target", passes.alias("passes"), rest.cast("long").alias("rest"))
