@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from pricefold.llm.components import components
 from pricefold.llm.rows import shared_ids
-from pricefold.llm.textblocks import TextBlock, byte_slices, mix
+from pricefold.llm.textblocks import TextBlock, mix
 from pricefold.session import new_table_path
+from pricefold.sources.arrow import byte_slices
 from pricefold.sources.store import write_new
 
 SIMILAR_PERCENT = 85

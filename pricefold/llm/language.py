@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold.llm.textblocks import TextBlock, byte_slices
+from pricefold.llm.textblocks import TextBlock
+from pricefold.sources.arrow import byte_slices
 
 DEPTH = 3
 UNKNOWN = "und"

@@ -19,8 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold.llm.textblocks import TextBlock, byte_slices, mix
+from pricefold.llm.textblocks import TextBlock, mix
 from pricefold.session import new_table_path
+from pricefold.sources.arrow import byte_slices
 from pricefold.sources.store import write_new
 
 SLICE_TOKENS = 3 << 18

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricefold.llm.textblocks import TextBlock, byte_slices, mix, owners
+from pricefold.llm.textblocks import TextBlock, mix, owners
 from pricefold.session import new_table_path
+from pricefold.sources.arrow import byte_slices
 from pricefold.sources.store import append
 
 SLOTS = 2048

@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold.llm.textblocks import byte_slices
 from pricefold.llm.tokens import encoder
+from pricefold.sources.arrow import byte_slices
 
 WINDOW = 2048
 END_ID = 1

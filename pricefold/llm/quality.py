@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefold.llm.textblocks import TextBlock, byte_slices, mix, owners
+from pricefold.llm.textblocks import TextBlock, mix, owners
+from pricefold.sources.arrow import byte_slices
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 8

@@ -6,7 +6,6 @@ comes from two prefix sums. Equal strings always get equal hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -22,19 +21,6 @@ _IS_WORD[list(SEPARATORS)] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-
-def byte_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 1 << 19) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``limit`` text bytes, so work arrays stay small."""
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes.astype(np.int64)) // limit
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-        for a, b in zip(cuts, cuts[1:]):
-            yield batch.slice(a, b - a)
-
-
 # Longest table of powers that a process keeps.
 KEPT_POWERS = 1 << 20
 

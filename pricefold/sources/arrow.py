@@ -1,8 +1,12 @@
-"""Spark-to-Arrow type mapping for the output schemas of ``mapInArrow`` tasks."""
+"""What ``mapInArrow`` tasks share: the Arrow types of their output, and batches cut to a bounded size."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import types as T
 
 
@@ -33,3 +37,15 @@ def arrow_type(dt: T.DataType) -> pa.DataType:
 
 def arrow_schema(schema: T.StructType) -> pa.Schema:
     return pa.schema([pa.field(f.name, arrow_type(f.dataType)) for f in schema.fields])
+
+
+def byte_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``limit`` text bytes, so work arrays stay small."""
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes.astype(np.int64)) // limit
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            yield batch.slice(a, b - a)

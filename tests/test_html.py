@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pricefold.sources.html import parse_select_options, parse_tables
+from pricefold.sources.html import page_tables, parse_select_options, parse_tables
 from pricefold.sources.tables import SCHEMAS
 
 # A made-up page: a quote table and a rate table of another width.
@@ -91,3 +92,13 @@ def test_every_cell_of_every_table_is_a_row(spark, scratch):
     pages.limit(0).select([F.col(f.name) if f.name in pages.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["fx_pages"]]).write.parquet(f"{scratch}/fx_pages.parquet")
     rows = html_table_cells(spark, scratch).collect()
     assert len(rows) == 4 and {len(r.cells) for r in rows} == {2, 4}
+
+
+def test_a_task_hands_on_tables_while_it_reads_a_large_batch(spark, monkeypatch):
+    # Made-up pages of 10 KB each, all in one batch.
+    pages = spark.createDataFrame([], "page_id long, html string")
+    monkeypatch.setattr(type(pages), "mapInArrow", lambda self, task, schema: task)
+    html = QUOTES_AND_RATES + "<!-- filler -->" * 700
+    parts = list(page_tables(pages)(iter([pa.record_batch({"page_id": list(range(500)), "html": [html] * 500})])))
+    assert [x for part in parts for x in part.column("page_id").to_pylist()] == [i for i in range(500) for _ in range(2)]
+    assert max(part.num_rows for part in parts) < 200
