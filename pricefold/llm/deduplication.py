@@ -352,11 +352,23 @@ def members_apart(links: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.mapInArrow(still_apart, "node long, set_id long, doc_id long, others array<long>")
 
 
+def class_texts(docs: DataFrame, links: DataFrame, crowd: DataFrame | None) -> DataFrame:
+    """The texts of the classes that later steps compare on full sets, written once.
+
+    Only here do all texts move; the ids they meet are hashed, so texts are not sorted.
+    """
+    named = links.select(F.explode(F.array("a_doc", "b_doc")).alias("doc_id")).filter("doc_id is not null")
+    if crowd is not None:
+        named = named.union(crowd.select("first_doc"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.col("text").cast("string"))
+    texts = texts.join(named.distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+    return write_new(texts, new_table_path(docs.sparkSession, "class_texts"))
+
+
 def class_sets(members: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """The full shingle sets of classes, once for each node that needs them."""
     wanted = members.groupBy("doc_id", "set_id").agg(F.collect_set("node").alias("nodes"))
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.col("text").cast("string"))
-    texts = texts.join(wanted.hint("merge"), "doc_id")  # grows with the corpus, so never broadcast
+    texts = docs.join(wanted.hint("merge"), "doc_id")  # grows with the corpus, so never broadcast
 
     def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in byte_slices(batches):
@@ -504,11 +516,13 @@ def groups_by_id(docs: DataFrame, size: int, percent: int) -> DataFrame:
     classes = write_new(classes, new_table_path(spark, "shingle_classes"))
     nodes, often = small_nodes(classes, percent / 100)
     links = write_new(candidate_links(nodes, percent / 100 - SKETCH_MARGIN), new_table_path(spark, "candidate_links"))
-    roots = linked_classes(links, docs, size, percent)
-    if often is not None:
-        crowd = classes.join(often, "set_id", "left_semi").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    crowd = None if often is None else classes.join(often, "set_id", "left_semi").select("set_id", "first_doc", "tokens")
+    texts = class_texts(docs, links, crowd)
+    roots = linked_classes(links, texts, size, percent)
+    if crowd is not None:
+        crowd = crowd.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         crowd = write_new(crowd.select("set_id", "first_doc", F.coalesce("root", "set_id").alias("root"), "tokens"), new_table_path(spark, "crowded_classes"))
-        late = crowd_links(crowd_cells(crowd, percent / 100), docs, size, percent)
+        late = crowd_links(crowd_cells(crowd, percent / 100), texts, size, percent)
         roots = joined_groups(roots, write_new(late, new_table_path(spark, "crowd_links")))
     rooted = classes.select("set_id", "first_doc").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
