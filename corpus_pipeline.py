@@ -43,7 +43,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     groups = near_duplicates(by_row(docs), SHINGLE_WORDS, SIMILAR_PERCENT).select(F.col("doc_id").alias(ROW), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
     first = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
-    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
+    kept = first.select(f"first.{ROW}").hint("shuffle_hash")  # the ids are hashed, so that texts are not sorted
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
