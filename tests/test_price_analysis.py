@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
-from pricefold.operators.similar_names import nearest_names
+from pricefold.operators.similar_names import names_sharing_a_piece, nearest_names
 from pricefold.plans import monitoring, price_analysis
 from pricefold.streaming.alarms import silent_feed_alarms, watch_feeds
 from test_price_changes import replay
@@ -156,6 +156,14 @@ def test_nearest_names_equal_comparing_every_pair(spark):
         assert got[name] == {x for x in near if x[0] == min(near)[0]}, name
 
 
+def test_names_that_only_begin_alike_are_not_compared(spark):
+    # Made-up names whose pieces begin with the same characters and end differently.
+    frame = lambda names: spark.createDataFrame([(n,) for n in names], "name string")
+    stored = [f"gran{c}bulk{c}bags{c}x" for c in "abcdefghijklmnopqrstuvwxyz"]
+    met = names_sharing_a_piece(frame(["granabulkabagsay"]), frame(stored)).select("match").distinct().collect()
+    assert [r.match for r in met] == ["granabulkabagsax"]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_unmatched_product_suggestions(spark, root, scale):
     folder = f"{root}/{scale}"
