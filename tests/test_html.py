@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pricefold.sources import html as H
 from pricefold.sources.html import page_tables, parse_select_options, parse_tables
 from pricefold.sources.tables import SCHEMAS
 
@@ -102,3 +105,28 @@ def test_a_task_hands_on_tables_while_it_reads_a_large_batch(spark, monkeypatch)
     parts = list(page_tables(pages)(iter([pa.record_batch({"page_id": list(range(500)), "html": [html] * 500})])))
     assert [x for part in parts for x in part.column("page_id").to_pylist()] == [i for i in range(500) for _ in range(2)]
     assert max(part.num_rows for part in parts) < 200
+
+
+def read_by_parser(html):
+    walker = H._Walker()
+    walker.feed(html)
+    walker.finish()
+    return [[[" ".join(cell) for cell in row] for row in table] for table in walker.tables]
+
+
+def test_plain_markup_needs_no_parser(monkeypatch):
+    page = '<html><title>a &amp; b</title><table class="q"><tr><th>Commodity</th><!-- day --><td>1 &lt; 2</td></tr></table></html>'
+    expected = read_by_parser(page)
+    monkeypatch.setattr(H._Walker, "feed", lambda *_: pytest.fail("plain markup went through the parser"))
+    assert parse_tables(page) == expected == [[["Commodity", "1 < 2"]]]
+
+
+def test_split_markup_reads_as_the_parser_does():
+    """Random markup made up for the test, much of it broken."""
+    parts = ["<table>", "</table>", "<tr>", "</tr>", "<td>", "</td>", '<TH class="a">', "</th >", "<tbody>", "x &amp; y", " ", "a&lt;b", "&am",
+             "<!-- n -->", "<!-- <td>z</td> -->", "<!-- a--b -->", "<script>", "</script>", "<title>", "</title>", "<br/>", "<td a=1>", "<", "-->",
+             "<textarea>", "</textarea>", '<td title="x>y">', '</td a="b">', "<!DOCTYPE html>"]
+    chance = random.Random(7)
+    for n in range(3000):
+        page = "<table><tr><td>" + "".join(chance.choices(parts[: 16 if n % 2 else None], k=8))
+        assert parse_tables(page) == read_by_parser(page), page
