@@ -153,6 +153,11 @@ def test_configured_units_by_rule(spark, scratch):
     assert got[4] == (2, "g", "usd", pytest.approx(1000), "differs", "agrees")
 
 
+def copy_table(name: str, folder: str, out: str) -> None:
+    """Copy a stored table's rows without its file's rights, so that a read-only table can be replaced in ``out``."""
+    shutil.copyfile(f"{folder}/{name}.parquet", f"{out}/{name}.parquet")
+
+
 def publish(folder: str, target: str, out: str) -> None:
     """The stored tables of ``folder`` with all rows that a backfill wrote under ``target``."""
     added = {"products": "workbooks/products_appended", "price_sources": "workbooks/sources_appended", "product_inputs": "workbooks/product_inputs_appended",
@@ -160,7 +165,7 @@ def publish(folder: str, target: str, out: str) -> None:
     os.makedirs(out)
     for name in (*added, "locations", "currencies", "measure_units", "price_pages", "workbook_files"):
         if name not in added:
-            shutil.copy(f"{folder}/{name}.parquet", out)
+            copy_table(name, folder, out)
             continue
         stored = pq.read_table(f"{folder}/{name}.parquet")
         new = pq.read_table(f"{target}/{added[name]}").to_pylist()
@@ -179,7 +184,7 @@ def test_backfill_matches(spark, root, scratch):
     before = f"{scratch}/before"
     shutil.copytree(after, before)
     for name in ("products", "price_sources", "product_inputs"):
-        shutil.copy(f"{folder}/{name}.parquet", before)
+        copy_table(name, folder, before)
     pq.write_table(pa.Table.from_pylist(sheet), f"{before}/sheet_rows.parquet")
     top = {name: max(r[IDS[name]] for r in brute.read(folder, name)) for name in IDS}
     new_ids = {("product", r["name"]): r["product_id"] for r in brute.read(after, "products") if r["product_id"] > top["products"]}
@@ -191,10 +196,10 @@ def test_backfill_matches(spark, root, scratch):
     assert sorted(configs) == list(range(top["product_inputs"] + 1, top["product_inputs"] + 1 + len(wanted)))
 
     # Prices: what the landed pages quote for these configurations and the stored tables lack.
-    shutil.copy(f"{folder}/raw_prices.parquet", before)
+    copy_table("raw_prices", folder, before)
     for name in ("products", "price_sources", "product_inputs"):
-        shutil.copy(f"{after}/{name}.parquet", before)
-    shutil.copy(f"{folder}/standard_prices.parquet", before)
+        copy_table(name, after, before)
+    copy_table("standard_prices", folder, before)
     quotes = {(s, c, day): q for s, c, day, status, q in brute.quote_statuses(before).values() if status == "inserted" and c in configs}
     raw = {r["raw_id"]: r for r in brute.read(after, "raw_prices")}
     standard = {raw_id for raw_id, *_ in brute.standardized(before, list(raw.values())).values()}
